@@ -22,6 +22,7 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -36,18 +37,19 @@ def build_session(master: str | None = None, app_name: str = "aerolake", **conf:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The reliable checkpoint folder of the session; fails if none is set."""
+    """The reliable checkpoint folder of the session.
+
+    Uses ``spark.checkpoint.dir`` when the cluster names one; only when it is
+    unset does it fall back to a folder under the warehouse directory, which
+    is shared storage as well.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    raise RuntimeError(
-        "no checkpoint folder: set spark.checkpoint.dir to a shared location"
-    )
+    sc.setCheckpointDir(configured or warehouse_dir(spark).rstrip("/") + "/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def warehouse_dir(spark: SparkSession) -> str:
