@@ -38,8 +38,9 @@ def load_flights_csv(spark: SparkSession, root: str, table: str = f"{BRONZE_DB}.
         missing = parsed.agg(landing.key_nulls(parsed)).first()[0]
         if missing:
             raise landing.DeliveryRejected(f"{missing} lines have a missing key column")
-        catalog.ensure_databases(spark, lake_root(spark))
-        catalog.replace_table(parsed.select(*FLIGHT_NAMES), table)
+        root = lake_root(spark)
+        catalog.ensure_databases(spark, root)
+        catalog.replace_table(parsed.select(*FLIGHT_NAMES), table, root)
     finally:
         lines.unpersist()
     return spark.table(table)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.functions.expressions import clean_floats
+from aerolake.functions.oracle import with_clean
 from aerolake.operators import joins, quality, silver, versions
 from aerolake.schemas import (
     AIRPORT_COLUMNS,
@@ -83,7 +84,7 @@ def load_bronze_dimensions(spark: SparkSession, airlines_csv: str, airports_csv:
     quality.require_passed(quality.key_null_counts(tables, keys), "bronze dimensions", passed_col="passed")
     counts = []
     for name, df in tables.items():
-        catalog.replace_table(df, f"{BRONZE_DB}.{name}")
+        catalog.replace_table(df, f"{BRONZE_DB}.{name}", _root(spark, root))
         counts.append((name, spark.table(f"{BRONZE_DB}.{name}").count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
@@ -102,7 +103,7 @@ def load_bronze_flights(spark: SparkSession, flights: DataFrame, root: str | Non
         "bronze flights",
         passed_col="passed",
     )
-    catalog.replace_table(typed, f"{BRONZE_DB}.flights")
+    catalog.replace_table(typed, f"{BRONZE_DB}.flights", _root(spark, root))
     return spark.table(f"{BRONZE_DB}.flights")
 
 
@@ -112,7 +113,7 @@ def load_bronze_flights_from(spark: SparkSession, base: str, root: str | None =
 
 
 def load_flights_by_month(spark: SparkSession, flights: DataFrame, table: str,
-                          *, stop_after: int | None = None) -> DataFrame:
+                          root: str | None = None, *, stop_after: int | None = None) -> DataFrame:
     """Load flights one (year, month) at a time into a year/month-partitioned table.
 
     Months load in date order and each replaces only its own partition, so
@@ -121,6 +122,8 @@ def load_flights_by_month(spark: SparkSession, flights: DataFrame, table: str,
     reloads every later month. ``stop_after`` ends the run after that many
     months (to model an interrupted run). Returns rows per partition.
     """
+    root = _root(spark, root)
+    catalog.ensure_databases(spark, root)
     typed = typed_flights(flights)
     months = [
         (r["year"], r["month"])
@@ -141,7 +144,7 @@ def load_flights_by_month(spark: SparkSession, flights: DataFrame, table: str,
         if stop_after is not None and n >= stop_after:
             break
         part = typed.where((F.col("year") == y) & (F.col("month") == m)).select(*ordered)
-        catalog.replace_partitions(part, table, ["year", "month"])
+        catalog.replace_partitions(part, table, root, ["year", "month"])
     return (
         spark.table(table).groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
         .select(F.col("year").cast("smallint"), F.col("month").cast("tinyint"), "rows")
@@ -206,7 +209,8 @@ def refresh_silver(spark: SparkSession, flights: DataFrame, root: str | None = N
     table is small (days, months × carriers, airports), so it is cached
     between its check and its write instead of being recomputed.
     """
-    catalog.ensure_databases(spark, _root(spark, root))
+    root = _root(spark, root)
+    catalog.ensure_databases(spark, root)
     tables = build_silver(flights)
     found = []
     written: list[str] = []
@@ -220,7 +224,7 @@ def refresh_silver(spark: SparkSession, flights: DataFrame, root: str | None = N
                 failed = name
             else:
                 catalog.replace_table(
-                    df, f"{SILVER_DB}.{name}", ["month"] if name == "flights_daily" else None
+                    df, f"{SILVER_DB}.{name}", root, ["month"] if name == "flights_daily" else None
                 )
                 written.append(name)
         df.unpersist()
@@ -240,9 +244,10 @@ def build_gold(spark: SparkSession, flights: DataFrame, airlines: DataFrame, air
     Dimension keys are not required to be unique: a repeated code
     multiplies its flights, as a plain left join does.
     """
-    catalog.ensure_databases(spark, _root(spark, root))
+    root = _root(spark, root)
+    catalog.ensure_databases(spark, root)
     gold = joins.gold_flights(flights, airlines, airports)
-    catalog.replace_table(gold, f"{GOLD_DB}.{GOLD_TABLE}")
+    catalog.replace_table(gold, f"{GOLD_DB}.{GOLD_TABLE}", root)
     return spark.table(f"{GOLD_DB}.{GOLD_TABLE}")
 
 
@@ -276,7 +281,7 @@ def refresh_lake(spark: SparkSession, airlines_csv: str, airports_csv: str, flig
 
 
 def register_daily_partitions(spark: SparkSession, location: str,
-                              table: str = f"{SILVER_DB}.flights_daily_registered") -> DataFrame:
+                              table: str = f"{SILVER_DB}.flights_daily") -> DataFrame:
     """Register ``flights_daily`` files at ``location`` as a table partitioned by month.
 
     Partitions are discovered from the folders; ``month`` is declared
@@ -293,7 +298,7 @@ def register_daily_partitions(spark: SparkSession, location: str,
 
 # ---------------------------------------------------------------- versions
 
-def merge_into_table(spark: SparkSession, table: str, updates: DataFrame,
+def merge_into_table(spark: SparkSession, table: str, updates: DataFrame, root: str | None = None,
                      partition_by: list[str] = ["year", "month"]) -> None:
     """Upsert ``updates`` into a partitioned table by flight key.
 
@@ -315,11 +320,11 @@ def merge_into_table(spark: SparkSession, table: str, updates: DataFrame,
     merged = versions.merge_latest(current.select(*updates.columns), updates)
     checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
-    catalog.replace_partitions(merged, table, partition_by)
+    catalog.replace_partitions(merged, table, _root(spark, root), partition_by)
 
 
 def upsert_flights(spark: SparkSession, flights: DataFrame, cutoff: str,
-                   table: str = f"{BRONZE_DB}.flights_current") -> DataFrame:
+                   table: str = f"{catalog.WORK_DB}.flights_current", root: str | None = None) -> DataFrame:
     """Build the latest-version table from records before ``cutoff``, then merge the rest.
 
     The table is partitioned by year and month. Returns the table after the
@@ -330,8 +335,10 @@ def upsert_flights(spark: SparkSession, flights: DataFrame, cutoff: str,
     after = typed.where(F.col("received_at") >= F.to_timestamp(F.lit(cutoff)))
     cols = [c for c in typed.columns if c not in ("year", "month")] + ["year", "month"]
     initial = versions.latest_versions(before).select(*cols)
-    catalog.replace_table(initial, table, ["year", "month"])
-    merge_into_table(spark, table, after.select(*cols))
+    root = _root(spark, root)
+    catalog.ensure_databases(spark, root)
+    catalog.replace_table(initial, table, root, ["year", "month"])
+    merge_into_table(spark, table, after.select(*cols), root)
     return spark.table(table).select(*typed.columns)
 
 
@@ -364,7 +371,7 @@ def register_daily_files(spark: SparkSession, base: str) -> DataFrame:
 
 def flights_by_month_load(spark: SparkSession, base: str) -> DataFrame:
     """Month-by-month, restartable load of the landed flights; rows per partition."""
-    return load_flights_by_month(spark, read_raw_flights(spark, base), f"{BRONZE_DB}.flights_by_month")
+    return load_flights_by_month(spark, read_raw_flights(spark, base), f"{catalog.WORK_DB}.flights_by_month")
 
 
 MERGE_CUTOFF = "2015-10-01 00:00:00"
@@ -372,5 +379,59 @@ MERGE_CUTOFF = "2015-10-01 00:00:00"
 
 def flights_upsert_merge(spark: SparkSession, base: str) -> DataFrame:
     """Latest-version table from records before 2015-10-01, merged with later ones."""
-    catalog.ensure_databases(spark, lake_root(spark))
     return upsert_flights(spark, read_raw_flights(spark, base), MERGE_CUTOFF)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _flight_select(extra: str = "") -> str:
+    from aerolake.schemas import FLIGHT_NAMES
+
+    return f"SELECT {', '.join(FLIGHT_NAMES)}{extra} FROM clean"
+
+
+BRONZE_FLIGHTS_LOAD_SQL = with_clean(_flight_select())
+
+FLIGHTS_UPSERT_MERGE_SQL = with_clean(f"""
+{_flight_select(', received_at')}
+QUALIFY row_number() OVER (
+  PARTITION BY year, month, day, airline, flight_number, origin_airport,
+               destination_airport, scheduled_departure
+  ORDER BY received_at DESC) = 1
+""")
+
+BRONZE_FLIGHTS_PARTITIONED_LOAD_SQL = """
+SELECT year, month, count(*)::BIGINT AS rows FROM flights GROUP BY year, month
+"""
+
+REGISTER_DAILY_PARTITIONS_SQL = """
+SELECT month, count(DISTINCT (year, day))::BIGINT AS rows FROM flights GROUP BY month
+"""
+
+BRONZE_DIMENSIONS_LOAD_SQL = """
+SELECT 'airlines' AS table_name, count(*)::BIGINT AS row_count FROM airlines
+UNION ALL SELECT 'airports', count(*)::BIGINT FROM airports
+"""
+
+LIST_TABLES_SQL = """
+SELECT * FROM (VALUES
+  ('flights_bronze', 'airlines'), ('flights_bronze', 'airports'), ('flights_bronze', 'flights'),
+  ('flights_gold', 'vuelos_analitica'), ('flights_silver', 'flights_by_airport'),
+  ('flights_silver', 'flights_daily'), ('flights_silver', 'flights_monthly'))
+  AS t(database_name, table_name)
+ORDER BY database_name, table_name
+"""
+
+LAKE_REFRESH_SQL = """
+SELECT 'bronze' AS layer, 'airlines' AS table_name, count(*)::BIGINT AS row_count FROM airlines
+UNION ALL SELECT 'bronze', 'airports', count(*)::BIGINT FROM airports
+UNION ALL SELECT 'bronze', 'flights', count(*)::BIGINT FROM flights
+UNION ALL SELECT 'silver', 'flights_daily', count(DISTINCT (year, month, day))::BIGINT FROM flights
+UNION ALL SELECT 'silver', 'flights_monthly', count(DISTINCT (month, airline))::BIGINT FROM flights
+UNION ALL SELECT 'silver', 'flights_by_airport', count(DISTINCT origin_airport)::BIGINT FROM flights
+UNION ALL SELECT 'gold', 'vuelos_analitica', count(*)::BIGINT
+  FROM flights f
+  LEFT JOIN airlines a ON f.airline = a.iata_code
+  LEFT JOIN airports o ON f.origin_airport = o.iata_code
+  LEFT JOIN airports d ON f.destination_airport = d.iata_code
+"""

@@ -7,6 +7,8 @@ they are registered as they are written; a rewrite replaces the table.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,36 +16,68 @@ from aerolake.schemas import BRONZE_DB, GOLD_DB, SILVER_DB
 
 LAYERS: dict[str, str] = {"bronze": BRONZE_DB, "silver": SILVER_DB, "gold": GOLD_DB}
 
+# Working tables of incremental loads live apart from the three layers.
+WORK_DB = "flights_work"
+FOLDERS: dict[str, str] = {**{db: layer for layer, db in LAYERS.items()}, WORK_DB: "work"}
+
 
 def ensure_databases(spark: SparkSession, root: str) -> None:
-    """Create the three layer databases under ``root`` if they are absent."""
-    for layer, db in LAYERS.items():
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root.rstrip('/')}/{layer}'")
+    """Create the layer databases (and the working one) under ``root`` if absent."""
+    for db, folder in FOLDERS.items():
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{root.rstrip('/')}/{folder}'")
+
+
+def table_path(root: str, table: str) -> str:
+    """Folder of ``db.name`` under the lake root."""
+    db, name = table.split(".")
+    return f"{root.rstrip('/')}/{FOLDERS[db]}/{name}"
+
+
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
-def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> None:
-    """Replace ``table`` (``db.name``) with ``df`` as Parquet and register it.
+@contextmanager
+def overwrite_mode(spark: SparkSession, mode: str):
+    """Run a write with the partition overwrite mode set to ``mode``.
 
-    A partitioned table is replaced as a whole (static overwrite), whatever
-    the session's partition overwrite mode.
+    ``insertInto`` takes the mode from the session only (a write option is
+    ignored for catalog tables), so it is set around the write and restored.
     """
-    writer = df.write.mode("overwrite").format("parquet").option("partitionOverwriteMode", "static")
+    previous = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(OVERWRITE_MODE, previous)
+
+
+def replace_table(df: DataFrame, table: str, root: str, partition_by: list[str] | None = None) -> None:
+    """Replace ``table`` (``db.name``) with ``df`` as Parquet at its lake folder.
+
+    The table is external: registering it again over the same folder (or
+    dropping it) never deletes its files. A partitioned table is replaced as
+    a whole (static overwrite), whatever the session's overwrite mode.
+    """
+    writer = df.write.mode("overwrite").format("parquet").option("path", table_path(root, table))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(table)
+    with overwrite_mode(df.sparkSession, "static"):
+        writer.saveAsTable(table)
 
 
-def replace_partitions(df: DataFrame, table: str, partition_by: list[str]) -> None:
+def replace_partitions(df: DataFrame, table: str, root: str, partition_by: list[str]) -> None:
     """Replace only the partitions of ``table`` that ``df`` holds rows for.
 
     Creates the table, partitioned by ``partition_by``, on first use.
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
-        df.write.format("parquet").partitionBy(*partition_by).saveAsTable(table)
+        (df.write.format("parquet").partitionBy(*partition_by)
+         .option("path", table_path(root, table)).saveAsTable(table))
         return
     ordered = df.select(*[c for c in spark.table(table).columns])
-    ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+    with overwrite_mode(spark, "dynamic"):
+        ordered.write.mode("overwrite").insertInto(table)
 
 
 def table_location(spark: SparkSession, table: str) -> str:
@@ -53,7 +87,11 @@ def table_location(spark: SparkSession, table: str) -> str:
 
 def register_parquet_table(spark: SparkSession, table: str, location: str,
                            schema_ddl: str, partition_by: list[str]) -> None:
-    """Register existing Parquet files as a partitioned table and discover partitions."""
+    """Register existing Parquet files as a partitioned table and discover partitions.
+
+    Any previous registration is dropped first; the tables here are
+    external, so dropping one leaves its files in place.
+    """
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.sql(
         f"CREATE TABLE {table} ({schema_ddl}) USING parquet "
