@@ -96,7 +96,8 @@ FROM h LEFT JOIN per USING (file_name, landed_at)
 CSV_FILE_AUDIT_SQL = _audit_sql()
 
 
-def _head_sql(n: int = 500_000) -> str:
+def _parse_sql(deliveries: str, position: bool) -> str:
+    """Parse the lines of the deliveries selected by ``deliveries`` (a CTE body over audit)."""
     from aerolake.schemas import FLIGHT_COLUMNS, INTEGER_COLUMNS
 
     cols = []
@@ -112,10 +113,12 @@ def _head_sql(n: int = 500_000) -> str:
         else:
             cols.append(f"CASE WHEN {missing} THEN NULL ELSE {v} END AS {name}")
     audit = CSV_FILE_AUDIT_SQL.strip()
+    pos = "row_number() OVER (ORDER BY file_name, landed_at, line_no)::BIGINT AS row_position, " if position else ""
     return f"""
 WITH audit AS ({audit}),
+chosen AS ({deliveries}),
 l AS (SELECT file_name, landed_at, line_no, regexp_replace(line, '\\r$', '') AS line
-      FROM flight_csv_lines JOIN audit USING (file_name, landed_at) WHERE passed),
+      FROM flight_csv_lines JOIN chosen USING (file_name, landed_at)),
 h AS (SELECT file_name, landed_at,
              list_transform(string_split(line, ','),
                             lambda x: lower(trim(regexp_replace(x, '^"(.*)"$', '\\1')))) AS header
@@ -124,11 +127,20 @@ d AS (SELECT l.file_name, l.landed_at, l.line_no, h.header,
              list_transform(string_split(l.line, ','), lambda x: regexp_replace(x, '^"(.*)"$', '\\1'))
                AS f
       FROM l JOIN h USING (file_name, landed_at) WHERE l.line_no > 1),
-p AS (SELECT row_number() OVER (ORDER BY file_name, landed_at, line_no)::BIGINT AS row_position,
-             {', '.join(cols)}
-      FROM d)
-SELECT * FROM p WHERE row_position <= {n}
+p AS (SELECT {pos}{', '.join(cols)} FROM d)
+SELECT * FROM p
 """
 
 
-FLIGHTS_CSV_HEAD_SQL = _head_sql()
+FLIGHTS_CSV_HEAD_SQL = (
+    "SELECT * FROM ("
+    + _parse_sql("SELECT file_name, landed_at FROM audit WHERE passed", position=True)
+    + ") WHERE row_position <= 500000"
+)
+
+# Streamed ingest loads the first delivery of every file name, if it passes.
+STREAM_CSV_INGEST_SQL = _parse_sql(
+    "SELECT file_name, landed_at FROM audit "
+    "QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY landed_at) = 1 AND passed",
+    position=False,
+)

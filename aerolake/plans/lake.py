@@ -306,6 +306,10 @@ def merge_into_table(spark: SparkSession, table: str, updates: DataFrame, root:
     merged partitions are checkpointed to shared storage first, which cuts
     their lineage from the files about to be replaced.
     """
+    root = _root(spark, root)
+    if not spark.catalog.tableExists(table):
+        catalog.replace_partitions(versions.latest_versions(updates), table, root, partition_by)
+        return
     touched = [tuple(r) for r in updates.select(*partition_by).distinct().collect()]
     if not touched:
         return
@@ -320,7 +324,7 @@ def merge_into_table(spark: SparkSession, table: str, updates: DataFrame, root:
     merged = versions.merge_latest(current.select(*updates.columns), updates)
     checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
-    catalog.replace_partitions(merged, table, _root(spark, root), partition_by)
+    catalog.replace_partitions(merged, table, root, partition_by)
 
 
 def upsert_flights(spark: SparkSession, flights: DataFrame, cutoff: str,
