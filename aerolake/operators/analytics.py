@@ -235,18 +235,32 @@ def delay_cause_breakdown(flights: DataFrame) -> DataFrame:
     )
 
 
-def day_start_utc(year: str, month: str, day: str):
-    """Midnight UTC at the start of the scheduled day, whatever the session time zone."""
-    return F.make_timestamp(year, month, day, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+def flight_day_number(year: str = "year", month: str = "month", day: str = "day"):
+    """Days since 1970-01-01 of the scheduled date, counted from the first of the month.
+
+    Counting from the first of the month keeps a mistyped day (a 29 February
+    in a common year) on the calendar as the following day instead of
+    failing the job; a month outside 1–12 gives NULL.
+    """
+    first = F.try_make_timestamp(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    return (F.unix_micros(first) / 86_400_000_000).cast("int") + F.col(day).cast("int") - 1
+
+
+def flight_date(year: str = "year", month: str = "month", day: str = "day"):
+    """The scheduled date as a date (see :func:`flight_day_number`)."""
+    return F.date_from_unix_date(flight_day_number(year, month, day))
+
+
+def hours_after_day_end(received_at: str = "received_at"):
+    """Hours from the end of the scheduled day (next 00:00 UTC) to ``received_at``."""
+    day_end_micros = (flight_day_number() + 1).cast("bigint") * 86_400_000_000
+    return (F.unix_micros(received_at) - day_end_micros) / 3.6e9
 
 
 def late_record_report(flights: DataFrame, lag_hours: float = 48.0) -> DataFrame:
     """Per flight month: rows, rows landed more than ``lag_hours`` after their day, worst lag."""
-    lag_seconds = (
-        F.unix_micros("received_at") - F.unix_micros(day_start_utc("year", "month", "day"))
-    ) / 1e6 - 86400.0
     return (
-        flights.select("year", "month", (lag_seconds / 3600.0).alias("_lag"))
+        flights.select("year", "month", hours_after_day_end().alias("_lag"))
         .groupBy("year", "month")
         .agg(
             F.count(F.lit(1)).alias("rows"),

@@ -315,7 +315,7 @@ def late_record_report(spark: SparkSession, base: str) -> DataFrame:
 LATE_RECORD_REPORT_SQL = """
 WITH l AS (
   SELECT year, month,
-         (epoch_us(received_at) - epoch_us(make_timestamp(year, month, day, 0, 0, 0)))
+         (epoch_us(received_at) - epoch_us(make_date(year, month, 1) + (day - 1) * INTERVAL 1 DAY))
            / 1e6 / 3600.0 - 24.0 AS lag_h
   FROM flights)
 SELECT year, month, count(*)::BIGINT AS rows,

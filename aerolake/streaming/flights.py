@@ -92,13 +92,11 @@ LATE_HOURS = 48.0
 
 def late_alerts(records: DataFrame, lag_hours: float = LATE_HOURS) -> DataFrame:
     """Per landing day: records landing over ``lag_hours`` after their day, oldest flight date."""
-    day_start = analytics.day_start_utc("year", "month", "day")
-    lag = (F.unix_micros("received_at") - F.unix_micros(day_start)) / 3.6e9 - 24.0
-    late = records.where(lag > lag_hours)
+    late = records.where(analytics.hours_after_day_end() > lag_hours)
     landed_day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / 86_400_000_000).cast("int"))
     return late.groupBy(landed_day.alias("landed_day")).agg(
         F.count(F.lit(1)).alias("late_rows"),
-        F.min(F.make_date("year", "month", "day")).alias("oldest_flight_date"),
+        F.min(analytics.flight_date()).alias("oldest_flight_date"),
     )
 
 
@@ -141,9 +139,10 @@ def keep_latest_versions(spark: SparkSession, source: str, checkpoint: str,
 # What the late-alert table holds once every record has landed, in SQL.
 LATE_ALERTS_SQL = """
 WITH l AS (
-  SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS landed_day, make_date(year, month, day) AS d,
-         (epoch_us(received_at) - epoch_us(make_timestamp(year, month, day, 0, 0, 0))) / 3.6e9 - 24.0
-           AS lag_h
+  SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS landed_day,
+         (make_date(year, month, 1) + (day - 1) * INTERVAL 1 DAY)::DATE AS d,
+         (epoch_us(received_at) - epoch_us(make_date(year, month, 1) + (day - 1) * INTERVAL 1 DAY))
+           / 3.6e9 - 24.0 AS lag_h
   FROM flights)
 SELECT landed_day, count(*)::BIGINT AS late_rows, min(d) AS oldest_flight_date
 FROM l WHERE lag_h > 48 GROUP BY landed_day
