@@ -105,7 +105,7 @@ def headers(lines: DataFrame) -> DataFrame:
 def _field(name: str) -> Column:
     """The raw text of column ``name`` on a line, found by header position."""
     pos = F.array_position(F.col("header"), F.lit(name))
-    return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+    return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
 
 
 def _integer_ok(raw: Column, type_name: str) -> Column:
