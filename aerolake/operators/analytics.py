@@ -268,3 +268,38 @@ def late_record_report(flights: DataFrame, lag_hours: float = 48.0) -> DataFrame
             F.max("_lag").alias("max_lag_hours"),
         )
     )
+
+
+# Relative standard deviation of the distinct-count sketches: 1%, so a 5% bound
+# holds with a wide margin.
+DISTINCT_RSD = 0.01
+# Accuracy of the quantile sketch: rank error at most 1/10,000 of the group size.
+QUANTILE_ACCURACY = 10_000
+
+
+def approx_distinct_tails(flights: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Estimated distinct aircraft per (year, month, carrier), by HyperLogLog++.
+
+    Sketches merge map-side, so a carrier with a third of all rows costs no
+    more shuffle than any other.
+    """
+    return flights.groupBy("year", "month", "airline").agg(
+        F.approx_count_distinct("tail_number", rsd).alias("tails")
+    )
+
+
+def approx_distinct_routes(flights: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Estimated distinct directed routes flown per calendar month."""
+    route = F.struct("origin_airport", "destination_airport")
+    return flights.groupBy("year", "month").agg(F.approx_count_distinct(route, rsd).alias("routes"))
+
+
+def approx_delay_quantiles(flights: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Approximate median and 90th percentile of known arrival delays per carrier."""
+    q = F.percentile_approx("arrival_delay", [0.5, 0.9], accuracy)
+    return (
+        flights.where(F.col("arrival_delay").isNotNull())
+        .groupBy("airline")
+        .agg(q.alias("_q"))
+        .select("airline", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+    )

@@ -324,3 +324,20 @@ SELECT year, month, count(*)::BIGINT AS rows,
 FROM l GROUP BY 1, 2
 """
 
+
+
+# ---------------------------------------------------------------- sketches
+
+def approx_distinct_tails(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct aircraft per carrier and month."""
+    return analytics.approx_distinct_tails(_flights(spark, base))
+
+
+def approx_distinct_routes(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated distinct directed routes per calendar month."""
+    return analytics.approx_distinct_routes(_flights(spark, base))
+
+
+def approx_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and 90th percentile of arrival delay per carrier."""
+    return analytics.approx_delay_quantiles(_flights(spark, base))

@@ -40,10 +40,14 @@ def record_stream(spark: SparkSession, path: str, files_per_batch: int | None =
     return clean_floats(reader.parquet(path))
 
 
-def _run(query_writer, wait: bool) -> StreamingQuery:
+def _run(query_writer, wait: bool, spark: SparkSession, tables: list[str]) -> StreamingQuery:
+    """Start the query; when waiting, refresh the cached listings of the tables it wrote."""
     query = query_writer.start()
     if wait:
         query.awaitTermination()
+        for t in tables:
+            if spark.catalog.tableExists(t):
+                spark.catalog.refreshTable(t)
     return query
 
 
@@ -60,7 +64,7 @@ def _rewrite_each_batch(result: DataFrame, table: str, root: str, checkpoint: st
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return _run(writer, wait)
+    return _run(writer, wait, result.sparkSession, [table])
 
 
 def keep_daily_metrics(spark: SparkSession, source: str, checkpoint: str,
@@ -133,7 +137,7 @@ def keep_latest_versions(spark: SparkSession, source: str, checkpoint: str,
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return _run(writer, wait)
+    return _run(writer, wait, spark, [table])
 
 
 # What the late-alert table holds once every record has landed, in SQL.

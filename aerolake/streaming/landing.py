@@ -109,6 +109,9 @@ def ingest_deliveries(spark: SparkSession, landing_root: str, checkpoint: str,
     query = writer.start()
     if wait:
         query.awaitTermination()
+        for t in (tables.ingested, tables.quarantine, tables.processed):
+            if spark.catalog.tableExists(t):
+                spark.catalog.refreshTable(t)
     return query
 
 
