@@ -3,9 +3,10 @@
 Every function takes cleaned flight records (NaN already NULL) and returns a
 lazy DataFrame. Top-k reports end in ``orderBy(...).limit(k)``, which Spark
 plans as a per-partition top-k followed by a merge (TakeOrderedAndProject),
-so no full sort of the aggregated rows is needed. Per-group top-k uses a rank
-window with a filter, which Spark turns into a WindowGroupLimit before the
-shuffle.
+so no full sort of the aggregated rows is needed. Per-group top-n uses a
+row-number window with a filter, which Spark turns into a WindowGroupLimit
+before the shuffle; per-group maxima with ties are a partial aggregation
+joined back by broadcast.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions.expressions import count_positive, mean, pct_within, ratio, sum_flag
+from aerolake.operators.joins import broadcast_if_small
 from aerolake.schemas import DELAY_CAUSES
 from aerolake.operators.silver import ON_TIME_MINUTES
 
@@ -85,15 +87,22 @@ def worst_arrival(flights: DataFrame, by: list[str], columns: list[str]) -> Data
     """Rows holding the largest arrival delay within each ``by`` group, ties kept.
 
     NULL delays rank last, so a group whose delays are all NULL keeps all its
-    rows. Ranking runs per group after one shuffle on ``by``; Spark limits
-    each group to its rank-1 rows before the shuffle (WindowGroupLimit).
+    rows. The maximum per group is a partial (map-side) aggregation whose
+    result has one row per group; it is cached, its size checked, and joined
+    back by broadcast, so flight rows are filtered where they are read and
+    never shuffled — not even for a group that keeps millions of rows.
     """
-    w = Window.partitionBy(*by).orderBy(F.desc_nulls_last("arrival_delay"))
-    return (
-        flights.select(*dict.fromkeys([*by, *columns]))
-        .withColumn("_rank", F.rank().over(w))
-        .where(F.col("_rank") == 1)
-    )
+    maxes = flights.groupBy(*by).agg(F.max("arrival_delay").alias("_max")).cache()
+    small = broadcast_if_small(maxes).alias("_m")
+    f = flights.select(*dict.fromkeys([*by, *columns])).alias("_f")
+    cond = None
+    for k in by:
+        term = F.col(f"_f.{k}").eqNullSafe(F.col(f"_m.{k}"))
+        cond = term if cond is None else cond & term
+    joined = f.join(small, cond)
+    keep = F.col("_max").isNull() | (F.col("arrival_delay") == F.col("_max"))
+    return joined.where(keep).select(*[F.col(f"_f.{c}") for c in dict.fromkeys([*by, *columns])]) \
+        .withColumn("_rank", F.lit(1))
 
 
 def worst_arrival_per_airline(flights: DataFrame) -> DataFrame:

@@ -439,3 +439,42 @@ UNION ALL SELECT 'gold', 'vuelos_analitica', count(*)::BIGINT
   LEFT JOIN airports o ON f.origin_airport = o.iata_code
   LEFT JOIN airports d ON f.destination_airport = d.iata_code
 """
+
+SILVER_REFRESH_SQL = with_clean("""
+WITH daily AS (
+  SELECT year, month, day, count(flight_number) AS total_flights, sum(cancelled) AS total_cancelled
+  FROM clean GROUP BY year, month, day),
+monthly AS (
+  SELECT month, airline, count(flight_number) AS total_flights,
+         count(*) FILTER (WHERE arrival_delay <= 15) * 100.0 / nullif(count(arrival_delay), 0) AS pct
+  FROM clean GROUP BY month, airline),
+per AS (SELECT origin_airport, count(flight_number) AS total_departures,
+               sum(weather_delay::DOUBLE) AS w FROM clean GROUP BY origin_airport),
+airport AS (SELECT origin_airport, total_departures,
+                   CASE WHEN t > 0 THEN coalesce(w, 0) * 100.0 / t ELSE 0.0 END AS pct
+            FROM per, (SELECT sum(weather_delay::DOUBLE) AS t FROM clean))
+SELECT 'flights_daily' AS table_name, 'not_empty' AS rule, NULL::VARCHAR AS column_name,
+       (count(*) = 0)::BIGINT AS violations FROM daily
+UNION ALL SELECT 'flights_daily', 'key_not_null', 'year', count(*) FILTER (WHERE year IS NULL) FROM daily
+UNION ALL SELECT 'flights_daily', 'key_not_null', 'month', count(*) FILTER (WHERE month IS NULL) FROM daily
+UNION ALL SELECT 'flights_daily', 'key_not_null', 'day', count(*) FILTER (WHERE day IS NULL) FROM daily
+UNION ALL SELECT 'flights_daily', 'positive_count', 'total_flights',
+  count(*) FILTER (WHERE NOT coalesce(total_flights > 0, false)) FROM daily
+UNION ALL SELECT 'flights_daily', 'non_negative_cancelled', 'total_cancelled',
+  count(*) FILTER (WHERE NOT coalesce(total_cancelled >= 0, false)) FROM daily
+UNION ALL SELECT 'flights_monthly', 'not_empty', NULL, (count(*) = 0)::BIGINT FROM monthly
+UNION ALL SELECT 'flights_monthly', 'key_not_null', 'month', count(*) FILTER (WHERE month IS NULL) FROM monthly
+UNION ALL SELECT 'flights_monthly', 'key_not_null', 'airline', count(*) FILTER (WHERE airline IS NULL)
+  FROM monthly
+UNION ALL SELECT 'flights_monthly', 'positive_count', 'total_flights',
+  count(*) FILTER (WHERE NOT coalesce(total_flights > 0, false)) FROM monthly
+UNION ALL SELECT 'flights_monthly', 'pct_in_range', 'on_time_pct',
+  count(*) FILTER (WHERE NOT coalesce(pct BETWEEN 0 AND 100, false)) FROM monthly
+UNION ALL SELECT 'flights_by_airport', 'not_empty', NULL, (count(*) = 0)::BIGINT FROM airport
+UNION ALL SELECT 'flights_by_airport', 'key_not_null', 'origin_airport',
+  count(*) FILTER (WHERE origin_airport IS NULL) FROM airport
+UNION ALL SELECT 'flights_by_airport', 'positive_count', 'total_departures',
+  count(*) FILTER (WHERE NOT coalesce(total_departures > 0, false)) FROM airport
+UNION ALL SELECT 'flights_by_airport', 'pct_in_range', 'weather_delay_pct',
+  count(*) FILTER (WHERE NOT coalesce(pct BETWEEN 0 AND 100, false)) FROM airport
+""")

@@ -43,6 +43,7 @@ CASES = [
     ("relational_load", relational.relational_load, relational.RELATIONAL_LOAD_SQL),
     ("flights_upsert_merge", lake.flights_upsert_merge, lake.FLIGHTS_UPSERT_MERGE_SQL),
     ("bronze_flights_load", lake.bronze_flights_load, lake.BRONZE_FLIGHTS_LOAD_SQL),
+    ("silver_refresh", lake.silver_refresh, lake.SILVER_REFRESH_SQL),
 ]
 
 ORDERED = {"top_routes", "airline_cancellation_rate", "cancellations_by_reason", "month_over_month",
