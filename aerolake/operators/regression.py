@@ -161,7 +161,7 @@ def exact_quantiles(values: DataFrame, column: str, probs: list[float]) -> dict[
     v = values.select(F.col(column).alias("v"))
     n_parts = max(1, v.rdd.getNumPartitions())
     ordered = v.repartitionByRange(n_parts, "v").sortWithinPartitions("v").checkpoint(eager=True)
-    numbered = with_dense_id(ordered, "pos")
+    numbered = with_dense_id(ordered, "pos", stable_input=True)
     n = ordered.count()
     if n == 0:
         return {p: None for p in probs}

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.schemas import FLIGHT_IDENTITY
+from aerolake.session import checkpoint_dir
 
 
 def latest_versions(df: DataFrame, keys: list[str] = FLIGHT_IDENTITY,
@@ -44,21 +45,29 @@ def merge_latest(target: DataFrame, updates: DataFrame, keys: list[str] = FLIGHT
     return latest_versions(target.unionByName(updates), keys, order_col)
 
 
-def with_dense_id(df: DataFrame, id_col: str = "flight_id") -> DataFrame:
+def with_dense_id(df: DataFrame, id_col: str = "flight_id", *, stable_input: bool = False) -> DataFrame:
     """Add ``id_col`` numbering the rows 1..n, each value used once.
 
-    Rows are numbered within their input partition by the scan-time
+    Rows are numbered within their input partition by
     ``monotonically_increasing_id`` (whose upper bits are the partition
     index), and every partition is shifted by the row count of the partitions
     before it. The offsets table has one row per partition, a size known in
     advance, so it is broadcast; the rows themselves are never shuffled or
-    sorted. ``df`` must be deterministic per partition (a file scan is).
+    sorted.
+
+    Counting and numbering read the input twice, so both must see the same
+    rows in the same order. A file scan does (``stable_input=True``); any
+    other input is first checkpointed to shared storage, since rows fetched
+    from a shuffle may arrive in a different order when recomputed.
     """
     tagged = df.select(
         F.spark_partition_id().alias("_pid"),
         F.monotonically_increasing_id().alias("_mid"),
         *df.columns,
     )
+    if not stable_input:
+        checkpoint_dir(df.sparkSession)
+        tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = counts.select(
         "_pid", "_first",

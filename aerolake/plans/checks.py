@@ -126,13 +126,13 @@ def flights_dedup_latest(spark: SparkSession, base: str) -> DataFrame:
 
 def flights_surrogate_key(spark: SparkSession, base: str) -> DataFrame:
     """Every flight record numbered 1..n."""
-    return versions.with_dense_id(read_flights(spark, base))
+    return versions.with_dense_id(read_flights(spark, base), stable_input=True)
 
 
 def flights_with_airline(spark: SparkSession, base: str) -> DataFrame:
     """Five numbered flights with their carrier name."""
     return joins.flights_with_airline(
-        versions.with_dense_id(read_flights(spark, base)), read_airlines(spark, base)
+        versions.with_dense_id(read_flights(spark, base), stable_input=True), read_airlines(spark, base)
     )
 
 

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aerolake.operators.joins import broadcast_if_small
 from aerolake.schemas import FLIGHT_COLUMNS, FLIGHT_KEY_COLUMNS, FLIGHT_NAMES, INTEGER_COLUMNS
 
 DELIVERY = ["file_name", "landed_at"]
@@ -63,8 +64,8 @@ def number_lines(raw: DataFrame) -> DataFrame:
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
         "_path", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
-    )
-    return raw.join(offsets, ["_path", "_block"]).select(
+    ).cache()
+    return raw.join(broadcast_if_small(offsets), ["_path", "_block"]).select(
         *DELIVERY,
         (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int").alias("line_no"),
         "line",
@@ -121,11 +122,12 @@ def _integer_ok(raw: Column, type_name: str) -> Column:
 def bound_lines(lines: DataFrame) -> DataFrame:
     """Data lines joined with their delivery's header and split into fields.
 
-    The header table has one row per delivery; Spark broadcasts it when it
-    is small and shuffles it with the lines otherwise.
+    The header table has one row per delivery; it is broadcast after a size
+    check, so lines are never shuffled to meet their header and one very
+    large file cannot skew a join.
     """
     data = split_fields(lines.where(F.col("line_no") > 1))
-    return data.join(headers(lines), DELIVERY, "left")
+    return data.join(broadcast_if_small(headers(lines).cache()), DELIVERY, "left")
 
 
 def line_failures(bound: DataFrame) -> Column:
@@ -213,7 +215,7 @@ def head_rows(lines: DataFrame, n: int = 500_000) -> DataFrame:
     offsets = audit.select(
         *DELIVERY, F.coalesce(F.sum("data_lines").over(order), F.lit(0)).alias("_offset")
     )
-    bound = bound_lines(lines).join(offsets, DELIVERY)
+    bound = bound_lines(lines).join(broadcast_if_small(offsets.cache()), DELIVERY)
     pos = (F.col("_offset") + F.col("line_no") - 1).cast("bigint")
     return bound.select(pos.alias("row_position"), *parsed_columns()).where(
         F.col("row_position") <= n
