@@ -82,10 +82,10 @@ def load_bronze_dimensions(spark: SparkSession, airlines_csv: str, airports_csv:
     tables = {"airlines": airlines, "airports": airports}
     keys = {"airlines": BRONZE_KEYS["airlines"], "airports": BRONZE_KEYS["airports"]}
     quality.require_passed(quality.key_null_counts(tables, keys), "bronze dimensions", passed_col="passed")
-    counts = []
-    for name, df in tables.items():
-        catalog.replace_table(df, f"{BRONZE_DB}.{name}", _root(spark, root))
-        counts.append((name, spark.table(f"{BRONZE_DB}.{name}").count()))
+    counts = [
+        (name, catalog.replace_table(df, f"{BRONZE_DB}.{name}", _root(spark, root)))
+        for name, df in tables.items()
+    ]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -7,9 +7,10 @@ they are registered as they are written; a rewrite replaces the table.
 
 from __future__ import annotations
 
+import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake.schemas import BRONZE_DB, GOLD_DB, SILVER_DB
@@ -51,18 +52,22 @@ def overwrite_mode(spark: SparkSession, mode: str):
         spark.conf.set(OVERWRITE_MODE, previous)
 
 
-def replace_table(df: DataFrame, table: str, root: str, partition_by: list[str] | None = None) -> None:
-    """Replace ``table`` (``db.name``) with ``df`` as Parquet at its lake folder.
+def replace_table(df: DataFrame, table: str, root: str, partition_by: list[str] | None = None) -> int:
+    """Replace ``table`` (``db.name``) with ``df`` as Parquet at its lake folder; rows written.
 
     The table is external: registering it again over the same folder (or
     dropping it) never deletes its files. A partitioned table is replaced as
-    a whole (static overwrite), whatever the session's overwrite mode.
+    a whole (static overwrite), whatever the session's overwrite mode. The
+    row count is observed while writing, not by reading the table again.
     """
-    writer = df.write.mode("overwrite").format("parquet").option("path", table_path(root, table))
+    seen = Observation(f"rows_written_{uuid.uuid4().hex}")
+    observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+    writer = observed.write.mode("overwrite").format("parquet").option("path", table_path(root, table))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     with overwrite_mode(df.sparkSession, "static"):
         writer.saveAsTable(table)
+    return int(seen.get["rows"])
 
 
 def replace_partitions(df: DataFrame, table: str, root: str, partition_by: list[str]) -> None:
