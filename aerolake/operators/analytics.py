@@ -312,3 +312,65 @@ def approx_delay_quantiles(flights: DataFrame, accuracy: int = QUANTILE_ACCURACY
         .agg(q.alias("_q"))
         .select("airline", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
     )
+
+
+def delay_by_departure_hour(flights: DataFrame, on_time_minutes: float = ON_TIME_MINUTES) -> DataFrame:
+    """Per scheduled departure hour (0–23, from the hhmm clock time): volume and delays.
+
+    Rows whose scheduled time is missing or not a clock time are left out.
+    """
+    hour = (F.col("scheduled_departure").cast("int") / 100).cast("int")
+    valid = F.col("scheduled_departure").between(0, 2359) & ((F.col("scheduled_departure") % 100) < 60)
+    return (
+        flights.where(valid)
+        .groupBy(hour.alias("departure_hour"))
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            sum_flag("cancelled").alias("cancelled"),
+            mean("departure_delay").alias("avg_departure_delay"),
+            pct_within("departure_delay", on_time_minutes).alias("on_time_departure_pct"),
+            mean("arrival_delay").alias("avg_arrival_delay"),
+        )
+    )
+
+
+def airport_taxi_times(flights: DataFrame) -> DataFrame:
+    """Per airport: mean taxi-out of its departures and mean taxi-in of its arrivals.
+
+    Departures and arrivals are aggregated separately (each map-side) and
+    joined on the airport code; an airport seen only one way has NULLs for
+    the other.
+    """
+    out = flights.groupBy(F.col("origin_airport").alias("airport")).agg(
+        F.count(F.lit(1)).alias("departures"), mean("taxi_out").alias("avg_taxi_out"))
+    inn = flights.groupBy(F.col("destination_airport").alias("airport")).agg(
+        F.count(F.lit(1)).alias("arrivals"), mean("taxi_in").alias("avg_taxi_in"))
+    return out.join(inn, "airport", "full").select(
+        "airport",
+        F.coalesce("departures", F.lit(0)).cast("bigint").alias("departures"),
+        "avg_taxi_out",
+        F.coalesce("arrivals", F.lit(0)).cast("bigint").alias("arrivals"),
+        "avg_taxi_in",
+    )
+
+
+CANCELLATION_REASONS = ["A", "B", "C", "D"]  # carrier, weather, air system, security
+
+
+def cancellations_by_month_and_reason(flights: DataFrame) -> DataFrame:
+    """Per (year, month): cancelled flights, and cancellations per reason code as columns.
+
+    The pivot values are given, so Spark needs no extra pass to find them.
+    """
+    by_reason = (
+        flights.where(F.col("cancelled") == 1)
+        .groupBy("year", "month")
+        .pivot("cancellation_reason", CANCELLATION_REASONS)
+        .agg(F.count(F.lit(1)))
+    )
+    totals = flights.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("flights"), sum_flag("cancelled").alias("cancelled"))
+    return totals.join(by_reason, ["year", "month"], "left").select(
+        "year", "month", "flights", "cancelled",
+        *[F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias(f"reason_{r.lower()}") for r in CANCELLATION_REASONS],
+    )

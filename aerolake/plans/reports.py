@@ -341,3 +341,52 @@ def approx_distinct_routes(spark: SparkSession, base: str) -> DataFrame:
 def approx_delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median and 90th percentile of arrival delay per carrier."""
     return analytics.approx_delay_quantiles(_flights(spark, base))
+
+
+# ---------------------------------------------------------------- further views
+
+def delay_by_departure_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Volume and delays per scheduled departure hour."""
+    return analytics.delay_by_departure_hour(_flights(spark, base))
+
+
+DELAY_BY_DEPARTURE_HOUR_SQL = with_clean("""
+SELECT (scheduled_departure::INTEGER // 100)::INTEGER AS departure_hour, count(*)::BIGINT AS flights,
+       sum(cancelled)::BIGINT AS cancelled, avg(departure_delay)::DOUBLE AS avg_departure_delay,
+       (count(*) FILTER (WHERE departure_delay <= 15) * 100.0
+        / nullif(count(departure_delay), 0))::DOUBLE AS on_time_departure_pct,
+       avg(arrival_delay)::DOUBLE AS avg_arrival_delay
+FROM clean WHERE scheduled_departure BETWEEN 0 AND 2359 AND scheduled_departure % 100 < 60
+GROUP BY 1
+""")
+
+
+def airport_taxi_times(spark: SparkSession, base: str) -> DataFrame:
+    """Mean taxi-out of departures and taxi-in of arrivals per airport."""
+    return analytics.airport_taxi_times(_flights(spark, base))
+
+
+AIRPORT_TAXI_TIMES_SQL = with_clean("""
+WITH o AS (SELECT origin_airport AS airport, count(*) AS departures, avg(taxi_out::DOUBLE) AS avg_taxi_out
+           FROM clean GROUP BY 1),
+i AS (SELECT destination_airport AS airport, count(*) AS arrivals, avg(taxi_in::DOUBLE) AS avg_taxi_in
+      FROM clean GROUP BY 1)
+SELECT coalesce(o.airport, i.airport) AS airport, coalesce(departures, 0)::BIGINT AS departures,
+       avg_taxi_out, coalesce(arrivals, 0)::BIGINT AS arrivals, avg_taxi_in
+FROM o FULL OUTER JOIN i ON o.airport = i.airport
+""")
+
+
+def cancellations_by_month_and_reason(spark: SparkSession, base: str) -> DataFrame:
+    """Cancelled flights per month, split by reason code."""
+    return analytics.cancellations_by_month_and_reason(_flights(spark, base))
+
+
+CANCELLATIONS_BY_MONTH_AND_REASON_SQL = """
+SELECT year, month, count(*)::BIGINT AS flights, sum(cancelled)::BIGINT AS cancelled,
+       count(*) FILTER (WHERE cancelled = 1 AND cancellation_reason = 'A')::BIGINT AS reason_a,
+       count(*) FILTER (WHERE cancelled = 1 AND cancellation_reason = 'B')::BIGINT AS reason_b,
+       count(*) FILTER (WHERE cancelled = 1 AND cancellation_reason = 'C')::BIGINT AS reason_c,
+       count(*) FILTER (WHERE cancelled = 1 AND cancellation_reason = 'D')::BIGINT AS reason_d
+FROM flights GROUP BY year, month
+"""

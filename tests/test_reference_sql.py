@@ -44,6 +44,10 @@ CASES = [
     ("flights_upsert_merge", lake.flights_upsert_merge, lake.FLIGHTS_UPSERT_MERGE_SQL),
     ("bronze_flights_load", lake.bronze_flights_load, lake.BRONZE_FLIGHTS_LOAD_SQL),
     ("silver_refresh", lake.silver_refresh, lake.SILVER_REFRESH_SQL),
+    ("delay_by_departure_hour", reports.delay_by_departure_hour, reports.DELAY_BY_DEPARTURE_HOUR_SQL),
+    ("airport_taxi_times", reports.airport_taxi_times, reports.AIRPORT_TAXI_TIMES_SQL),
+    ("cancellations_by_month_and_reason", reports.cancellations_by_month_and_reason,
+     reports.CANCELLATIONS_BY_MONTH_AND_REASON_SQL),
 ]
 
 ORDERED = {"top_routes", "airline_cancellation_rate", "cancellations_by_reason", "month_over_month",
