@@ -378,7 +378,7 @@ def flights_by_month_load(spark: SparkSession, base: str) -> DataFrame:
     return load_flights_by_month(spark, read_raw_flights(spark, base), f"{catalog.WORK_DB}.flights_by_month")
 
 
-MERGE_CUTOFF = "2015-10-01 00:00:00"
+MERGE_CUTOFF = "2015-10-01T00:00:00Z"
 
 
 def flights_upsert_merge(spark: SparkSession, base: str) -> DataFrame:

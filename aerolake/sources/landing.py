@@ -38,6 +38,18 @@ INTEGER_RANGES = {"smallint": (-32768, 32767), "tinyint": (-128, 127)}
 TEXT_KEYS = ["airline", "origin_airport", "destination_airport"]
 
 
+def format_landed_at(ts: Column) -> Column:
+    """A landing time rendered as UTC wall-clock text, for its folder name."""
+    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    return F.date_format(utc, LANDED_AT_FORMAT)
+
+
+def parse_landed_at(text: Column) -> Column:
+    """The landing time in a folder name, read as UTC whatever the session time zone."""
+    wall = F.to_timestamp_ntz(text, F.lit(LANDED_AT_FORMAT))
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")
+
+
 def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
     """(file_name, landed_at, line_no, line) of every line under ``root``."""
     raw = (
@@ -46,7 +58,7 @@ def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
         .text(root)
         .select(
             "file_name",
-            F.to_timestamp("landed_at", LANDED_AT_FORMAT).alias("landed_at"),
+            parse_landed_at(F.col("landed_at")).alias("landed_at"),
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_mid"),

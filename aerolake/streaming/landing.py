@@ -44,7 +44,7 @@ def delivery_stream(spark: SparkSession, root: str, files_per_batch: int | None
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.text(root).select(
         "file_name",
-        F.to_timestamp("landed_at", landing.LANDED_AT_FORMAT).alias("landed_at"),
+        landing.parse_landed_at(F.col("landed_at")).alias("landed_at"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("value").alias("line"),

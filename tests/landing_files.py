@@ -7,13 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolake.sources.landing import LANDED_AT_FORMAT
+from aerolake.sources.landing import format_landed_at
 
 
 def write_landing(lines: DataFrame, root: str) -> str:
     """One file per (file_name, landed_at), lines in line_no order."""
     stamped = lines.select(
-        F.date_format("landed_at", LANDED_AT_FORMAT).alias("landed_at"), "file_name", "line_no", "line"
+        format_landed_at(F.col("landed_at")).alias("landed_at"), "file_name", "line_no", "line"
     )
     (
         stamped.repartition(8, "landed_at", "file_name")
