@@ -150,7 +150,9 @@ def residuals(rows: DataFrame, model: OlsFit) -> DataFrame:
 def exact_quantiles(values: DataFrame, column: str, probs: list[float]) -> dict[float, float]:
     """Exact quantiles with linear interpolation at position 1 + p(n - 1).
 
-    The values are range-partitioned and sorted within partitions, numbered
+    The values are range-partitioned (ties split by a random key, so a
+    value repeated on a third of the rows still spreads over many tasks) and
+    sorted within partitions, numbered
     by position with per-partition offsets, checkpointed so both passes see
     the same order, and only the rows at the two positions around each
     requested one are collected — at most two per probability. No task
@@ -158,9 +160,14 @@ def exact_quantiles(values: DataFrame, column: str, probs: list[float]) -> dict[
     """
     spark = values.sparkSession
     checkpoint_dir(spark)
-    v = values.select(F.col(column).alias("v"))
+    # The seeded tie-break spreads equal values (copies of one row) over range
+    # partitions; the order by value is unchanged.
+    v = values.select(F.col(column).alias("v"), F.rand(17).alias("_tie"))
     n_parts = max(1, v.rdd.getNumPartitions())
-    ordered = v.repartitionByRange(n_parts, "v").sortWithinPartitions("v").checkpoint(eager=True)
+    ordered = (
+        v.repartitionByRange(n_parts, "v", "_tie").sortWithinPartitions("v", "_tie")
+        .select("v").checkpoint(eager=True)
+    )
     numbered = with_dense_id(ordered, "pos", stable_input=True)
     n = ordered.count()
     if n == 0:

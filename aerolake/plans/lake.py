@@ -92,7 +92,7 @@ def load_bronze_dimensions(spark: SparkSession, airlines_csv: str, airports_csv:
 def load_bronze_flights(spark: SparkSession, flights: DataFrame, root: str | None = None) -> DataFrame:
     """Replace bronze ``flights`` with the given records, typed and NaN cleaned.
 
-    The gate (rows present, six key columns without NULL) reads the same
+    The table is partitioned by year and month, so date filters prune. The gate (rows present, six key columns without NULL) reads the same
     typed rows as the write, so a value that cannot be typed fails here
     rather than half-way through the overwrite. Returns the written table.
     """
@@ -103,8 +103,8 @@ def load_bronze_flights(spark: SparkSession, flights: DataFrame, root: str | Non
         "bronze flights",
         passed_col="passed",
     )
-    catalog.replace_table(typed, f"{BRONZE_DB}.flights", _root(spark, root))
-    return spark.table(f"{BRONZE_DB}.flights")
+    catalog.replace_table(typed, f"{BRONZE_DB}.flights", _root(spark, root), ["year", "month"])
+    return spark.table(f"{BRONZE_DB}.flights").select(*FLIGHT_NAMES)
 
 
 def load_bronze_flights_from(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
@@ -242,13 +242,14 @@ def build_gold(spark: SparkSession, flights: DataFrame, airlines: DataFrame, air
     """Replace gold ``vuelos_analitica`` from flights and dimensions and return it.
 
     Dimension keys are not required to be unique: a repeated code
-    multiplies its flights, as a plain left join does.
+    multiplies its flights, as a plain left join does. Partitioned by year
+    and month.
     """
     root = _root(spark, root)
     catalog.ensure_databases(spark, root)
     gold = joins.gold_flights(flights, airlines, airports)
-    catalog.replace_table(gold, f"{GOLD_DB}.{GOLD_TABLE}", root)
-    return spark.table(f"{GOLD_DB}.{GOLD_TABLE}")
+    catalog.replace_table(gold, f"{GOLD_DB}.{GOLD_TABLE}", root, ["year", "month"])
+    return spark.table(f"{GOLD_DB}.{GOLD_TABLE}").select(*gold.columns)
 
 
 # ---------------------------------------------------------------- full refresh
