@@ -8,8 +8,8 @@ Models (all non-seasonal; nine points cannot show seasonality):
 
 * simple exponential smoothing with a fixed or least-squares weight;
 * ETS with additive errors: ANN, AAN and damped AAdN, chosen by AICc;
-* ARIMA(p, d, q), p ≤ 2, d ≤ 1, q ≤ 1, fitted by conditional sum of
-  squares and chosen by AICc;
+* ARIMA(p, d, q): d by a KPSS test, then p ≤ 2, q ≤ 1 by AICc, fitted by
+  conditional sum of squares;
 * the optimised Theta method, which fits the theta coefficient and the
   smoothing weight together.
 
@@ -217,45 +217,60 @@ def _stationary(phi: np.ndarray) -> bool:
     return bool(np.all(np.abs(roots) > 1.0))
 
 
+KPSS_CRITICAL_5PCT = 0.463  # 5% critical value of the KPSS level-stationarity statistic
+
+
+def kpss_statistic(y: np.ndarray) -> float:
+    """KPSS statistic for level stationarity, Bartlett long-run variance."""
+    n = len(y)
+    e = y - y.mean()
+    s = np.cumsum(e)
+    lags = int(4 * (n / 100.0) ** 0.25)
+    lrv = float(e @ e) / n
+    for lag in range(1, lags + 1):
+        lrv += 2.0 * (1.0 - lag / (lags + 1.0)) * float(e[lag:] @ e[:-lag]) / n
+    return float(s @ s) / (n * n * lrv) if lrv > 0 else 0.0
+
+
 def arima_fit(y: np.ndarray):
-    """Best ARIMA(p, d, q) by AICc, p ≤ 2, d ≤ 1, q ≤ 1, with a mean when d = 0.
+    """Automatic non-seasonal ARIMA: d by a KPSS test, then (p, q) by AICc.
 
-    Returns (name, forecast function, sigma², psi function).
+    d is 1 when the KPSS test rejects level stationarity at 5% (at most one
+    difference for so short a series); p ≤ 2 and q ≤ 1 are then compared by
+    AICc on the same (differenced) data, each with a constant — the mean
+    when d = 0, the drift when d = 1. Parameters are fitted by conditional
+    sum of squares. Returns (name, forecast function, sigma², psi function).
     """
     y = np.asarray(y, float)
+    d = 1 if len(y) >= 4 and kpss_statistic(y) > KPSS_CRITICAL_5PCT else 0
+    w = np.diff(y) if d else y.copy()
     best = None
-    for d in (0, 1):
-        w = np.diff(y) if d else y.copy()
-        for p in (0, 1, 2):
-            for q in (0, 1):
-                k = p + q + (1 if d == 0 else 0)
-                m = len(w) - p
-                if m - k - 1 - 1 <= 0:
-                    continue
-
-                def obj(params, p=p, q=q, d=d, w=w):
-                    phi, theta = params[:p], params[p:p + q]
-                    c = params[-1] if d == 0 else 0.0
-                    if not _stationary(phi) or np.any(np.abs(theta) >= 1):
-                        return 1e300
-                    return _arma_css(w, phi, theta, c)[0]
-
-                x0 = np.r_[np.zeros(p + q), [w.mean()] if d == 0 else []]
-                if len(x0) == 0:
-                    sse, x = obj(np.array([])), np.array([])
-                elif p + q == 0:
-                    x, sse = np.array([w.mean()]), obj(np.array([w.mean()]))
-                else:
-                    x, sse = nelder_mead(obj, x0, step=0.2)
-                score = aicc(sse, m, k + 1)
-                if math.isfinite(score) and (best is None or score < best[0]):
-                    best = (score, p, d, q, x, sse, m, k)
+    for p in (0, 1, 2):
+        for q in (0, 1):
+            k = p + q + 1
+            m = len(w) - p
+            if m - k - 2 <= 0:
+                continue
+
+            def obj(params, p=p, q=q):
+                phi, theta = params[:p], params[p:p + q]
+                if not _stationary(phi) or np.any(np.abs(theta) >= 1):
+                    return 1e300
+                return _arma_css(w, phi, theta, params[-1])[0]
+
+            x0 = np.r_[np.zeros(p + q), [w.mean()]]
+            if p + q == 0:
+                x, sse = x0, obj(x0)
+            else:
+                x, sse = nelder_mead(obj, x0, step=0.2)
+            score = aicc(sse, m, k + 1)
+            if math.isfinite(score) and (best is None or score < best[0]):
+                best = (score, p, q, x, sse, m, k)
     if best is None:
-        best = (0.0, 0, 0, 0, np.array([y.mean()]), float(np.sum((y - y.mean()) ** 2)), len(y), 1)
-    _, p, d, q, x, sse, m, k = best
-    phi, theta = x[:p], x[p:p + q]
-    c = x[-1] if d == 0 else 0.0
-    w = np.diff(y) if d else y
+        x = np.array([w.mean()])
+        best = (0.0, 0, 0, x, float(np.sum((w - w.mean()) ** 2)), len(w), 1)
+    _, p, q, x, sse, m, k = best
+    phi, theta, c = x[:p], x[p:p + q], x[-1]
     _, e = _arma_css(w, phi, theta, c)
     sigma2 = sse / max(m - k, 1)
     # psi weights of the ARMA part, then integrated once when d = 1
@@ -285,7 +300,8 @@ def arima_fit(y: np.ndarray):
     def psi(j):
         return float(psi_all[j]) if j < len(psi_all) else float(psi_all[-1])
 
-    return f"ARIMA({p},{d},{q})", forecast, sigma2, psi
+    suffix = " with drift" if d else ""
+    return f"ARIMA({p},{d},{q}){suffix}", forecast, sigma2, psi
 
 
 # ---------------------------------------------------------------- Theta
