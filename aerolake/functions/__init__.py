@@ -1,0 +1 @@
+"""Column expressions, reference-SQL helpers and small numeric routines used inside jobs."""

@@ -1,0 +1 @@
+"""Readers and writers: landed Parquet tables, landed CSV deliveries, lake catalog, JDBC."""
