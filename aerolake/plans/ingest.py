@@ -17,7 +17,7 @@ from aerolake.sources import catalog, landing
 
 def audit_landing(spark: SparkSession, root: str) -> DataFrame:
     """Per delivery: data lines, failing lines, header validity and the verdict."""
-    return landing.audit_deliveries(landing.read_landed_lines(spark, root))
+    return landing.audit_deliveries(landing.read_landing(spark, root))
 
 
 def load_flights_csv(spark: SparkSession, root: str, table: str = f"{BRONZE_DB}.flights") -> DataFrame:
@@ -25,30 +25,24 @@ def load_flights_csv(spark: SparkSession, root: str, table: str = f"{BRONZE_DB}.
 
     A delivery fails on a missing data line, a bad header, a line without
     31 fields, an integer that is empty or out of range, or an empty key
-    code; a parsed key that is missing (NA, NaN) fails as well. Returns the
-    written table.
+    code; a parsed key that is missing (NA, NaN) fails as well. The checks
+    are one aggregation over the lines, after one over the file splits; the
+    write is the third pass. Returns the written table.
     """
-    lines = landing.read_landed_lines(spark, root).cache()
-    try:
-        bad = landing.audit_deliveries(lines).where(~F.col("passed")).collect()
-        if bad:
-            names = [f"{r['file_name']}@{r['landed_at']}" for r in bad[:5]]
-            raise landing.DeliveryRejected(f"{len(bad)} deliveries failed the checks, e.g. {names}")
-        parsed = landing.parse_flights(lines)
-        missing = parsed.agg(landing.key_nulls(parsed)).first()[0]
-        if missing:
-            raise landing.DeliveryRejected(f"{missing} lines have a missing key column")
-        root = lake_root(spark)
-        catalog.ensure_databases(spark, root)
-        catalog.replace_table(parsed.select(*FLIGHT_NAMES), table, root)
-    finally:
-        lines.unpersist()
+    area = landing.read_landing(spark, root)
+    bad = landing.delivery_stats(area).where(~F.col("passed") | (F.col("missing_keys") > 0)).collect()
+    if bad:
+        names = [f"{r['file_name']}@{r['landed_at']}" for r in bad[:5]]
+        raise landing.DeliveryRejected(f"{len(bad)} deliveries failed the checks, e.g. {names}")
+    lake = lake_root(spark)
+    catalog.ensure_databases(spark, lake)
+    catalog.replace_table(landing.parse_flights(area).select(*FLIGHT_NAMES), table, lake)
     return spark.table(table)
 
 
 def read_flights_head(spark: SparkSession, root: str, n: int = 500_000) -> DataFrame:
     """The first ``n`` flight rows of passing deliveries in file order, numbered."""
-    return landing.head_rows(landing.read_landed_lines(spark, root), n)
+    return landing.head_rows(landing.read_landing(spark, root), n)
 
 
 def _audit_sql() -> str:

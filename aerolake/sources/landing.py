@@ -50,9 +50,22 @@ def parse_landed_at(text: Column) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")
 
 
-def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
-    """(file_name, landed_at, line_no, line) of every line under ``root``."""
-    raw = (
+class Landing:
+    """The numbered lines of a landing area and the header of each delivery.
+
+    ``lines``: (file_name, landed_at, line_no, line), one row per physical
+    line. ``headers``: one row per delivery with its lower-cased header
+    fields and whether they are the 31 flight column names.
+    """
+
+    def __init__(self, lines: DataFrame, headers: DataFrame):
+        self.lines = lines
+        self.headers = headers
+
+
+def scan_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Every line under ``root`` with its delivery and scan coordinates."""
+    return (
         spark.read.schema("value string, landed_at string, file_name string")
         .option("basePath", root)
         .text(root)
@@ -65,23 +78,45 @@ def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
             F.col("value").alias("line"),
         )
     )
-    return number_lines(raw)
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
-    """Add ``line_no`` from (_path, _block, _mid) scan coordinates."""
-    splits = raw.groupBy("_path", "_block").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
+def landing_from_scan(raw: DataFrame) -> Landing:
+    """Number the lines and find the headers in one aggregation over the splits.
+
+    Per file split: its line count, its first scan id and its first line.
+    Running counts over the splits of a file give each split's offset; the
+    first line of a file's first split is its header. The split table is
+    as small as the file listing, cached, and broadcast after a size check.
+    """
+    splits = raw.groupBy("_path", "_block", *DELIVERY).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_mid").alias("_first"),
+        F.min_by("line", "_mid").alias("_first_line"),
     )
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
-        "_path", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+        "_path", "_block", *DELIVERY, "_first", "_first_line",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     ).cache()
-    return raw.join(broadcast_if_small(offsets), ["_path", "_block"]).select(
+    lines = raw.join(
+        broadcast_if_small(offsets.select("_path", "_block", "_first", "_offset")), ["_path", "_block"]
+    ).select(
         *DELIVERY,
         (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int").alias("line_no"),
         "line",
     )
+    firsts = offsets.where(F.col("_offset") == 0).select(*DELIVERY, F.col("_first_line").alias("line"))
+    return Landing(lines, header_table(firsts))
+
+
+def read_landing(spark: SparkSession, root: str) -> Landing:
+    """Numbered lines and delivery headers of the landing area at ``root``."""
+    return landing_from_scan(scan_landing(spark, root))
+
+
+def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """(file_name, landed_at, line_no, line) of every line under ``root``."""
+    return read_landing(spark, root).lines
 
 
 def _strip_cr(c: Column) -> Column:
@@ -99,20 +134,20 @@ def split_fields(lines: DataFrame) -> DataFrame:
     )
 
 
-def headers(lines: DataFrame) -> DataFrame:
+def header_table(first_lines: DataFrame) -> DataFrame:
     """One row per delivery: its header fields in lower case and whether they are valid.
 
-    The header is valid when it holds exactly the 31 flight column names,
-    case-insensitive, in any order.
+    ``first_lines`` holds (file_name, landed_at, line) with the first line of
+    every delivery. The header is valid when it holds exactly the 31 flight
+    column names, case-insensitive, in any order.
     """
     names = F.array(*[F.lit(n) for n in sorted(FLIGHT_NAMES)])
-    head = split_fields(lines.where(F.col("line_no") == 1))
     lowered = F.transform(F.col("fields"), lambda x: F.lower(F.trim(x)))
-    return head.select(
+    return split_fields(first_lines).select(
         *DELIVERY,
         lowered.alias("header"),
         (F.array_sort(lowered) == names).alias("header_ok"),
-    )
+    ).cache()
 
 
 def _field(name: str) -> Column:
@@ -131,15 +166,15 @@ def _integer_ok(raw: Column, type_name: str) -> Column:
     )
 
 
-def bound_lines(lines: DataFrame) -> DataFrame:
+def bound_lines(landing: Landing) -> DataFrame:
     """Data lines joined with their delivery's header and split into fields.
 
     The header table has one row per delivery; it is broadcast after a size
     check, so lines are never shuffled to meet their header and one very
     large file cannot skew a join.
     """
-    data = split_fields(lines.where(F.col("line_no") > 1))
-    return data.join(broadcast_if_small(headers(lines).cache()), DELIVERY, "left")
+    data = split_fields(landing.lines.where(F.col("line_no") > 1))
+    return data.join(broadcast_if_small(landing.headers), DELIVERY, "left")
 
 
 def line_failures(bound: DataFrame) -> Column:
@@ -154,20 +189,28 @@ def line_failures(bound: DataFrame) -> Column:
     return bad
 
 
-def audit_deliveries(lines: DataFrame) -> DataFrame:
-    """Per delivery: data lines, failed lines, header validity and the verdict."""
-    bound = bound_lines(lines)
+def delivery_stats(landing: Landing) -> DataFrame:
+    """Per delivery, in one pass over the lines: data lines, failing lines,
+    lines whose parsed key is missing (NA or NaN in a key), header validity
+    and the audit verdict."""
+    bound = bound_lines(landing)
+    parsed = dict(zip(FLIGHT_NAMES, parsed_columns()))
+    key_missing = F.lit(False)
+    for c in FLIGHT_KEY_COLUMNS:
+        key_missing = key_missing | parsed[c].isNull()
     per = bound.groupBy(*DELIVERY).agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(F.coalesce(line_failures(bound), F.lit(True))).alias("failed_lines"),
+        F.count_if(key_missing).alias("missing_keys"),
     )
     return (
-        headers(lines)
+        landing.headers
         .join(per, DELIVERY, "left")
         .select(
             *DELIVERY,
             F.coalesce("data_lines", F.lit(0)).cast("bigint").alias("data_lines"),
             F.coalesce("failed_lines", F.lit(0)).cast("bigint").alias("failed_lines"),
+            F.coalesce("missing_keys", F.lit(0)).cast("bigint").alias("missing_keys"),
             F.coalesce("header_ok", F.lit(False)).alias("header_ok"),
         )
         .withColumn(
@@ -177,6 +220,14 @@ def audit_deliveries(lines: DataFrame) -> DataFrame:
     )
 
 
+AUDIT_COLUMNS = [*DELIVERY, "data_lines", "failed_lines", "header_ok", "passed"]
+
+
+def audit_deliveries(landing: Landing) -> DataFrame:
+    """Per delivery: data lines, failed lines, header validity and the verdict."""
+    return delivery_stats(landing).select(*AUDIT_COLUMNS)
+
+
 def _missing(raw: Column) -> Column:
     return raw.isNull() | raw.isin(MISSING_TOKENS)
 
@@ -197,37 +248,28 @@ def parsed_columns() -> list[Column]:
     return out
 
 
-def parse_flights(lines: DataFrame, keep: list[str] = ()) -> DataFrame:
+def parse_flights(landing: Landing, keep: list[str] = ()) -> DataFrame:
     """Every data line as a typed 31-column flight record (plus ``keep`` columns)."""
-    bound = bound_lines(lines)
-    return bound.select(*keep, *parsed_columns())
-
-
-def key_nulls(parsed: DataFrame) -> Column:
-    """Rows whose key column (year, month, day, carrier, origin, destination) is missing."""
-    cond = F.lit(False)
-    for c in FLIGHT_KEY_COLUMNS:
-        cond = cond | F.col(c).isNull()
-    return F.count_if(cond)
+    return bound_lines(landing).select(*keep, *parsed_columns())
 
 
 class DeliveryRejected(RuntimeError):
     """At least one delivery failed the ingest checks; nothing was written."""
 
 
-def head_rows(lines: DataFrame, n: int = 500_000) -> DataFrame:
+def head_rows(landing: Landing, n: int = 500_000) -> DataFrame:
     """The first ``n`` data lines of passing deliveries, ordered by file, landing, line.
 
     Positions come from per-delivery line counts and a running total over
     deliveries (one row each), not from sorting lines; lines beyond ``n``
     are dropped by a filter on the position.
     """
-    audit = audit_deliveries(lines).where("passed")
+    audit = audit_deliveries(landing).where("passed")
     order = Window.orderBy(*DELIVERY).rowsBetween(Window.unboundedPreceding, -1)
     offsets = audit.select(
         *DELIVERY, F.coalesce(F.sum("data_lines").over(order), F.lit(0)).alias("_offset")
     )
-    bound = bound_lines(lines).join(broadcast_if_small(offsets.cache()), DELIVERY)
+    bound = bound_lines(landing).join(broadcast_if_small(offsets.cache()), DELIVERY)
     pos = (F.col("_offset") + F.col("line_no") - 1).cast("bigint")
     return bound.select(pos.alias("row_position"), *parsed_columns()).where(
         F.col("row_position") <= n

@@ -60,10 +60,10 @@ def _processed_names(spark: SparkSession, tables: IngestTables, batch_id: int) -
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
                  tables: IngestTables) -> None:
     """Audit, route and write one micro-batch of delivery lines."""
-    raw = batch.withColumn("_mid", F.monotonically_increasing_id())
-    lines = landing.number_lines(raw).persist()
+    raw = batch.withColumn("_mid", F.monotonically_increasing_id()).persist()
     try:
-        audit = landing.audit_deliveries(lines)
+        area = landing.landing_from_scan(raw)
+        audit = landing.audit_deliveries(area)
         earlier = _processed_names(spark, tables, batch_id)
         first = Window.partitionBy("file_name").orderBy("landed_at")
         fresh = (
@@ -80,15 +80,14 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
         )
         quarantined = fresh.where(~F.col("passed")).select("file_name", "landed_at", "batch_id")
         loaded = fresh.where("passed").select(*landing.DELIVERY)
-        rows = landing.parse_flights(lines.join(loaded, landing.DELIVERY, "left_semi")).withColumn(
-            "batch_id", F.lit(batch_id)
-        )
+        chosen = landing.Landing(area.lines.join(loaded, landing.DELIVERY, "left_semi"), area.headers)
+        rows = landing.parse_flights(chosen).withColumn("batch_id", F.lit(batch_id))
         catalog.replace_partitions(rows, tables.ingested, root, ["batch_id"])
         catalog.replace_partitions(quarantined, tables.quarantine, root, ["batch_id"])
         catalog.replace_partitions(log, tables.processed, root, ["batch_id"])
         fresh.unpersist()
     finally:
-        lines.unpersist()
+        raw.unpersist()
 
 
 def ingest_deliveries(spark: SparkSession, landing_root: str, checkpoint: str,
