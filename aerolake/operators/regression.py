@@ -32,15 +32,25 @@ from aerolake.session import checkpoint_dir
 
 
 def design(df: DataFrame, label: str = REGRESSION_LABEL, features: list[str] = REGRESSION_FEATURES,
-           keep: list[str] = ()) -> DataFrame:
-    """Rows with a known label; missing features count as 0; all as double."""
+           keep: list[str] = (), missing_features: str = "zero") -> DataFrame:
+    """Design rows ``y, x1 .. xk`` as doubles, for rows with a known label.
+
+    ``missing_features`` says what a NULL or NaN feature means: ``"zero"``
+    (the delay causes are only reported for delays of 15 minutes or more,
+    so a missing cause is no minutes) or ``"drop"`` (leave the row out).
+    """
+    if missing_features not in ("zero", "drop"):
+        raise ValueError("missing_features is 'zero' or 'drop'")
     y = nan_to_null(F.col(label).cast("double"))
-    return df.select(
-        *keep,
-        y.alias("y"),
-        *[F.coalesce(nan_to_null(F.col(c).cast("double")), F.lit(0.0)).alias(f"x{i + 1}")
-          for i, c in enumerate(features)],
-    ).where(F.col("y").isNotNull())
+    xs = [nan_to_null(F.col(c).cast("double")) for c in features]
+    if missing_features == "zero":
+        xs = [F.coalesce(x, F.lit(0.0)) for x in xs]
+    rows = df.select(*keep, y.alias("y"), *[x.alias(f"x{i + 1}") for i, x in enumerate(xs)])
+    keep_row = F.col("y").isNotNull()
+    if missing_features == "drop":
+        for i in range(len(features)):
+            keep_row = keep_row & F.col(f"x{i + 1}").isNotNull()
+    return rows.where(keep_row)
 
 
 def _terms(p: int):

@@ -154,3 +154,11 @@ def test_mae_ranks(spark):
         "unique_id string, ds date, y_hat double, model string")
     got = {r["model"]: (r["mae"], r["mae_rank"]) for r in forecast.test_mae(split, fc).collect()}
     assert got == {"a": (2.0, 2), "b": (1.0, 1)}
+
+
+def test_missing_feature_policy(spark):
+    df = spark.createDataFrame([(1.0, None), (2.0, 3.0), (None, 1.0)], "arrival_delay double, distance double")
+    zero = regression.design(df, features=["distance"]).collect()
+    drop = regression.design(df, features=["distance"], missing_features="drop").collect()
+    assert sorted(tuple(r) for r in zero) == [(1.0, 0.0), (2.0, 3.0)]
+    assert [tuple(r) for r in drop] == [(2.0, 3.0)]
