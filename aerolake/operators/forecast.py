@@ -17,8 +17,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerolake.functions import smoothing
 from aerolake.functions.smoothing import Z90, arima_fit, band, ets_fit, ses_optimal, theta_fit
 from aerolake.operators import silver
+from aerolake.session import ship_by_value
+
+# The per-series fits run in Python tasks; send their NumPy helpers with them.
+ship_by_value(smoothing)
 
 SERIES_YEAR = 2015
 TRAIN_START, TRAIN_END = dt.date(2015, 1, 1), dt.date(2015, 9, 1)
@@ -102,9 +107,18 @@ def ses_fixed(split: DataFrame, alpha: float = 0.5) -> DataFrame:
 
 
 def _train_arrays(split: DataFrame) -> DataFrame:
+    """Training rows spread by series over one partition per core.
+
+    The rows are few but each series' fit is CPU work, so they are
+    repartitioned by an explicit count (which adaptive execution keeps,
+    instead of merging the tiny shuffle into a single task); the grouping
+    that follows reuses this partitioning.
+    """
+    parts = max(1, split.sparkSession.sparkContext.defaultParallelism)
     return (
         split.where(F.col("split") == "train")
         .select("unique_id", "ds", "y")
+        .repartition(parts, "unique_id")
     )
 
 

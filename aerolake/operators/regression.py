@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.functions import stats
 from aerolake.functions.expressions import nan_to_null
 from aerolake.functions.stats import (
     SingularDesign,
@@ -28,7 +29,10 @@ from aerolake.functions.stats import (
 )
 from aerolake.operators.versions import with_dense_id
 from aerolake.schemas import REGRESSION_FEATURES, REGRESSION_LABEL
-from aerolake.session import checkpoint_dir
+from aerolake.session import checkpoint_dir, ship_by_value
+
+# The per-group solves run in Python tasks; send their NumPy helpers with them.
+ship_by_value(stats)
 
 
 def design(df: DataFrame, label: str = REGRESSION_LABEL, features: list[str] = REGRESSION_FEATURES,

@@ -35,6 +35,19 @@ def build_session(master: str | None = None, app_name: str = "aerolake", **conf:
     return builder.getOrCreate()
 
 
+def ship_by_value(*modules) -> None:
+    """Serialise the given modules' functions by value in Python tasks.
+
+    Grouped pandas steps call small NumPy helpers from this package; sending
+    them by value means executors need only NumPy and pandas, not this
+    package on their path.
+    """
+    from pyspark import cloudpickle
+
+    for module in modules:
+        cloudpickle.register_pickle_by_value(module)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The reliable checkpoint folder of the session.
 
