@@ -71,17 +71,20 @@ def monthly_metrics(flights: DataFrame, on_time_minutes: float = ON_TIME_MINUTES
     )
 
 
-def airport_metrics(flights: DataFrame, *, by: tuple[str, ...] = ()) -> DataFrame:
+def airport_metrics(flights: DataFrame, *, by: tuple[str, ...] = (), count_all_rows: bool = False) -> DataFrame:
     """One row per origin airport (within each ``by`` group, if given).
 
+    ``total_departures`` counts non-null flight numbers, as the silver table
+    does, or every row when ``count_all_rows`` is set.
     ``weather_delay_pct`` is the airport's share of all weather-delay minutes
     of its ``by`` group (of the whole table when ``by`` is empty), or 0 when
     that total is not positive. The total is taken over the aggregated rows,
     whose number is bounded by the airports, not the flights.
     """
     keys = [*by, "origin_airport"]
+    departures = F.count(F.lit(1)) if count_all_rows else F.count("flight_number")
     per_airport = flights.groupBy(*keys).agg(
-        F.count("flight_number").alias("total_departures"),
+        departures.alias("total_departures"),
         count_positive("departure_delay").alias("total_delayed"),
         sum_flag("cancelled").alias("total_cancelled"),
         mean("departure_delay").alias("avg_departure_delay"),

@@ -284,7 +284,7 @@ FROM l
 
 def airport_monthly_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Per origin airport and calendar month, with the month's weather-minute share."""
-    return silver.airport_metrics(_flights(spark, base), by=("year", "month")).select(
+    return silver.airport_metrics(_flights(spark, base), by=("year", "month"), count_all_rows=True).select(
         "year", "month", *silver.AIRPORT_COLUMNS
     )
 
