@@ -112,6 +112,17 @@ def load_bronze_flights_from(spark: SparkSession, base: str, root: str | None =
     return load_bronze_flights(spark, read_raw_flights(spark, base), root)
 
 
+def written_months(spark: SparkSession, table: str) -> set[tuple[int, int]]:
+    """(year, month) partitions of ``table`` from the catalog, without reading data files."""
+    if not spark.catalog.tableExists(table):
+        return set()
+    done = set()
+    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        spec = dict(part.split("=", 1) for part in row[0].split("/"))
+        done.add((int(spec["year"]), int(spec["month"])))
+    return done
+
+
 def load_flights_by_month(spark: SparkSession, flights: DataFrame, table: str,
                           root: str | None = None, *, stop_after: int | None = None) -> DataFrame:
     """Load flights one (year, month) at a time into a year/month-partitioned table.
@@ -129,9 +140,7 @@ def load_flights_by_month(spark: SparkSession, flights: DataFrame, table: str,
         (r["year"], r["month"])
         for r in typed.select("year", "month").distinct().orderBy("year", "month").collect()
     ]
-    done: set[tuple[int, int]] = set()
-    if spark.catalog.tableExists(table):
-        done = {(r["year"], r["month"]) for r in spark.table(table).select("year", "month").distinct().collect()}
+    done = written_months(spark, table)
     pending = months
     for i, ym in enumerate(months):
         if ym not in done:
