@@ -15,6 +15,23 @@ from aerolake.schemas import FLIGHT_IDENTITY
 from aerolake.session import checkpoint_dir
 
 
+# Target rows per (year, month, key bucket) partition of a latest-version
+# table, and the most buckets a month is split into.
+ROWS_PER_BUCKET = 2_000_000
+MAX_KEY_BUCKETS = 256
+
+
+def bucket_count(rows: int, months: int) -> int:
+    """Key buckets per month so that a partition holds about ROWS_PER_BUCKET rows."""
+    per_month = rows / max(months, 1)
+    return int(min(MAX_KEY_BUCKETS, max(1, -(-per_month // ROWS_PER_BUCKET))))
+
+
+def key_bucket(buckets: int, keys: list[str] = FLIGHT_IDENTITY):
+    """Stable hash bucket (0 .. buckets-1) of a flight key."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
 def latest_versions(df: DataFrame, keys: list[str] = FLIGHT_IDENTITY,
                     order_col: str = "received_at") -> DataFrame:
     """One row per key: the row with the largest ``order_col``.

@@ -308,52 +308,97 @@ def register_daily_partitions(spark: SparkSession, location: str,
 
 # ---------------------------------------------------------------- versions
 
-def merge_into_table(spark: SparkSession, table: str, updates: DataFrame, root: str | None = None,
-                     partition_by: list[str] = ["year", "month"]) -> None:
-    """Upsert ``updates`` into a partitioned table by flight key.
+VERSION_PARTITIONS = ["year", "month", "key_bucket"]
+
+
+def _partition_filter(touched: list[tuple], partition_by: list[str]):
+    """OR over the touched leading partitions of an IN list of the last column."""
+    lead, last = partition_by[:-1], partition_by[-1]
+    groups: dict[tuple, list] = {}
+    for values in touched:
+        groups.setdefault(tuple(values[:-1]), []).append(values[-1])
+    cond = None
+    for head, tails in groups.items():
+        term = F.col(last).isin(tails)
+        for c, v in zip(lead, head):
+            term = term & (F.col(c).isNull() if v is None else (F.col(c) == F.lit(v)))
+        cond = term if cond is None else cond | term
+    return cond
+
+
+BUCKETS_PROPERTY = "key_buckets"
+
+
+def table_key_buckets(spark: SparkSession, table: str) -> int:
+    """The key-bucket count recorded on a latest-version table."""
+    row = spark.sql(f"SHOW TBLPROPERTIES {table} ('{BUCKETS_PROPERTY}')").first()
+    return int(row["value"])
 
-    Only the partitions that receive updates are read and rewritten. The
-    merged partitions are checkpointed to shared storage first, which cuts
-    their lineage from the files about to be replaced.
+
+def create_version_table(spark: SparkSession, table: str, rows: DataFrame, root: str,
+                         key_buckets: int | None = None) -> int:
+    """Write the first latest-version rows of ``table``, bucketed; the bucket count.
+
+    Without ``key_buckets`` the count is sized from the rows (about
+    ROWS_PER_BUCKET per partition) and recorded as a table property, so
+    every later merge hashes keys the same way.
+    """
+    catalog.ensure_databases(spark, root)
+    if key_buckets is None:
+        stats = rows.agg(F.count(F.lit(1)), F.countDistinct("year", "month")).first()
+        key_buckets = versions.bucket_count(stats[0], stats[1])
+    latest = versions.latest_versions(rows).withColumn("key_bucket", versions.key_bucket(key_buckets))
+    cols = [c for c in latest.columns if c not in VERSION_PARTITIONS] + VERSION_PARTITIONS
+    catalog.replace_table(latest.select(*cols), table, root, VERSION_PARTITIONS)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{key_buckets}')")
+    return key_buckets
+
+
+def merge_into_table(spark: SparkSession, table: str, updates: DataFrame, root: str | None = None,
+                     key_buckets: int | None = None) -> None:
+    """Upsert ``updates`` (flight records) into a latest-version table by flight key.
+
+    The table is partitioned by year, month and a hash bucket of the flight
+    key, so only the partitions that receive updates are read and
+    rewritten: a late record rewrites one bucket of its month, not the
+    month. The merged partitions are checkpointed to shared storage first,
+    which cuts their lineage from the files about to be replaced.
     """
     root = _root(spark, root)
+    updates = updates.drop("key_bucket")
     if not spark.catalog.tableExists(table):
-        catalog.replace_partitions(versions.latest_versions(updates), table, root, partition_by)
+        create_version_table(spark, table, updates, root, key_buckets)
         return
-    touched = [tuple(r) for r in updates.select(*partition_by).distinct().collect()]
+    buckets = table_key_buckets(spark, table)
+    updates = updates.withColumn("key_bucket", versions.key_bucket(buckets))
+    cols = [c for c in updates.columns if c not in VERSION_PARTITIONS] + VERSION_PARTITIONS
+    updates = updates.select(*cols)
+    touched = [tuple(r) for r in updates.select(*VERSION_PARTITIONS).distinct().collect()]
     if not touched:
         return
-    cond = None
-    for values in touched:
-        term = None
-        for c, v in zip(partition_by, values):
-            t = F.col(c).isNull() if v is None else (F.col(c) == F.lit(v))
-            term = t if term is None else term & t
-        cond = term if cond is None else cond | term
-    current = spark.table(table).where(cond)
-    merged = versions.merge_latest(current.select(*updates.columns), updates)
+    current = spark.table(table).where(_partition_filter(touched, VERSION_PARTITIONS))
+    merged = versions.merge_latest(current.select(*cols), updates)
     checkpoint_dir(spark)
     merged = merged.checkpoint(eager=True)
-    catalog.replace_partitions(merged, table, root, partition_by)
+    catalog.replace_partitions(merged, table, root, VERSION_PARTITIONS)
 
 
 def upsert_flights(spark: SparkSession, flights: DataFrame, cutoff: str,
                    table: str = f"{catalog.WORK_DB}.flights_current", root: str | None = None) -> DataFrame:
     """Build the latest-version table from records before ``cutoff``, then merge the rest.
 
-    The table is partitioned by year and month. Returns the table after the
-    merge; merging the same records again leaves it unchanged.
+    The table is partitioned by year, month and flight-key bucket. Returns
+    the table after the merge; merging the same records again leaves it
+    unchanged.
     """
     typed = typed_flights(flights, ["received_at"])
     before = typed.where(F.col("received_at") < F.to_timestamp(F.lit(cutoff)))
     after = typed.where(F.col("received_at") >= F.to_timestamp(F.lit(cutoff)))
-    cols = [c for c in typed.columns if c not in ("year", "month")] + ["year", "month"]
-    initial = versions.latest_versions(before).select(*cols)
     root = _root(spark, root)
     catalog.ensure_databases(spark, root)
-    catalog.replace_table(initial, table, root, ["year", "month"])
-    merge_into_table(spark, table, after.select(*cols), root)
-    return spark.table(table).select(*typed.columns)
+    create_version_table(spark, table, before, root)
+    merge_into_table(spark, table, after, root)
+    return spark.table(table).select(*FLIGHT_NAMES, "received_at")
 
 
 # ---------------------------------------------------------------- jobs over landed tables

@@ -118,19 +118,20 @@ def keep_late_alerts(spark: SparkSession, source: str, checkpoint: str,
 def keep_latest_versions(spark: SparkSession, source: str, checkpoint: str,
                          table: str = f"{catalog.WORK_DB}.flights_latest_live", root: str | None = None,
                          files_per_batch: int | None = None, available_now: bool = True,
-                         wait: bool = True) -> StreamingQuery:
+                         wait: bool = True, key_buckets: int | None = None) -> StreamingQuery:
     """Upsert every batch into the latest-version table by flight key.
 
     A row is replaced only by one with a later ``received_at``; replaying a
-    batch merges the same rows again and changes nothing.
+    batch merges the same rows again and changes nothing. ``key_buckets``
+    fixes how finely each month of the table is split by key (by default it
+    is sized from the first batch); set it for a large stream.
     """
     root = root or lake_root(spark)
     catalog.ensure_databases(spark, root)
     stream = record_stream(spark, source, files_per_batch)
-    cols = [c for c in RECORD_SCHEMA.fieldNames() if c not in ("year", "month")] + ["year", "month"]
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_into_table(spark, table, typed_flights(batch, ["received_at"]).select(*cols), root)
+        merge_into_table(spark, table, typed_flights(batch, ["received_at"]), root, key_buckets)
 
     writer = (
         stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)

@@ -97,3 +97,24 @@ def test_held_out_accuracy_beats_naive_on_smooth_series(spark):
     for r in out:
         assert abs(r["y_hat"] - truth) < (max(values) - min(values))
         assert r["lo_90"] < r["y_hat"] < r["hi_90"]
+
+
+def test_bucket_count_grows_with_rows():
+    assert versions.bucket_count(24_000, 14) == 1
+    assert versions.bucket_count(14 * 10_000_000, 14) == 5
+    assert versions.bucket_count(10**13, 14) == versions.MAX_KEY_BUCKETS
+
+
+def test_merge_rewrites_only_touched_buckets(spark, scratch):
+    from aerolake.plans import lake
+
+    flights = lake.typed_flights(
+        spark.read.parquet(f"{data_dir('sf0.01')}/flights.parquet"), ["received_at"])
+    table = "flights_work.bucketed_merge"
+    lake.create_version_table(spark, table, flights, scratch, key_buckets=8)
+    assert lake.table_key_buckets(spark, table) == 8
+    parts = spark.sql(f"SHOW PARTITIONS {table}").count()
+    one = flights.limit(1).withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 1 DAY"))
+    lake.merge_into_table(spark, table, one, scratch)
+    assert spark.sql(f"SHOW PARTITIONS {table}").count() == parts
+    assert spark.table(table).count() == versions.latest_versions(flights).count()
