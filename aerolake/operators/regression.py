@@ -76,12 +76,18 @@ class OlsFit:
     """Coefficients of one fit (feature order, intercept last) and its Gram data."""
 
     def __init__(self, features: list[str], coef: np.ndarray, intercept: float,
-                 xtx: np.ndarray, n: int):
+                 xtx: np.ndarray, n: int, y_sum: float, yy_sum: float):
         self.features = features
         self.coef = coef
         self.intercept = intercept
         self.xtx = xtx
         self.n = n
+        self.y_sum = y_sum
+        self.yy_sum = yy_sum
+
+    def total_sum_of_squares(self) -> float:
+        """Σ(y - ȳ)², from the sums the fit already aggregated."""
+        return max(self.yy_sum - self.y_sum * self.y_sum / self.n, 0.0)
 
     def prediction(self) -> "F.Column":
         pred = F.lit(float(self.intercept))
@@ -96,9 +102,9 @@ def fit(rows: DataFrame, features: list[str] = REGRESSION_FEATURES) -> OlsFit:
     sums = rows.agg(*gram_aggregates(p)).first().asDict()
     if not sums["n"]:
         raise SingularDesign("no rows with a known label")
-    xtx, xty, _, _, n = gram_matrices(sums, ["intercept", *features])
+    xtx, xty, yy, y, n = gram_matrices(sums, ["intercept", *features])
     b = solve_normal_equations(xtx, xty)
-    return OlsFit(features, b[1:], float(b[0]), xtx, n)
+    return OlsFit(features, b[1:], float(b[0]), xtx, n, y, yy)
 
 
 def coefficients(spark, model: OlsFit) -> DataFrame:
@@ -109,15 +115,11 @@ def coefficients(spark, model: OlsFit) -> DataFrame:
 
 
 def fit_metrics(rows: DataFrame, model: OlsFit) -> dict:
-    """n, SSE and SST in one pass over the design rows."""
-    ybar = rows.agg(F.avg("y")).first()[0]
+    """n, SSE (one pass over the design rows) and SST (from the fit's sums)."""
     resid = F.col("y") - model.prediction()
-    out = rows.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(resid * resid).alias("sse"),
-        F.sum((F.col("y") - F.lit(ybar)) ** 2).alias("sst"),
-    ).first()
-    return out.asDict()
+    out = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(resid * resid).alias("sse")).first().asDict()
+    out["sst"] = model.total_sum_of_squares()
+    return out
 
 
 def metrics(spark, rows: DataFrame, model: OlsFit) -> DataFrame:
