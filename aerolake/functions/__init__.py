@@ -1 +1 @@
-"""Column expressions, reference-SQL helpers and small numeric routines used inside jobs."""
+"""Column expressions, helpers for the SQL statements of results, and small numeric routines."""

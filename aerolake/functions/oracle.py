@@ -1,4 +1,4 @@
-"""Building blocks of the reference SQL that states what each report returns.
+"""Building blocks of the SQL statements that state what each report returns.
 
 The statements are written for DuckDB over the landed tables registered as
 views under their own names. Landed measures may hold NaN, which a query

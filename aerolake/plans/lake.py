@@ -441,7 +441,7 @@ def flights_upsert_merge(spark: SparkSession, base: str) -> DataFrame:
     return upsert_flights(spark, read_raw_flights(spark, base), MERGE_CUTOFF)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results in SQL
 
 def _flight_select(extra: str = "") -> str:
     from aerolake.schemas import FLIGHT_NAMES

@@ -143,7 +143,7 @@ def forecast_mae(spark: SparkSession, base: str) -> DataFrame:
     return forecast.test_mae(split, fc).select("unique_id", "model", "n_test", "mae", "mae_rank")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- results in SQL
 
 _SERIES_CTE = """
 m AS (SELECT month, airline, count(flight_number) AS tf FROM clean WHERE year = 2015
