@@ -119,3 +119,23 @@ def test_resent_file_counts_as_its_own_delivery(spark, scratch):
     assert sorted(r["landed_at"] for r in audit) == [T0, T1]
     head = ingest.read_flights_head(spark, root, n=1).collect()
     assert len(head) == 1 and head[0]["row_position"] == 1
+
+
+def test_line_numbers_survive_file_splits(spark, scratch):
+    body = [line(record(flight_number=str(i))) for i in range(1, 400)]
+    root = landed(spark, scratch, [("big.csv", T0, [HEADER, *body])])
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        area = landing.read_landing(spark, root)
+        assert landing.scan_landing(spark, root).rdd.getNumPartitions() > 5
+        got = area.lines.orderBy("line_no").collect()
+        assert [r["line_no"] for r in got] == list(range(1, 401))
+        assert [r["line"] for r in got] == [HEADER, *body]
+        assert area.headers.count() == 1
+        head = ingest.read_flights_head(spark, root).orderBy("row_position").collect()
+        assert [r["flight_number"] for r in head] == list(range(1, 400))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
