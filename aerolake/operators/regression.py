@@ -229,7 +229,8 @@ def fit_by_group(rows: DataFrame, group: str, features: list[str] = REGRESSION_F
         return pd.DataFrame(out, columns=[group, "term", "estimate", "n"])
 
     schema = f"{group} string, term string, estimate double, n bigint"
-    return sums.groupBy(group).applyInPandas(solve, schema)
+    parts = max(1, rows.sparkSession.sparkContext.defaultParallelism)
+    return sums.repartition(parts, group).groupBy(group).applyInPandas(solve, schema)
 
 
 def uniform_sample(df: DataFrame, n: int, seed: int = 42) -> DataFrame:

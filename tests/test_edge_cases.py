@@ -163,3 +163,37 @@ def test_foreign_keys(flights, airlines, airports):
     rows = {(r["fk_column"], r["code"], r["flights"])
             for r in quality.foreign_key_orphans(flights, airlines, airports).collect()}
     assert rows == {("airline", "CC", 1), ("origin_airport", "ZZZ", 1), ("destination_airport", "ZZZ", 1)}
+
+
+def test_absent_key_column_fails(spark):
+    df = spark.createDataFrame([("AA",)], "iata_code string")
+    rows = {r["column_name"]: r for r in
+            quality.key_null_counts({"airlines": df}, {"airlines": ["iata_code", "airline"]}).collect()}
+    assert rows["iata_code"]["passed"] and rows["iata_code"]["nulls"] == 0
+    assert not rows["airline"]["passed"] and rows["airline"]["nulls"] == rows["airline"]["rows"] == 1
+
+
+def test_empty_table_fails_the_gate(spark):
+    df = spark.createDataFrame([], "iata_code string, airline string")
+    rows = quality.key_null_counts({"airlines": df}, {"airlines": ["iata_code"]}).collect()
+    assert rows[0]["rows"] == 0 and not rows[0]["passed"]
+
+
+def test_null_and_repeated_codes(spark):
+    df = spark.createDataFrame([("AA", "x"), ("AA", "y"), (None, "z"), ("aa", "w")],
+                               "iata_code string, airline string")
+    got = {(r["iata_code"], r["occurrences"]) for r in quality.duplicate_keys(df, "iata_code", "airlines").collect()}
+    assert got == {("AA", 2), (None, 1)}
+
+
+def test_length_counts_characters_not_bytes(spark):
+    df = spark.createDataFrame([("ÅÅ", "Nordlys Ålesund"), ("ABC", "x")], "iata_code string, airline string")
+    tables = {"airlines": df,
+              "airports": spark.createDataFrame([], "iata_code string, airport string, city string, "
+                                                    "state string, country string"),
+              "flights": spark.createDataFrame([], "year smallint, month tinyint, day tinyint, airline string, "
+                                                   "origin_airport string, destination_airport string, "
+                                                   "tail_number string, cancellation_reason string")}
+    rows = {(r["table_name"], r["column_name"], r["rule"]): r["violations"]
+            for r in quality.column_contract(tables).collect()}
+    assert rows[("airlines", "iata_code", "max_length")] == 1
