@@ -1,9 +1,9 @@
 """Record versions: latest version per flight, merges, and dense surrogate keys.
 
-The latest version of a flight is found by a grouped ``max`` over a struct
-that leads with ``received_at``. That is an aggregation, not a window, so
-Spark combines versions map-side before the shuffle and a flight key with
-very many versions never lands whole on one task.
+The latest version of a flight is the first row of its key in order of
+``received_at`` (then the other columns, for a fixed tie rule). Spark
+limits each task to that first row per key before the shuffle, so a flight
+key with very many versions never lands whole on one task.
 """
 
 from __future__ import annotations
@@ -40,15 +40,15 @@ def latest_versions(df: DataFrame, keys: list[str] = FLIGHT_IDENTITY,
     key and ``order_col`` the largest by the remaining columns wins, so the
     result does not depend on input order or partitioning. Keys compare
     exactly as stored (case and blanks count; NULL keys form their own group).
+
+    A first-row-per-key window: Spark keeps only each task's first row per
+    key before the shuffle (WindowGroupLimit), so a key with very many
+    versions or copies sends at most one row per task.
     """
     others = [c for c in df.columns if c not in keys and c != order_col]
-    packed = F.max(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_v")
-    out = df.groupBy(*keys).agg(packed)
-    return out.select(
-        *[F.col(c) for c in keys],
-        F.col("_v").getField(order_col).alias(order_col),
-        *[F.col("_v").getField(c).alias(c) for c in others],
-    ).select(*df.columns)
+    order = [F.desc_nulls_last(order_col), *[F.desc_nulls_last(c) for c in others]]
+    first = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_version", first).where(F.col("_version") == 1).drop("_version")
 
 
 def merge_latest(target: DataFrame, updates: DataFrame, keys: list[str] = FLIGHT_IDENTITY,

@@ -79,3 +79,8 @@ def test_regression_is_one_aggregation(spark):
     text = plan(agg)
     assert "PythonUDF" not in text
     assert text.count("HashAggregate") == 2
+
+
+def test_latest_versions_limit_before_shuffle(spark):
+    text = plan(checks.flights_dedup_latest(spark, data_dir("sf0.01")))
+    assert text.count("WindowGroupLimit") == 2 and "Partial" in text
