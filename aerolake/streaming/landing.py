@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aerolake.operators.joins import broadcast_if_small
 from aerolake.schemas import FLIGHT_NAMES
 from aerolake.session import lake_root
 from aerolake.sources import catalog, landing
@@ -80,7 +81,9 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
         )
         quarantined = fresh.where(~F.col("passed")).select("file_name", "landed_at", "batch_id")
         loaded = fresh.where("passed").select(*landing.DELIVERY)
-        chosen = landing.Landing(area.lines.join(loaded, landing.DELIVERY, "left_semi"), area.headers)
+        chosen = landing.Landing(
+            area.lines.join(broadcast_if_small(loaded), landing.DELIVERY, "left_semi"), area.headers
+        )
         rows = landing.parse_flights(chosen).withColumn("batch_id", F.lit(batch_id))
         catalog.replace_partitions(rows, tables.ingested, root, ["batch_id"])
         catalog.replace_partitions(quarantined, tables.quarantine, root, ["batch_id"])
