@@ -183,3 +183,14 @@ e AS (SELECT f.unique_id, f.model, count(*)::BIGINT AS n_test, avg(abs(s.y - f.y
 SELECT unique_id, model, n_test, mae,
        rank() OVER (PARTITION BY unique_id ORDER BY mae)::INTEGER AS mae_rank FROM e
 """)
+
+
+def forecast_model_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Test MAE of the automatic ARIMA, ETS and Theta forecasts per series, best ranked first."""
+    split = _split(spark, base).cache()
+    fc = forecast.fitted_forecasts(split).select("unique_id", "ds", "y_hat", "model", "spec")
+    specs = fc.select("unique_id", "model", "spec").distinct()
+    scored = forecast.test_mae(split, fc.drop("spec"))
+    return scored.join(specs, ["unique_id", "model"]).select(
+        "unique_id", "model", "spec", "n_test", "mae", "mae_rank"
+    )

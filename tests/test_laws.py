@@ -118,3 +118,16 @@ def test_merge_rewrites_only_touched_buckets(spark, scratch):
     lake.merge_into_table(spark, table, one, scratch)
     assert spark.sql(f"SHOW PARTITIONS {table}").count() == parts
     assert spark.table(table).count() == versions.latest_versions(flights).count()
+
+
+def test_model_comparison_ranks_each_series(spark):
+    out = models.forecast_model_comparison(spark, data_dir("sf0.01")).collect()
+    by_series = {}
+    for r in out:
+        by_series.setdefault(r["unique_id"], []).append(r)
+    assert "total" in by_series
+    for rows in by_series.values():
+        assert {r["model"] for r in rows} <= {"arima", "ets", "theta"}
+        best = min(r["mae"] for r in rows)
+        assert {r["mae_rank"] for r in rows if r["mae"] == best} == {1}
+        assert all(1 <= r["n_test"] <= 3 for r in rows)
