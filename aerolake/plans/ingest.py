@@ -36,8 +36,8 @@ def load_flights_csv(spark: SparkSession, root: str, table: str = f"{BRONZE_DB}.
         raise landing.DeliveryRejected(f"{len(bad)} deliveries failed the checks, e.g. {names}")
     lake = lake_root(spark)
     catalog.ensure_databases(spark, lake)
-    catalog.replace_table(landing.parse_flights(area).select(*FLIGHT_NAMES), table, lake)
-    return spark.table(table)
+    catalog.replace_table(landing.parse_flights(area).select(*FLIGHT_NAMES), table, lake, ["year", "month"])
+    return spark.table(table).select(*FLIGHT_NAMES)
 
 
 def read_flights_head(spark: SparkSession, root: str, n: int = 500_000) -> DataFrame:
