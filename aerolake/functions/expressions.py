@@ -49,11 +49,6 @@ def count_positive(c: str | Column) -> Column:
     return F.count_if(col(c) > 0)
 
 
-def count_rows(c: str | Column | None = None) -> Column:
-    """Rows of the group, or its non-null values of a column."""
-    return F.count(F.lit(1)) if c is None else F.count(col(c))
-
-
 def sum_flag(c: str | Column) -> Column:
     """Sum of a 0/1 flag as bigint (never overflows the narrow input type)."""
     return F.sum(col(c).cast("bigint"))

@@ -107,11 +107,6 @@ def load_bronze_flights(spark: SparkSession, flights: DataFrame, root: str | Non
     return spark.table(f"{BRONZE_DB}.flights").select(*FLIGHT_NAMES)
 
 
-def load_bronze_flights_from(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
-    """:func:`load_bronze_flights` over the landed flights table under ``base``."""
-    return load_bronze_flights(spark, read_raw_flights(spark, base), root)
-
-
 def written_months(spark: SparkSession, table: str) -> set[tuple[int, int]]:
     """(year, month) partitions of ``table`` from the catalog, without reading data files."""
     if not spark.catalog.tableExists(table):
