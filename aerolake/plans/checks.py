@@ -15,6 +15,7 @@ from aerolake.functions.oracle import with_clean
 from aerolake.operators import joins, quality, versions
 from aerolake.schemas import (
     BRONZE_KEYS,
+    FLIGHT_IDENTITY,
     FLIGHT_NAMES,
     FLOAT_COLUMNS,
     MAX_LENGTH_RULES,
@@ -155,13 +156,19 @@ LEFT JOIN airports o ON f.origin_airport = o.iata_code
 LEFT JOIN airports d ON f.destination_airport = d.iata_code
 """)
 
+# Latest received version per flight key; ties on received_at go to the largest
+# row by the remaining columns in order, as the job breaks them.
+LATEST_ORDER = ", ".join(
+    ["received_at DESC"]
+    + [f"{c} DESC NULLS LAST" for c in FLIGHT_NAMES if c not in FLIGHT_IDENTITY]
+)
+
 FLIGHTS_DEDUP_LATEST_SQL = with_clean(f"""
 SELECT {', '.join(FLIGHT_NAMES)}, received_at
-FROM (SELECT DISTINCT * FROM clean)
+FROM clean
 QUALIFY row_number() OVER (
-  PARTITION BY year, month, day, airline, flight_number, origin_airport,
-               destination_airport, scheduled_departure
-  ORDER BY received_at DESC) = 1
+  PARTITION BY {', '.join(FLIGHT_IDENTITY)}
+  ORDER BY {LATEST_ORDER}) = 1
 """)
 
 

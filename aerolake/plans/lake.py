@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.expressions import clean_floats
 from aerolake.functions.oracle import with_clean
+from aerolake.plans.checks import FLIGHTS_DEDUP_LATEST_SQL
 from aerolake.operators import joins, quality, silver, versions
 from aerolake.schemas import (
     AIRPORT_COLUMNS,
@@ -446,13 +447,9 @@ def _flight_select(extra: str = "") -> str:
 
 BRONZE_FLIGHTS_LOAD_SQL = with_clean(_flight_select())
 
-FLIGHTS_UPSERT_MERGE_SQL = with_clean(f"""
-{_flight_select(', received_at')}
-QUALIFY row_number() OVER (
-  PARTITION BY year, month, day, airline, flight_number, origin_airport,
-               destination_airport, scheduled_departure
-  ORDER BY received_at DESC) = 1
-""")
+# The merge ends equal to the latest version of every flight over the whole table.
+FLIGHTS_UPSERT_MERGE_SQL = FLIGHTS_DEDUP_LATEST_SQL
+
 
 BRONZE_FLIGHTS_PARTITIONED_LOAD_SQL = """
 SELECT year, month, count(*)::BIGINT AS rows FROM flights GROUP BY year, month

@@ -54,10 +54,6 @@ ORDERED = {"top_routes", "airline_cancellation_rate", "cancellations_by_reason",
            "first_departures", "table_row_counts", "monthly_departure_delay", "top_weather_airports"}
 
 
-# Latest-version jobs may return any one of several different rows that share a
-# flight key and its latest landing time; the odd tables have such ties, so
-# there the laws are checked instead of the rows.
-TIES_ALLOWED = {"flights_dedup_latest", "flights_upsert_merge"}
 KEY = ["year", "month", "day", "airline", "flight_number", "origin_airport",
        "destination_airport", "scheduled_departure"]
 
@@ -81,9 +77,6 @@ def test_matches_sql(spark, sf, name, job, sql):
     df = job(spark, data_dir(sf))
     res = duck(sf).execute(sql)
     assert df.columns == [d[0] for d in res.description]
-    if sf == "odd" and name in TIES_ALLOWED:
-        check_latest_laws(spark, sf, df)
-        return
     got = rows_of(df)
     want = res.fetchall()
     assert canon(got) == canon(want)
@@ -105,3 +98,9 @@ def test_csv_head_matches_sql(spark, scratch):
     root = write_landing_from_table(spark, data_dir("sf0.01"), scratch)
     got = rows_of(ingest.read_flights_head(spark, root))
     assert canon(got) == canon(duck("sf0.01").execute(ingest.FLIGHTS_CSV_HEAD_SQL).fetchall())
+
+
+@pytest.mark.parametrize("job", [checks.flights_dedup_latest, lake.flights_upsert_merge])
+def test_latest_version_laws(spark, job):
+    """Unique keys, rows taken from the input, the latest landing time per key."""
+    check_latest_laws(spark, "odd", job(spark, data_dir("odd")))
