@@ -179,7 +179,7 @@ def exact_quantiles(values: DataFrame, column: str, probs: list[float]) -> dict[
     # The seeded tie-break spreads equal values (copies of one row) over range
     # partitions; the order by value is unchanged.
     v = values.select(F.col(column).alias("v"), F.rand(17).alias("_tie"))
-    n_parts = max(1, v.rdd.getNumPartitions())
+    n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     ordered = (
         v.repartitionByRange(n_parts, "v", "_tie").sortWithinPartitions("v", "_tie")
         .select("v").checkpoint(eager=True)
