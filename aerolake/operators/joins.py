@@ -18,13 +18,18 @@ from aerolake.schemas import GOLD_COLUMNS
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (counting stops past the bound)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
     Counting a dimension is one cheap job over a small table; the bound
     keeps what every executor holds in memory fixed.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
 def gold_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -> DataFrame:
@@ -35,8 +40,10 @@ def gold_flights(flights: DataFrame, airlines: DataFrame, airports: DataFrame) -
     """
     a = broadcast_if_small(airlines.select("iata_code", "airline")).alias("a")
     ap = airports.select("iata_code", "airport", "city", "state")
-    o = broadcast_if_small(ap).alias("o")
-    d = broadcast_if_small(ap.select("iata_code", "airport")).alias("d")
+    names = ap.select("iata_code", "airport")
+    if fits_broadcast(ap):
+        ap, names = F.broadcast(ap), F.broadcast(names)
+    o, d = ap.alias("o"), names.alias("d")
     f = flights.alias("f")
     joined = (
         f.join(a, F.col("f.airline") == F.col("a.iata_code"), "left")
