@@ -8,8 +8,9 @@ set. Bands of equal coordinates propose candidates, and full sets confirm
 them.
 
 Equal sets are one node from the start, so copies cost nothing further. Nodes
-of a band first meet a few common centres instead of each other, which joins
-most of a group. Only nodes that are still apart are then compared pairwise.
+that bands lead to, directly or over others, form a group. Groups are
+compared in cells of bounded size, where a pair is looked at only while it is
+still apart, and a cell returns no more links than it has nodes.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +31,8 @@ from aerolake.sources.tables import read_table
 BINS = 256
 # One number per round, which makes that round's hash function.
 ROUNDS = np.arange(1, 2 * BINS + 1, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03)
-# Centres that a node is compared with before the pairwise step.
-CENTRES = 3
+# Most nodes of one group on either side of a cell.
+CELL = 500
 
 
 def rows_per_band(threshold: float, miss: float = 1e-4) -> int:
@@ -84,6 +86,30 @@ def set_key(hashes: np.ndarray) -> int:
     return int(mix(np.atleast_1d(mix(hashes + np.uint64(77)).sum(dtype=np.uint64) + np.uint64(len(hashes)))).view(np.int64)[0])
 
 
+def links_between(nodes: np.ndarray, sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: float) -> list[tuple[int, int]]:
+    """Links that join all similar nodes of ``left`` with those of ``right`` (places in ``nodes``), none of them needless.
+
+    Sketches sort out clearly different pairs; the others' full sets decide.
+    """
+    sketch = (sketches(sets) & np.uint64(0xFFFF)).astype(np.uint16)
+    sizes = np.array([len(s) for s in sets])
+    share = percent / 100
+    # An estimate lies this far below the true similarity with a chance of about one in a million.
+    least = share - 4.8 * np.sqrt(share * (1 - share) / BINS)
+    part, found = np.arange(len(nodes)), []
+    for a in left:
+        others = right[(part[right] != part[a]) & (100 * np.minimum(sizes[right], sizes[a]) >= percent * np.maximum(sizes[right], sizes[a]))]
+        alike = (sketch[others] == sketch[a]).mean(1)
+        order = np.argsort(-alike, kind="stable")
+        for b in others[order[:int((alike >= least).sum())]]:
+            if part[b] != part[a]:
+                both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                if 100 * both >= percent * (sizes[a] + sizes[b] - both):
+                    part[part == part[b]] = part[a]
+                    found.append((int(nodes[a]), int(nodes[b])))
+    return found
+
+
 def group_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
 
@@ -118,14 +144,14 @@ def group_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold:
                 yield pa.record_batch({"node": pa.array([set_key(s) for s in sets], pa.int64()),
                                        "hashes": pa.array([s.tobytes() for s in sets], pa.binary())})
 
-    def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            close = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                close.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
+    def confirmed(rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for _, cell in rows.groupby("group"):
+            sets = [np.frombuffer(h, np.uint64) for h in cell["hashes"]]
+            side, places = cell["side"].to_numpy(), np.arange(len(cell))
+            low, high = cell["low"].iloc[0], cell["high"].iloc[0]
+            found += links_between(cell["node"].to_numpy(), sets, places[side == low], places[side == high], percent)
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{folder}/{name}")
@@ -135,10 +161,10 @@ def group_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold:
     described_docs = stored(docs.select("doc_id", "text").mapInArrow(
         described, f"doc_id {id_type}, n_shingles long, node long, bands array<long>"), "documents")
     nodes = described_docs.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
+        F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
 
     # Buckets with two nodes or more, and their nodes.
-    in_bands = nodes.select("node", "size", F.explode("bands").alias("bucket"))
+    in_bands = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = in_bands.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
     members = stored(in_bands.join(shared.select("bucket"), "bucket"), "members")
     partners = members.select("node").distinct()
@@ -146,35 +172,20 @@ def group_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold:
     sets = stored(docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
                   .mapInArrow(whole_sets, "node long, hashes binary").join(partners, "node", "left_semi"), "sets")
 
-    def confirm(pairs: DataFrame) -> DataFrame:
-        """Those of the node pairs (``a``, ``b``) whose full sets are similar enough."""
-        return pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b") \
-            .select("a", "b", "x", "y").mapInArrow(confirmed, "a long, b long")
-
-    alike_size = F.least("size", "other_size") * 100 >= F.greatest("size", "other_size") * percent
-
-    # A few centres for each node, the same ones for most nodes of a group.
-    centre = members.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node").alias("rank"), "node", "size")).alias("c"))
-    near = members.join(centre, "bucket").select(
-        F.col("node").alias("a"), F.col("c.node").alias("b"), F.col("c.rank").alias("rank"), "size", F.col("c.size").alias("other_size"))
-    few = near.where(alike_size & (F.col("a") != F.col("b"))).groupBy("a").agg(
-        F.slice(F.array_sort(F.collect_set(F.struct("rank", "b"))), 1, CENTRES).alias("centres"))
-    links = stored(confirm(few.select("a", F.explode("centres").alias("c")).select("a", "c.b")), "links")
+    # Groups of nodes over shared buckets, and how many cells' sides each fills.
+    lowest = members.groupBy("bucket").agg(F.min("node").alias("b"))
+    groups = connected_components(members.join(lowest, "bucket").select(F.col("node").alias("a"), "b")).toDF("node", "group")
+    sides = groups.groupBy("group").agg(F.ceil(F.count("*") / CELL).alias("sides"))
+    sided = sets.join(groups, "node").join(sides, "group").withColumn("side", F.pmod(F.xxhash64("node"), "sides"))
+    cells = sided.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("sides") - 1))) \
+        .withColumn("low", F.least("side", "other")).withColumn("high", F.greatest("side", "other"))
+    # Small groups share a call.
+    together = max(1, groups.count() // CELL)
+    call = F.when(F.col("sides") > 1, F.xxhash64("group", "low", "high")).otherwise(F.pmod(F.xxhash64("group"), F.lit(together)))
+    links = cells.select("group", "node", "hashes", "side", "low", "high", call.alias("call")) \
+        .groupBy("call", "low", "high").applyInPandas(confirmed, "a long, b long")
     joined = connected_components(links)
 
-    # What is still apart within a bucket: everything outside its largest part, against the whole bucket.
-    placed = members.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    parts = placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
-        F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("parts")).where("parts > 1")
-    mixed = placed.join(parts.select("bucket", F.col("most.component").alias("main")), "bucket")
-    apart = mixed.where("component <> main").select(
-        "bucket", F.col("node").alias("a"), "size", F.col("component").alias("own"))
-    others = mixed.select("bucket", F.col("node").alias("b"), F.col("size").alias("other_size"), "component", "main")
-    pairs = apart.join(others, "bucket").where(
-        (F.col("own") != F.col("component")) & alike_size & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("b"))))
-    more = stored(confirm(pairs.select("a", "b").distinct()), "more-links")
-    joined = connected_components(links.unionAll(more)) if more.take(1) else joined
-
     # The least document id of every component, for all rows.
     firsts = nodes.select("node", "first_id").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     by_component = firsts.groupBy("component").agg(F.min("first_id").alias("component_id"))

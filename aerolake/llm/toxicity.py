@@ -114,7 +114,8 @@ def train(texts: pa.Array, toxic: np.ndarray, *, dims: int = 8, epochs: int = 50
             grams.append(buckets[valid])
             owner.append(of[valid])
     used, gram = np.unique(np.concatenate(grams), return_inverse=True)
-    owner = np.concatenate(owner)
+    gram, owner = gram.astype(np.int32), np.concatenate(owner)
+    del parts, grams
     per_word = np.maximum(np.bincount(owner, minlength=len(known)), 1)
 
     docs = np.flatnonzero(n_words)
@@ -151,7 +152,7 @@ def train(texts: pa.Array, toxic: np.ndarray, *, dims: int = 8, epochs: int = 50
     return ToxicityModel(scores, float(bias))
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, *, usable: Column | None = None, per_class: int = 2000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, *, usable: Column | None = None, per_class: int = 1200) -> DataFrame:
     """Score every document's whole text with a model learned from labelled ones.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and
