@@ -317,12 +317,13 @@ def approx_delay_quantiles(flights: DataFrame, accuracy: int = QUANTILE_ACCURACY
 def delay_by_departure_hour(flights: DataFrame, on_time_minutes: float = ON_TIME_MINUTES) -> DataFrame:
     """Per scheduled departure hour (0–23, from the hhmm clock time): volume and delays.
 
-    Rows whose scheduled time is missing or not a clock time are left out.
+    2400 is midnight. Rows whose scheduled time is missing or not a clock
+    time are counted under a NULL hour.
     """
-    hour = (F.col("scheduled_departure").cast("int") / 100).cast("int")
-    valid = F.col("scheduled_departure").between(0, 2359) & ((F.col("scheduled_departure") % 100) < 60)
+    clock = F.col("scheduled_departure").cast("int")
+    hour = F.when(clock.between(0, 2400) & (clock % 100 < 60), (clock / 100).cast("int") % 24)
     return (
-        flights.where(valid)
+        flights
         .groupBy(hour.alias("departure_hour"))
         .agg(
             F.count(F.lit(1)).alias("flights"),
@@ -360,17 +361,13 @@ CANCELLATION_REASONS = ["A", "B", "C", "D"]  # carrier, weather, air system, sec
 def cancellations_by_month_and_reason(flights: DataFrame) -> DataFrame:
     """Per (year, month): cancelled flights, and cancellations per reason code as columns.
 
-    The pivot values are given, so Spark needs no extra pass to find them.
+    ``reason_other`` counts cancellations without a reason or with another
+    code, so the reasons add up to ``cancelled``.
     """
-    by_reason = (
-        flights.where(F.col("cancelled") == 1)
-        .groupBy("year", "month")
-        .pivot("cancellation_reason", CANCELLATION_REASONS)
-        .agg(F.count(F.lit(1)))
-    )
-    totals = flights.groupBy("year", "month").agg(
-        F.count(F.lit(1)).alias("flights"), sum_flag("cancelled").alias("cancelled"))
-    return totals.join(by_reason, ["year", "month"], "left").select(
-        "year", "month", "flights", "cancelled",
-        *[F.coalesce(F.col(r), F.lit(0)).cast("bigint").alias(f"reason_{r.lower()}") for r in CANCELLATION_REASONS],
+    cancelled, reason = F.col("cancelled") == 1, F.col("cancellation_reason")
+    return flights.groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("flights"),
+        sum_flag("cancelled").alias("cancelled"),
+        *[F.count_if(cancelled & (reason == r)).alias(f"reason_{r.lower()}") for r in CANCELLATION_REASONS],
+        F.count_if(cancelled & ~F.coalesce(reason.isin(CANCELLATION_REASONS), F.lit(False))).alias("reason_other"),
     )

@@ -30,10 +30,10 @@ def load_flights_csv(spark: SparkSession, root: str, table: str = f"{BRONZE_DB}.
     write is the third pass. Returns the written table.
     """
     area = landing.read_landing(spark, root)
-    bad = landing.delivery_stats(area).where(~F.col("passed") | (F.col("missing_keys") > 0)).collect()
-    if bad:
-        names = [f"{r['file_name']}@{r['landed_at']}" for r in bad[:5]]
-        raise landing.DeliveryRejected(f"{len(bad)} deliveries failed the checks, e.g. {names}")
+    bad = landing.delivery_stats(area).where(~F.col("passed") | (F.col("missing_keys") > 0))
+    if some := bad.limit(5).collect():
+        names = [f"{r['file_name']}@{r['landed_at']}" for r in some]
+        raise landing.DeliveryRejected(f"{bad.count()} deliveries failed the checks, e.g. {names}")
     lake = lake_root(spark)
     catalog.ensure_databases(spark, lake)
     catalog.replace_table(landing.parse_flights(area).select(*FLIGHT_NAMES), table, lake, ["year", "month"])
@@ -58,8 +58,7 @@ def _audit_sql() -> str:
         v = field(c)
         d = f"TRY_CAST({v} AS DOUBLE)"
         checks.append(
-            f"NOT coalesce({v} IS NOT NULL AND trim({v}) <> '' AND {d} IS NOT NULL AND NOT isnan({d}) "
-            f"AND {d} = floor({d}) AND {d} BETWEEN {lo} AND {hi}, false)"
+            f"NOT coalesce(regexp_full_match({v}, ' *[+-]?[0-9]+([.]0*)? *') AND {d} BETWEEN {lo} AND {hi}, false)"
         )
     for c in TEXT_KEYS:
         checks.append(f"coalesce({field(c)}, '') = ''")
@@ -69,7 +68,7 @@ WITH l AS (SELECT file_name, landed_at, line_no, regexp_replace(line, '\\r$', ''
            FROM flight_csv_lines),
 h AS (SELECT file_name, landed_at,
              list_transform(string_split(line, ','),
-                            lambda x: lower(trim(regexp_replace(x, '^"(.*)"$', '\\1')))) AS header
+                            lambda x: lower(regexp_replace(x, '^"(.*)"$', '\\1'))) AS header
       FROM l WHERE line_no = 1),
 d AS (SELECT l.file_name, l.landed_at, h.header,
              list_transform(string_split(l.line, ','), lambda x: regexp_replace(x, '^"(.*)"$', '\\1'))
@@ -115,7 +114,7 @@ l AS (SELECT file_name, landed_at, line_no, regexp_replace(line, '\\r$', '') AS
       FROM flight_csv_lines JOIN chosen USING (file_name, landed_at)),
 h AS (SELECT file_name, landed_at,
              list_transform(string_split(line, ','),
-                            lambda x: lower(trim(regexp_replace(x, '^"(.*)"$', '\\1')))) AS header
+                            lambda x: lower(regexp_replace(x, '^"(.*)"$', '\\1'))) AS header
       FROM l WHERE line_no = 1),
 d AS (SELECT l.file_name, l.landed_at, l.line_no, h.header,
              list_transform(string_split(l.line, ','), lambda x: regexp_replace(x, '^"(.*)"$', '\\1'))

@@ -119,37 +119,54 @@ def written_months(spark: SparkSession, table: str) -> set[tuple[int, int]]:
     return done
 
 
+# Table property that names the months an unfinished load still has to write.
+PENDING = "pending_months"
+
+
+def pending_months(spark: SparkSession, table: str) -> list[tuple[int, int]]:
+    """(year, month) pairs that an unfinished load of ``table`` left, in date order."""
+    if not spark.catalog.tableExists(table):
+        return []
+    found = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    return [tuple(map(int, ym.split("-"))) for ym in found.get(PENDING, "").split()]
+
+
 def load_flights_by_month(spark: SparkSession, flights: DataFrame, table: str,
                           root: str | None = None, *, stop_after: int | None = None) -> DataFrame:
     """Load flights one (year, month) at a time into a year/month-partitioned table.
 
     Months load in date order and each replaces only its own partition, so
-    a rerun never duplicates rows. Months whose partition is already present
-    count as written: a restart resumes with the first month not written and
-    reloads every later month. ``stop_after`` ends the run after that many
-    months (to model an interrupted run). Returns rows per partition.
+    a rerun never duplicates rows. The months still to load are kept as a
+    table property: a run after a stop resumes with them, and a run after a
+    complete one reloads every month and drops those the input no longer
+    has. ``stop_after`` ends the run after that many months (to model an
+    interrupted run). Returns rows per partition.
     """
     root = _root(spark, root)
     catalog.ensure_databases(spark, root)
     typed = typed_flights(flights)
+    typed = typed.select(*[c for c in typed.columns if c not in ("year", "month")], "year", "month")
     months = [
         (r["year"], r["month"])
         for r in typed.select("year", "month").distinct().orderBy("year", "month").collect()
     ]
-    done = written_months(spark, table)
-    pending = months
-    for i, ym in enumerate(months):
-        if ym not in done:
-            pending = months[i:]
-            break
+    left = pending_months(spark, table)
+    if left:
+        months = [ym for ym in months if ym >= left[0]]
     else:
-        pending = []
-    ordered = [c for c in typed.columns if c not in ("year", "month")] + ["year", "month"]
-    for n, (y, m) in enumerate(pending):
+        for y, m in written_months(spark, table) - set(months):
+            spark.sql(f"ALTER TABLE {table} DROP PARTITION (year = {y}, month = {m})")
+    if not spark.catalog.tableExists(table):
+        catalog.replace_partitions(typed.limit(0), table, root, ["year", "month"])
+    for n, (y, m) in enumerate(months):
+        note = " ".join(f"{a}-{b}" for a, b in months[n:])
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{PENDING}' = '{note}')")
         if stop_after is not None and n >= stop_after:
             break
-        part = typed.where((F.col("year") == y) & (F.col("month") == m)).select(*ordered)
+        part = typed.where((F.col("year") == y) & (F.col("month") == m))
         catalog.replace_partitions(part, table, root, ["year", "month"])
+    else:
+        spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES IF EXISTS ('{PENDING}')")
     return (
         spark.table(table).groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
         .select(F.col("year").cast("smallint"), F.col("month").cast("tinyint"), "rows")
@@ -224,15 +241,14 @@ def refresh_silver(spark: SparkSession, flights: DataFrame, root: str | None = N
         df = tables[name].cache()
         rows = silver_checks(name, df).collect()
         found.extend(rows)
-        if failed is None:
-            if any(r["violations"] for r in rows):
-                failed = name
-            else:
-                catalog.replace_table(
-                    df, f"{SILVER_DB}.{name}", root, ["month"] if name == "flights_daily" else None
-                )
-                written.append(name)
+        if any(r["violations"] for r in rows):
+            failed = name
+        else:
+            catalog.replace_table(df, f"{SILVER_DB}.{name}", root, ["month"] if name == "flights_daily" else None)
+            written.append(name)
         df.unpersist()
+        if failed:
+            break
     checks = spark.createDataFrame(
         [tuple(r) for r in found],
         "table_name string, rule string, column_name string, violations bigint",
@@ -268,13 +284,15 @@ def refresh_lake(spark: SparkSession, airlines_csv: str, airports_csv: str, flig
     root = _root(spark, root)
     catalog.ensure_databases(spark, root)
     load_bronze_dimensions(spark, airlines_csv, airports_csv, root)
-    load_bronze_flights(spark, flights, root)
-    result = refresh_silver(spark, spark.table(f"{BRONZE_DB}.flights"), root)
+    # Silver and gold read the version just written, whatever other jobs do to the table meanwhile.
+    bronze = load_bronze_flights(spark, flights, root)
+    result = refresh_silver(spark, bronze, root)
     if result.failed:
-        raise quality.CheckFailed(f"silver table {result.failed} failed its checks")
+        broken = result.checks.where("violations > 0").collect()
+        raise quality.CheckFailed(f"silver table {result.failed} failed its checks: {[tuple(r)[1:] for r in broken]}")
     build_gold(
         spark,
-        spark.table(f"{BRONZE_DB}.flights"),
+        bronze,
         spark.table(f"{BRONZE_DB}.airlines"),
         spark.table(f"{BRONZE_DB}.airports"),
         root,

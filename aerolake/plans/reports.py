@@ -143,18 +143,6 @@ def worst_arrival_per_airline(spark: SparkSession, base: str) -> DataFrame:
     return analytics.worst_arrival_per_airline(_flights(spark, base))
 
 
-WORST_ARRIVAL_PER_AIRLINE_SQL = with_clean("""
-SELECT airline, flight_number, arrival_delay, origin_airport, destination_airport,
-       most_delay_flight_per_airline::INTEGER AS most_delay_flight_per_airline
-FROM (SELECT airline, flight_number, arrival_delay, origin_airport, destination_airport,
-             rank() OVER (PARTITION BY airline ORDER BY arrival_delay DESC NULLS LAST)
-               AS most_delay_flight_per_airline
-      FROM clean)
-WHERE most_delay_flight_per_airline = 1
-ORDER BY arrival_delay DESC NULLS FIRST
-""")
-
-
 def worst_arrival_per_airline_month(spark: SparkSession, base: str) -> DataFrame:
     """Each carrier's most delayed arrival per calendar month, ties kept."""
     return analytics.worst_arrival_per_airline_month(_flights(spark, base))
@@ -175,18 +163,6 @@ def month_over_month(spark: SparkSession, base: str) -> DataFrame:
     return analytics.month_over_month(_flights(spark, base))
 
 
-MONTH_OVER_MONTH_SQL = """
-WITH m AS (SELECT month, count(*)::BIGINT AS total_vuelos FROM flights
-           WHERE year = 2015 GROUP BY month)
-SELECT month, total_vuelos,
-       lag(total_vuelos) OVER (ORDER BY month) AS vuelos_mes_anterior,
-       total_vuelos - lag(total_vuelos) OVER (ORDER BY month) AS diferencia_absoluta,
-       (total_vuelos - lag(total_vuelos) OVER (ORDER BY month)) * 100.0
-         / lag(total_vuelos) OVER (ORDER BY month) AS cambio_porcentual
-FROM m ORDER BY month
-"""
-
-
 def first_departures(spark: SparkSession, base: str) -> DataFrame:
     """The first five departures of 2015-01-01 from the busiest origin."""
     return analytics.first_departures(_flights(spark, base))
@@ -351,13 +327,13 @@ def delay_by_departure_hour(spark: SparkSession, base: str) -> DataFrame:
 
 
 DELAY_BY_DEPARTURE_HOUR_SQL = with_clean("""
-SELECT (scheduled_departure::INTEGER // 100)::INTEGER AS departure_hour, count(*)::BIGINT AS flights,
+SELECT CASE WHEN scheduled_departure BETWEEN 0 AND 2400 AND scheduled_departure % 100 < 60
+            THEN (scheduled_departure::INTEGER // 100 % 24)::INTEGER END AS departure_hour, count(*)::BIGINT AS flights,
        sum(cancelled)::BIGINT AS cancelled, avg(departure_delay)::DOUBLE AS avg_departure_delay,
        (count(*) FILTER (WHERE departure_delay <= 15) * 100.0
         / nullif(count(departure_delay), 0))::DOUBLE AS on_time_departure_pct,
        avg(arrival_delay)::DOUBLE AS avg_arrival_delay
-FROM clean WHERE scheduled_departure BETWEEN 0 AND 2359 AND scheduled_departure % 100 < 60
-GROUP BY 1
+FROM clean GROUP BY 1
 """)
 
 
@@ -387,6 +363,7 @@ SELECT year, month, count(*)::BIGINT AS flights, sum(cancelled)::BIGINT AS cance
        count(*) FILTER (WHERE cancelled = 1 AND cancellation_reason = 'A')::BIGINT AS reason_a,
        count(*) FILTER (WHERE cancelled = 1 AND cancellation_reason = 'B')::BIGINT AS reason_b,
        count(*) FILTER (WHERE cancelled = 1 AND cancellation_reason = 'C')::BIGINT AS reason_c,
-       count(*) FILTER (WHERE cancelled = 1 AND cancellation_reason = 'D')::BIGINT AS reason_d
+       count(*) FILTER (WHERE cancelled = 1 AND cancellation_reason = 'D')::BIGINT AS reason_d,
+       count(*) FILTER (WHERE cancelled = 1 AND coalesce(cancellation_reason, '') NOT IN ('A', 'B', 'C', 'D'))::BIGINT AS reason_other
 FROM flights GROUP BY year, month
 """

@@ -1,14 +1,15 @@
 """Lake layers in Spark's catalog: databases, table replacement and discovery.
 
 Each layer is one catalog database whose location sits under a lake root
-(any Hadoop-compatible URI). Tables are written with ``saveAsTable`` so
-they are registered as they are written; a rewrite replaces the table.
+(any Hadoop-compatible URI). A rewrite puts the new version beside the old one
+and then points the table at it.
 """
 
 from __future__ import annotations
 
 import uuid
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,9 @@ def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{FOLDERS[db]}/{name}"
 
 
+# Dropping and creating a table's entry is one step for jobs of the same session.
+_registering = Lock()
+
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
@@ -52,35 +56,44 @@ def overwrite_mode(spark: SparkSession, mode: str):
         spark.conf.set(OVERWRITE_MODE, previous)
 
 
+def _columns(df: DataFrame, partition_by: list[str]) -> str:
+    """Column definitions of a table for ``df``, partition columns last."""
+    fields = sorted(df.schema.fields, key=lambda f: f.name in partition_by)
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+
+
 def replace_table(df: DataFrame, table: str, root: str, partition_by: list[str] | None = None) -> int:
-    """Replace ``table`` (``db.name``) with ``df`` as Parquet at its lake folder; rows written.
+    """Replace ``table`` (``db.name``) with ``df`` as Parquet under its lake folder; rows written.
 
-    The table is external: registering it again over the same folder (or
-    dropping it) never deletes its files. A partitioned table is replaced as
-    a whole (static overwrite), whatever the session's overwrite mode. The
-    row count is observed while writing, not by reading the table again.
+    Every version gets a folder of its own, and the catalog is pointed at it
+    once all files are there. So a failed write leaves the old table as it
+    was, and jobs that still read the old version can finish. The table is
+    external: registering it again or dropping it never deletes files.
+
+    Rows of a partition meet before the write, which bounds the number of
+    files; adaptive execution splits partitions that are too large for a task.
     """
+    partition_by = partition_by or []
+    location = f"{table_path(root, table)}/version-{uuid.uuid4().hex}"
     seen = Observation(f"rows_written_{uuid.uuid4().hex}")
-    observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    writer = observed.write.mode("overwrite").format("parquet").option("path", table_path(root, table))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    with overwrite_mode(df.sparkSession, "static"):
-        writer.saveAsTable(table)
+    observed = df.hint("rebalance", *partition_by).observe(seen, F.count(F.lit(1)).alias("rows"))
+    observed.write.partitionBy(*partition_by).parquet(location)
+    with _registering:
+        register_parquet_table(df.sparkSession, table, location, _columns(df, partition_by), partition_by)
     return int(seen.get["rows"])
 
 
 def replace_partitions(df: DataFrame, table: str, root: str, partition_by: list[str]) -> None:
     """Replace only the partitions of ``table`` that ``df`` holds rows for.
 
-    Creates the table, partitioned by ``partition_by``, on first use.
+    Creates the table, partitioned by ``partition_by``, on first use. Files
+    that an unfinished earlier load left in its folder do no harm.
     """
     spark = df.sparkSession
     if not spark.catalog.tableExists(table):
-        (df.write.format("parquet").partitionBy(*partition_by)
-         .option("path", table_path(root, table)).saveAsTable(table))
-        return
-    ordered = df.select(*[c for c in spark.table(table).columns])
+        spark.sql(f"CREATE TABLE {table} ({_columns(df, partition_by)}) USING parquet "
+                  f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{table_path(root, table)}'")
+    ordered = df.select(*[c for c in spark.table(table).columns]).hint("rebalance", *partition_by)
     with overwrite_mode(spark, "dynamic"):
         ordered.write.mode("overwrite").insertInto(table)
 
@@ -92,17 +105,16 @@ def table_location(spark: SparkSession, table: str) -> str:
 
 def register_parquet_table(spark: SparkSession, table: str, location: str,
                            schema_ddl: str, partition_by: list[str]) -> None:
-    """Register existing Parquet files as a partitioned table and discover partitions.
+    """Register existing Parquet files as a table and discover its partitions, if it has some.
 
     Any previous registration is dropped first; the tables here are
     external, so dropping one leaves its files in place.
     """
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    spark.sql(
-        f"CREATE TABLE {table} ({schema_ddl}) USING parquet "
-        f"PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{location}'"
-    )
-    spark.catalog.recoverPartitions(table)
+    parts = f"PARTITIONED BY ({', '.join(partition_by)}) " if partition_by else ""
+    spark.sql(f"CREATE TABLE {table} ({schema_ddl}) USING parquet {parts}LOCATION '{location}'")
+    if partition_by:
+        spark.catalog.recoverPartitions(table)
 
 
 def list_layer_tables(spark: SparkSession, databases: list[str] | None = None) -> DataFrame:

@@ -142,7 +142,7 @@ def header_table(first_lines: DataFrame) -> DataFrame:
     column names, case-insensitive, in any order.
     """
     names = F.array(*[F.lit(n) for n in sorted(FLIGHT_NAMES)])
-    lowered = F.transform(F.col("fields"), lambda x: F.lower(F.trim(x)))
+    lowered = F.transform(F.col("fields"), F.lower)
     return split_fields(first_lines).select(
         *DELIVERY,
         lowered.alias("header"),
@@ -156,14 +156,15 @@ def _field(name: str) -> Column:
     return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
 
 
+# What counts as an integer: digits, with a sign or a zero fraction at most.
+INTEGER_TEXT = r"^ *[+-]?[0-9]+([.]0*)? *$"
+
+
 def _integer_ok(raw: Column, type_name: str) -> Column:
     """The text is an integer of the type's range (zero padding and ``.0`` allowed)."""
     lo, hi = INTEGER_RANGES[type_name]
     d = raw.try_cast("double")
-    return (
-        raw.isNotNull() & (F.trim(raw) != "") & d.isNotNull() & ~F.isnan(d)
-        & (d == F.floor(d)) & (d >= lo) & (d <= hi)
-    )
+    return raw.rlike(INTEGER_TEXT) & (d >= lo) & (d <= hi)
 
 
 def bound_lines(landing: Landing) -> DataFrame:
@@ -238,7 +239,7 @@ def parsed_columns() -> list[Column]:
     for name, dtype in FLIGHT_COLUMNS:
         raw = _field(name)
         if name in INTEGER_COLUMNS:
-            value = F.when(~_missing(raw), raw.try_cast("double")).try_cast(dtype)
+            value = F.when(raw.rlike(INTEGER_TEXT), raw.try_cast("double")).try_cast(dtype)
         elif dtype.simpleString() == "float":
             d = F.when(~_missing(raw), raw.try_cast("double"))
             value = F.when(~F.isnan(d), d).try_cast("float")

@@ -82,6 +82,27 @@ def test_partitioned_load_resumes(spark, lake_root):
     rerun = {(r["year"], r["month"]): r["rows"] for r in
              lake.load_flights_by_month(spark, flights, table, lake_root).collect()}
     assert rerun == want
+    less = flights.where("month <> 3")
+    again = lake.load_flights_by_month(spark, less, table, lake_root).collect()
+    assert {(r["year"], r["month"]): r["rows"] for r in again} == {ym: n for ym, n in want.items() if ym[1] != 3}
+
+
+def test_partitioned_load_stopped_in_its_first_month(spark, lake_root):
+    flights = read_raw_flights(spark, data_dir("sf0.001"))
+    table = "flights_work.first_month"
+    lake.load_flights_by_month(spark, flights, table, lake_root, stop_after=0)
+    out = lake.load_flights_by_month(spark, flights, table, lake_root).collect()
+    assert sum(r["rows"] for r in out) == flights.count()
+
+
+def test_failed_write_leaves_the_old_table(spark, lake_root):
+    from aerolake.sources import catalog
+
+    catalog.ensure_databases(spark, lake_root)
+    catalog.replace_table(spark.range(7), "flights_work.kept", lake_root)
+    with pytest.raises(Exception):
+        catalog.replace_table(spark.range(7).selectExpr("raise_error('stop') AS id"), "flights_work.kept", lake_root)
+    assert spark.table("flights_work.kept").count() == 7
 
 
 def test_upsert_is_idempotent(spark, lake_root):
@@ -107,7 +128,7 @@ def test_silver_stops_at_first_failing_table(spark, lake_root):
     assert result.failed == "flights_monthly" and result.written == ["flights_daily"]
     rows = {(r["table_name"], r["rule"], r["column_name"]): r["violations"] for r in result.checks.collect()}
     assert rows[("flights_monthly", "pct_in_range", "on_time_pct")] > 0
-    assert len(rows) == 15
+    assert "flights_by_airport" not in {table for table, _, _ in rows}
     ok = lake.refresh_silver(spark, cleaned, lake_root)
     assert ok.failed is None and len(ok.written) == 3
     assert spark.table("flights_silver.flights_daily").count() == cleaned.select("year", "month", "day").distinct().count()

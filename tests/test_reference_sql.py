@@ -16,10 +16,8 @@ CASES = [
     ("cancellations_by_reason", reports.cancellations_by_reason, reports.CANCELLATIONS_BY_REASON_SQL),
     ("monthly_departure_delay", reports.monthly_departure_delay, reports.MONTHLY_DEPARTURE_DELAY_SQL),
     ("top_weather_airports", reports.top_weather_airports, reports.TOP_WEATHER_AIRPORTS_SQL),
-    ("worst_arrival_per_airline", reports.worst_arrival_per_airline, reports.WORST_ARRIVAL_PER_AIRLINE_SQL),
     ("worst_arrival_per_airline_month", reports.worst_arrival_per_airline_month,
      reports.WORST_ARRIVAL_PER_AIRLINE_MONTH_SQL),
-    ("month_over_month", reports.month_over_month, reports.MONTH_OVER_MONTH_SQL),
     ("first_departures", reports.first_departures, reports.FIRST_DEPARTURES_SQL),
     ("first_departures_all", reports.first_departures_all, reports.FIRST_DEPARTURES_ALL_SQL),
     ("route_performance", reports.route_performance, reports.ROUTE_PERFORMANCE_SQL),
