@@ -81,6 +81,8 @@ def test_quoted_fields_are_unquoted(spark, scratch):
     {"year": "NA"},
     {"origin_airport": ""},
     {"day": "1.5"},
+    {"day": "12D"},
+    {"flight_number": "0x1p3"},
 ])
 def test_failing_lines(spark, scratch, bad):
     root = landed(spark, scratch, [("c.csv", T0, [HEADER, line(record()), line(record(**bad))])])
@@ -93,11 +95,12 @@ def test_short_line_and_header_only_file_fail(spark, scratch):
         ("d.csv", T0, [HEADER, "2015,1,2"]),
         ("e.csv", T0, [HEADER]),
         ("f.csv", T0, [HEADER.replace("WEATHER_DELAY", "RAIN"), line(record())]),
+        ("g.csv", T0, [HEADER.replace("WEATHER_DELAY", " WEATHER_DELAY"), line(record())]),
     ])
     audit = {r["file_name"]: r for r in ingest.audit_landing(spark, root).collect()}
     assert audit["d.csv"]["failed_lines"] == 1
     assert audit["e.csv"]["data_lines"] == 0 and not audit["e.csv"]["passed"]
-    assert not audit["f.csv"]["header_ok"]
+    assert not audit["f.csv"]["header_ok"] and not audit["g.csv"]["header_ok"]
 
 
 def test_load_is_all_or_nothing(spark, scratch):
