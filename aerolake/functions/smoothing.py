@@ -1,21 +1,4 @@
-"""Per-series forecasting models on a few numbers (NumPy only).
-
-A monthly series here has at most a dozen points, so each fit is a tiny
-optimisation. These helpers are called inside grouped pandas steps, one
-series per call, while Spark spreads the series over the cluster.
-
-Models (all non-seasonal; nine points cannot show seasonality):
-
-* simple exponential smoothing with a fixed or least-squares weight;
-* ETS with additive errors: ANN, AAN and damped AAdN, chosen by AICc;
-* ARIMA(p, d, q): d by a KPSS test, then p ≤ 2, q ≤ 1 by AICc, fitted by
-  conditional sum of squares;
-* the optimised Theta method, which fits the theta coefficient and the
-  smoothing weight together.
-
-Each returns point forecasts and a one-step residual variance, from which
-``h``-step 90% bands are derived.
-"""
+"""Least-squares weight of simple exponential smoothing, for one short series."""
 
 from __future__ import annotations
 
@@ -23,10 +6,6 @@ import math
 
 import numpy as np
 
-Z90 = 1.6448536269514722  # standard normal quantile at 0.95: two-sided 90% band
-
-
-# ---------------------------------------------------------------- optimisation
 
 def golden_min(f, lo: float, hi: float, tol: float = 1e-10, iters: int = 200) -> tuple[float, float]:
     g = (math.sqrt(5) - 1) / 2
@@ -60,46 +39,6 @@ def grid_then_golden(f, lo: float, hi: float, points: int = 400) -> tuple[float,
     return float(x), float(fx)
 
 
-def nelder_mead(f, x0: np.ndarray, step: float = 0.1, iters: int = 400, tol: float = 1e-10) -> tuple[np.ndarray, float]:
-    n = len(x0)
-    pts = [np.asarray(x0, float)] + [np.asarray(x0, float) + step * np.eye(n)[i] for i in range(n)]
-    vals = [f(p) for p in pts]
-    for _ in range(iters):
-        order = np.argsort(vals)
-        pts = [pts[i] for i in order]
-        vals = [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) < tol * (1 + abs(vals[0])):
-            break
-        centroid = np.mean(pts[:-1], axis=0)
-        xr = centroid + (centroid - pts[-1])
-        fr = f(xr)
-        if fr < vals[0]:
-            xe = centroid + 2 * (centroid - pts[-1])
-            fe = f(xe)
-            pts[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
-        elif fr < vals[-2]:
-            pts[-1], vals[-1] = xr, fr
-        else:
-            xc = centroid + 0.5 * (pts[-1] - centroid)
-            fc = f(xc)
-            if fc < vals[-1]:
-                pts[-1], vals[-1] = xc, fc
-            else:
-                pts = [pts[0]] + [pts[0] + 0.5 * (p - pts[0]) for p in pts[1:]]
-                vals = [vals[0]] + [f(p) for p in pts[1:]]
-    k = int(np.argmin(vals))
-    return pts[k], vals[k]
-
-
-def aicc(sse: float, n: int, k: int) -> float:
-    """Small-sample Akaike criterion of a Gaussian fit with ``k`` parameters."""
-    if n - k - 1 <= 0 or sse <= 0:
-        return math.inf if sse > 0 or n - k - 1 <= 0 else -math.inf
-    return n * math.log(sse / n) + 2 * k + 2 * k * (k + 1) / (n - k - 1)
-
-
-# ---------------------------------------------------------------- simple smoothing
-
 def ses_level(y: np.ndarray, alpha: float, level0: float | None = None) -> tuple[float, np.ndarray]:
     """Final level and one-step errors of simple exponential smoothing.
 
@@ -125,234 +64,3 @@ def ses_optimal(y: np.ndarray, lo: float = 0.0001, hi: float = 0.9999) -> tuple[
     alpha, sse = grid_then_golden(lambda a: ses_sse(y, a), lo, hi, points=2000)
     level, _ = ses_level(y, alpha)
     return alpha, level, sse
-
-
-# ---------------------------------------------------------------- ETS
-
-def _ets_run(y, alpha, beta, phi, l0, b0, trend):
-    level, slope = l0, b0
-    errs = np.empty(len(y))
-    for t, v in enumerate(y):
-        fc = level + (phi * slope if trend else 0.0)
-        e = v - fc
-        errs[t] = e
-        if trend:
-            new_level = fc + alpha * e
-            slope = phi * slope + beta * e
-            level = new_level
-        else:
-            level = level + alpha * e
-    return level, slope, errs
-
-
-def ets_fit(y: np.ndarray):
-    """Best of ANN, AAN, AAdN by AICc: (name, forecast function, sigma², psi function)."""
-    y = np.asarray(y, float)
-    n = len(y)
-    fits = []
-
-    def ann(params):
-        a, l0 = params
-        if not 0 < a < 1:
-            return 1e300
-        return float(np.sum(_ets_run(y, a, 0, 1, l0, 0, False)[2] ** 2))
-
-    x, sse = nelder_mead(ann, np.array([0.5, y[0]]), step=max(abs(y[0]) * 0.05, 0.1))
-    fits.append(("ETS(A,N,N)", 2, sse, (x[0], 0.0, 1.0, x[1], 0.0, False)))
-    if n >= 4:
-        slope0 = (y[-1] - y[0]) / max(n - 1, 1)
-
-        def aan(params, damped):
-            a, b, l0, s0 = params[:4]
-            phi = params[4] if damped else 1.0
-            if not (0 < a < 1 and 0 < b < a and (0.8 <= phi <= 0.98 if damped else True)):
-                return 1e300
-            return float(np.sum(_ets_run(y, a, b, phi, l0, s0, True)[2] ** 2))
-
-        scale = max(abs(y[0]) * 0.05, 0.1)
-        x, sse = nelder_mead(lambda p: aan(p, False), np.array([0.5, 0.1, y[0], slope0]), step=scale)
-        fits.append(("ETS(A,A,N)", 4, sse, (x[0], x[1], 1.0, x[2], x[3], True)))
-        x, sse = nelder_mead(lambda p: aan(p, True), np.array([0.5, 0.1, y[0], slope0, 0.9]), step=scale)
-        fits.append(("ETS(A,Ad,N)", 5, sse, (x[0], x[1], x[4], x[2], x[3], True)))
-    scored = [(aicc(sse, n, k + 1), name, k, sse, p) for name, k, sse, p in fits]
-    scored = [s for s in scored if math.isfinite(s[0])] or [(0.0, *fits[0][:3], fits[0][3])]
-    _, name, k, sse, (a, b, phi, l0, b0, trend) = min(scored, key=lambda s: s[0])
-    level, slope, _ = _ets_run(y, a, b, phi, l0, b0, trend)
-    sigma2 = sse / max(n - k, 1)
-
-    def forecast(h):
-        if not trend:
-            return level
-        damp = sum(phi ** j for j in range(1, h + 1))
-        return level + damp * slope
-
-    def psi(j):
-        if not trend:
-            return a
-        return a + b * sum(phi ** i for i in range(1, j + 1))
-
-    return name, forecast, sigma2, psi
-
-
-# ---------------------------------------------------------------- ARIMA
-
-def _arma_css(w: np.ndarray, phi: np.ndarray, theta: np.ndarray, c: float) -> tuple[float, np.ndarray]:
-    p, q = len(phi), len(theta)
-    e = np.zeros(len(w))
-    for t in range(len(w)):
-        pred = c
-        for i in range(p):
-            pred += phi[i] * (w[t - 1 - i] - c) if t - 1 - i >= 0 else 0.0
-        for j in range(q):
-            pred += theta[j] * e[t - 1 - j] if t - 1 - j >= 0 else 0.0
-        e[t] = w[t] - pred
-    start = p
-    return float(np.sum(e[start:] ** 2)), e
-
-
-def _stationary(phi: np.ndarray) -> bool:
-    if len(phi) == 0:
-        return True
-    roots = np.roots(np.r_[1.0, -phi][::-1]) if len(phi) else []
-    return bool(np.all(np.abs(roots) > 1.0))
-
-
-KPSS_CRITICAL_5PCT = 0.463  # 5% critical value of the KPSS level-stationarity statistic
-
-
-def kpss_statistic(y: np.ndarray) -> float:
-    """KPSS statistic for level stationarity, Bartlett long-run variance."""
-    n = len(y)
-    e = y - y.mean()
-    s = np.cumsum(e)
-    lags = int(4 * (n / 100.0) ** 0.25)
-    lrv = float(e @ e) / n
-    for lag in range(1, lags + 1):
-        lrv += 2.0 * (1.0 - lag / (lags + 1.0)) * float(e[lag:] @ e[:-lag]) / n
-    return float(s @ s) / (n * n * lrv) if lrv > 0 else 0.0
-
-
-def arima_fit(y: np.ndarray):
-    """Automatic non-seasonal ARIMA: d by a KPSS test, then (p, q) by AICc.
-
-    d is 1 when the KPSS test rejects level stationarity at 5% (at most one
-    difference for so short a series); p ≤ 2 and q ≤ 1 are then compared by
-    AICc on the same (differenced) data, each with a constant — the mean
-    when d = 0, the drift when d = 1. Parameters are fitted by conditional
-    sum of squares. Returns (name, forecast function, sigma², psi function).
-    """
-    y = np.asarray(y, float)
-    d = 1 if len(y) >= 4 and kpss_statistic(y) > KPSS_CRITICAL_5PCT else 0
-    w = np.diff(y) if d else y.copy()
-    best = None
-    for p in (0, 1, 2):
-        for q in (0, 1):
-            k = p + q + 1
-            m = len(w) - p
-            if m - k - 2 <= 0:
-                continue
-
-            def obj(params, p=p, q=q):
-                phi, theta = params[:p], params[p:p + q]
-                if not _stationary(phi) or np.any(np.abs(theta) >= 1):
-                    return 1e300
-                return _arma_css(w, phi, theta, params[-1])[0]
-
-            x0 = np.r_[np.zeros(p + q), [w.mean()]]
-            if p + q == 0:
-                x, sse = x0, obj(x0)
-            else:
-                x, sse = nelder_mead(obj, x0, step=0.2)
-            score = aicc(sse, m, k + 1)
-            if math.isfinite(score) and (best is None or score < best[0]):
-                best = (score, p, q, x, sse, m, k)
-    if best is None:
-        x = np.array([w.mean()])
-        best = (0.0, 0, 0, x, float(np.sum((w - w.mean()) ** 2)), len(w), 1)
-    _, p, q, x, sse, m, k = best
-    phi, theta, c = x[:p], x[p:p + q], x[-1]
-    _, e = _arma_css(w, phi, theta, c)
-    sigma2 = sse / max(m - k, 1)
-    # psi weights of the ARMA part, then integrated once when d = 1
-    psi_arma = [1.0]
-    for j in range(1, 40):
-        v = theta[j - 1] if j - 1 < q else 0.0
-        for i in range(p):
-            if j - 1 - i >= 0:
-                v += phi[i] * psi_arma[j - 1 - i]
-        psi_arma.append(v)
-    psi_all = np.cumsum(psi_arma) if d else np.array(psi_arma)
-
-    def forecast(h):
-        hist_w = list(w)
-        hist_e = list(e)
-        for _ in range(h):
-            pred = c
-            for i in range(p):
-                pred += phi[i] * (hist_w[-1 - i] - c)
-            for j in range(q):
-                pred += theta[j] * hist_e[-1 - j]
-            hist_w.append(pred)
-            hist_e.append(0.0)
-        fw = hist_w[len(w):]
-        return float(y[-1] + np.sum(fw)) if d else float(fw[-1])
-
-    def psi(j):
-        return float(psi_all[j]) if j < len(psi_all) else float(psi_all[-1])
-
-    suffix = " with drift" if d else ""
-    return f"ARIMA({p},{d},{q}){suffix}", forecast, sigma2, psi
-
-
-# ---------------------------------------------------------------- Theta
-
-def theta_fit(y: np.ndarray):
-    """Optimised Theta: theta ≥ 1 and the smoothing weight fitted jointly.
-
-    The theta line is theta·y + (1 − theta)·(A + B·t) for the least-squares
-    trend A + B·t; it is smoothed exponentially and recombined with the
-    extrapolated trend by weights 1/theta and 1 − 1/theta.
-    """
-    y = np.asarray(y, float)
-    n = len(y)
-    t = np.arange(1, n + 1, dtype=float)
-    if n >= 2:
-        B, A = np.polyfit(t, y, 1)
-    else:
-        A, B = float(y[0]), 0.0
-    trend = A + B * t
-
-    def one_step(params):
-        theta, alpha = params
-        if not (1.0 <= theta <= 10.0 and 0.0001 <= alpha <= 0.9999):
-            return 1e300, None, None
-        z = theta * y + (1 - theta) * trend
-        level = z[0]
-        errs = np.empty(n)
-        for i in range(n):
-            fc = (1 - 1 / theta) * (A + B * (i + 1)) + level / theta
-            errs[i] = y[i] - fc
-            level = alpha * z[i] + (1 - alpha) * level
-        return float(np.sum(errs[1:] ** 2)), level, errs
-
-    x, _ = nelder_mead(lambda p: one_step(p)[0], np.array([2.0, 0.5]), step=0.3)
-    theta, alpha = float(x[0]), float(x[1])
-    sse, level, _ = one_step(x)
-    if level is None:
-        theta, alpha = 2.0, 0.5
-        sse, level, _ = one_step(np.array([theta, alpha]))
-    sigma2 = sse / max(n - 3, 1)
-
-    def forecast(h):
-        return float((1 - 1 / theta) * (A + B * (n + h)) + level / theta)
-
-    def psi(j):
-        return alpha / theta
-
-    return f"Theta(theta={theta:.3f})", forecast, sigma2, psi
-
-
-def band(sigma2: float, psi, h: int, z: float = Z90) -> float:
-    """Half-width of the ``h``-step band: z·σ·sqrt(1 + Σ_{j<h} ψ_j²)."""
-    var = sigma2 * (1.0 + sum(psi(j) ** 2 for j in range(1, h)))
-    return z * math.sqrt(max(var, 0.0))

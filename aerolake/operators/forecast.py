@@ -3,23 +3,23 @@
 Series are built from the monthly silver aggregate (overall and per carrier)
 and are tiny: one row per series and month. Closed-form models (the
 training mean, smoothing with a fixed weight) are plain Spark aggregations
-and higher-order functions; fitted models run one series per call in a
-grouped pandas step, so the series are spread over the cluster and no
-series ever meets another.
+and higher-order functions. Automatic models compare candidate parameters as
+rows (:mod:`aerolake.operators.auto_models`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolake.functions import smoothing
-from aerolake.functions.smoothing import Z90, arima_fit, band, ets_fit, ses_optimal, theta_fit
-from aerolake.operators import silver
+from aerolake.functions.smoothing import ses_optimal
+from aerolake.operators import auto_models, silver
 from aerolake.session import ship_by_value
 
 # The per-series fits run in Python tasks; send their NumPy helpers with them.
@@ -141,43 +141,21 @@ def ses_optimized(split: DataFrame) -> DataFrame:
     )
 
 
-MODEL_FITTERS = {"arima": arima_fit, "ets": ets_fit, "theta": theta_fit}
-FORECAST_SCHEMA = "unique_id string, model string, spec string, ds date, y_hat double, lo_90 double, hi_90 double"
+Z90 = 1.6448536269514722  # standard normal quantile at 0.95: two-sided 90% band
 
 
-def fitted_forecasts(split: DataFrame, models: list[str] = ("arima", "ets", "theta"),
-                     z: float = Z90) -> DataFrame:
+def fitted_forecasts(split: DataFrame, models: Sequence[str] = ("arima", "ets", "theta"), z: float = Z90) -> DataFrame:
     """Nine-step forecasts with ``z`` bands of the automatic models, per series.
 
     Each model picks its own form per series by information criterion
     (ARIMA order, ETS trend and damping, Theta coefficient). Series with
     fewer than three training points give no rows.
     """
-    dates = pd.date_range(HORIZON_START, HORIZON_END, freq="MS").date
-    chosen = list(models)
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ds")
-        y = pdf["y"].to_numpy(float)
-        uid = pdf["unique_id"].iloc[0]
-        out = []
-        if len(y) < 3:
-            return pd.DataFrame(out, columns=FORECAST_SCHEMA_COLS)
-        for model in chosen:
-            if np.ptp(y) == 0:
-                spec, point, sigma2, psi = "constant", (lambda h, c=float(y[0]): c), 0.0, (lambda j: 0.0)
-            else:
-                spec, point, sigma2, psi = MODEL_FITTERS[model](y)
-            for h, ds in enumerate(dates, start=1):
-                yh = float(point(h))
-                half = band(sigma2, psi, h, z)
-                out.append((uid, model, spec, ds, yh, yh - half, yh + half))
-        return pd.DataFrame(out, columns=FORECAST_SCHEMA_COLS)
-
-    return _train_arrays(split).groupBy("unique_id").applyInPandas(fit, FORECAST_SCHEMA)
-
-
-FORECAST_SCHEMA_COLS = ["unique_id", "model", "spec", "ds", "y_hat", "lo_90", "hi_90"]
+    series = _train_arrays(split).groupBy("unique_id").agg(F.array_sort(F.collect_list(F.struct("ds", "y"))).alias("points")) \
+        .select("unique_id", F.col("points.y").alias("y")).where(F.size("y") >= 3)
+    best = reduce(DataFrame.unionByName, [auto_models.best_candidates(series, model) for model in models])
+    dates = F.sequence(F.lit(HORIZON_START), F.lit(HORIZON_END), F.expr("INTERVAL 1 MONTH"))
+    return auto_models.forecasts(best, dates, z)
 
 
 def test_mae(split: DataFrame, forecasts: DataFrame) -> DataFrame:

@@ -8,7 +8,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aerolake.functions import smoothing
 from aerolake.operators import forecast, versions
 from aerolake.plans import checks, models
 from aerolake.schemas import FLIGHT_NAMES
@@ -60,32 +59,24 @@ def _series_frame(spark, values, uid="s"):
     return spark.createDataFrame(rows, "unique_id string, ds date, y double, split string")
 
 
-def test_ets_follows_a_trend():
-    y = 100 + 10 * np.arange(9) + np.array([1, -1, 2, -2, 1, 0, -1, 2, -1])
-    name, point, _, _ = smoothing.ets_fit(y)
-    assert name in ("ETS(A,A,N)", "ETS(A,Ad,N)")
-    assert abs(point(1) - 190) < 6
-
+def _first_and_third(spark, values, model):
+    rows = forecast.fitted_forecasts(_series_frame(spark, values), [model]).orderBy("ds").collect()
+    return rows[0]["spec"], rows[0]["y_hat"], rows[2]["y_hat"]
 
-def test_arima_differences_a_long_trend_and_follows_the_drift():
-    # KPSS has little power on nine points, so the trend test uses a longer series
-    rng = np.random.default_rng(5)
-    y = 1000 + 50.0 * np.arange(24) + rng.normal(0, 3, 24)
-    assert smoothing.kpss_statistic(y) > smoothing.KPSS_CRITICAL_5PCT
-    name, point, _, _ = smoothing.arima_fit(y)
-    assert ",1," in name and "drift" in name
-    assert abs(point(1) - (y[-1] + 50)) < 15
 
-
-def test_kpss_accepts_noise():
-    rng = np.random.default_rng(9)
-    assert smoothing.kpss_statistic(rng.normal(0, 1, 60)) < smoothing.KPSS_CRITICAL_5PCT
+def test_trends_are_followed(spark):
+    y = 100 + 10 * np.arange(9) + np.array([1, -1, 2, -2, 1, 0, -1, 2, -1])
+    spec, first, third = _first_and_third(spark, y, "ets")
+    assert spec in ("ETS(A,A,N)", "ETS(A,Ad,N)")
+    assert abs(first - 190) < 6 and abs(third - 210) < 12
+    spec, first, third = _first_and_third(spark, y, "arima")
+    assert spec.endswith("with drift")
+    assert abs(first - 190) < 6 and abs(third - 210) < 12
 
 
-def test_theta_on_a_line_extrapolates_it():
-    y = 10.0 + 2.0 * np.arange(9)
-    _, point, _, _ = smoothing.theta_fit(y)
-    assert point(3) == pytest.approx(10 + 2 * 11, rel=0.05)
+def test_theta_on_a_line_extrapolates_it(spark):
+    _, _, third = _first_and_third(spark, 10.0 + 2.0 * np.arange(9), "theta")
+    assert third == pytest.approx(10 + 2 * 11, rel=0.05)
 
 
 def test_held_out_accuracy_beats_naive_on_smooth_series(spark):

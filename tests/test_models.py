@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerolake.functions import smoothing, stats
-from aerolake.operators import forecast, regression
+from aerolake.operators import auto_models, forecast, regression
 from aerolake.plans import models
 from conftest import data_dir
 
@@ -138,12 +138,46 @@ def test_fitted_models_forecast_constant_series(spark):
         assert r["lo_90"] <= r["y_hat"] <= r["hi_90"]
 
 
-def test_arima_white_noise_picks_mean():
+def test_noise_is_forecast_by_its_mean_in_every_unit(spark):
     rng = np.random.default_rng(3)
-    y = 1000 + rng.normal(0, 5, 9)
-    name, point, sigma2, _ = smoothing.arima_fit(y)
-    assert name.startswith("ARIMA(")
-    assert abs(point(1) - y.mean()) < 20
+    noise = {f"{i}": rng.normal(50, 1, 9) for i in range(10)}
+    split = _split(spark, noise | {f"{i} in thousandths": 1000 * y for i, y in noise.items()})
+    first = {(r["model"], r["unique_id"]): r for r in forecast.fitted_forecasts(split).where("ds = DATE'2015-10-01'").collect()}
+    for model in ("arima", "ets", "theta"):
+        for i in noise:
+            one, other = first[model, i], first[model, f"{i} in thousandths"]
+            assert one["spec"] == other["spec"]
+            assert other["y_hat"] == pytest.approx(1000 * one["y_hat"])
+    means = [i for i in noise if first["arima", i]["spec"] == "ARIMA(0,0,0)"]
+    assert len(means) >= 6
+    for i in means:
+        assert first["arima", i]["y_hat"] == pytest.approx(np.mean(noise[i][1:]))
+
+
+def test_smoothing_is_the_best_of_its_grid(spark):
+    y = np.array([20, 23, 19, 25, 24, 28, 27, 26, 31], float)
+    series = spark.createDataFrame([("s", y.tolist())], "unique_id string, y array<double>")
+    found = {r["spec"]: r["sse"] for r in auto_models.smoothing(series).groupBy("spec").agg(F.min("sse").alias("sse")).collect()}
+
+    def errors(alpha, beta, damping, values, level, slope):
+        out = []
+        for value in values:
+            expected = level + damping * slope
+            out.append(value - expected)
+            level, slope = expected + alpha * out[-1], damping * slope + beta * out[-1]
+        return np.array(out)
+
+    best = {}
+    for damping in auto_models.DAMPINGS:
+        spec = "ETS(A,N,N)" if not damping else "ETS(A,A,N)" if damping == 1 else "ETS(A,Ad,N)"
+        for i in range(20):
+            for j in range(i + 1 if damping else 1):
+                how = i / 20, j / 20, damping
+                starts = np.stack([errors(*how, 0 * y, 1, 0), errors(*how, 0 * y, 0, 1)], 1)
+                plain = errors(*how, y, 0, 0)
+                left = plain - starts @ np.linalg.lstsq(starts, plain, rcond=None)[0]
+                best[spec] = min(best.get(spec, np.inf), left @ left)
+    assert found == pytest.approx(best)
 
 
 def test_mae_ranks(spark):
