@@ -104,7 +104,7 @@ def smoothing(series: DataFrame) -> DataFrame:
         .withColumn("last", run(F.col("y"), F.col("level0"), F.col("slope0")))
     )
     bend, echo_bend = F.col("damping") * F.col("last.slope"), F.col("beta") * F.col("damping")
-    return rows.where("level0 IS NOT NULL").select(
+    return rows.select(
         "unique_id", "y", F.when(~trend, "ETS(A,N,N)").when(F.col("damping") < 1, "ETS(A,Ad,N)").otherwise("ETS(A,A,N)").alias("spec"),
         F.when(~trend, 3).when(F.col("damping") < 1, 6).otherwise(5).alias("k"), F.size("y").alias("n"),
         _dot(F.col("last.errors"), F.col("last.errors")).alias("sse"), "damping",
@@ -145,11 +145,12 @@ def best_candidates(series: DataFrame, model: str) -> DataFrame:
 
     A perfect fit counts as a tiny error, relative to the series, so that the
     form with the fewest parameters wins. Series too short for the criterion
-    take that form as well.
+    take that form as well. Forms whose starting values can't be solved have
+    no error sum and never win.
     """
     least = _dot(F.col("y"), F.col("y")) * 1e-16 + 1e-200
     room = F.col("n") - F.col("k") - 1
-    score = F.when(room > 0, F.col("n") * F.log(F.greatest("sse", least) / F.col("n")) + 2 * F.col("k") * (1 + (F.col("k") + 1) / room)) \
+    score = F.when((room > 0) & F.col("sse").isNotNull(), F.col("n") * F.log(F.greatest("sse", least) / F.col("n")) + 2 * F.col("k") * (1 + (F.col("k") + 1) / room)) \
         .otherwise(F.lit(float("inf")))
     formula = ["spec", "n", "damping", "start", "drift", "bend", "echo", "echo_bend"]
     judged = CANDIDATES[model](series).select("unique_id", F.struct(score.alias("score"), "k", "sse", *formula).alias("form"))
