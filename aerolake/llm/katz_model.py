@@ -1,23 +1,26 @@
-"""Word bigram model with Katz backoff, trained on and applied to a whole corpus.
+"""Word trigram model with Katz backoff, trained on and applied to a whole corpus.
 
-Seen bigrams and words get Good-Turing discounted shares of their counts. What
-the discounts free in a context goes to the words not seen there, in
-proportion to their own probability; what they free among words goes to one
-unknown word. Each level sums to exactly 1.
+Seen trigrams, bigrams and words get Good-Turing discounted shares of their
+counts. What the discounts free in a context goes to the words not seen there,
+in proportion to their probability after the context without its first word;
+what they free among words goes to one unknown word. Each level sums to 1.
 
 No task could hold the model of a large corpus, so its tables of n-grams are
 partitioned by hash and only the entries that a batch of documents needs
 travel to it. Documents are tokenised once into batches. A batch asks each
-partition for the totals of its distinct words and bigrams, then for the
-sums over its contexts, and scores its texts with the answers. Asked keys are
-sorted and packed, so a request costs about eight bytes per distinct n-gram.
+partition for the totals of its distinct words and bigrams, then of trigrams
+and for the sums over one-word contexts, then for those over two-word contexts,
+and scores its texts with the answers. An n-gram with a part that no other
+batch has is in no other batch either, so it is counted without asking. Asked
+keys are sorted and packed, at about six bytes per distinct n-gram.
 """
 
 from __future__ import annotations
 
-import io
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -28,14 +31,19 @@ from pyspark.sql import functions as F
 
 from aerolake.llm.files import storage
 from aerolake.llm.text import held_out, known_text, mix, slices, word_hashes, words
-from aerolake.session import shared_scratch
+from aerolake.session import shared_scratch, short_lived_shuffles
 from aerolake.sources.tables import read_table
 
 # Counts up to this are discounted.
 DISCOUNTED = 5
 BATCH_BYTES = 16 << 20
 PARTITION_BYTES = 12 << 20
+# Sums over contexts travel as whole multiples of 1 / UNIT, in less room than doubles and the same in any order.
+UNIT = 2.0**36
 END = np.uint64(0x5851F42D4C957F2D)
+STRIDE = np.uint64(0x9E3779B97F4A7C15)
+REQUEST = "kind string, part long, batch string, keys binary, first binary, second binary, stats array<long>"
+ANSWER = "kind string, part long, batch string, answer binary, stats array<long>"
 
 
 def discounts(by_count: np.ndarray) -> np.ndarray:
@@ -80,13 +88,36 @@ def context_level(counts: np.ndarray, seen: np.ndarray, lower: np.ndarray) -> tu
 
     ``counts`` are the contexts' training counts, ``seen`` the sum of the
     discounted shares of the words that follow, ``lower`` the sum of those
-    words' own probabilities. An unseen context leaves all to the words' level.
+    words' probabilities one level below. An unseen context leaves all to that level.
     """
     free = np.where(counts > 0, np.maximum(1 - seen, 1 / (counts + 1)), 1.0)
     factor = np.where(counts > 0, (1 - free) / np.maximum(seen, 1e-300), 0.0)
     return factor, free / np.where(counts > 0, np.maximum(1 - lower, 1e-15), 1.0)
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, a place of each, and every key's number; np.unique's stable sort takes far longer."""
+    order = np.argsort(keys).astype(np.int32)
+    ordered = keys[order]
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    number = np.empty(len(keys), dtype=np.int32)
+    number[order] = np.cumsum(new, dtype=np.int32) - 1
+    return ordered[new], order[new], number
+
+
+@dataclass
+class Trigrams:
+    """A batch's distinct trigrams, with the numbers of the bigrams that begin and end them."""
+
+    keys: np.ndarray
+    place: np.ndarray    # of the tokens that end a trigram
+    which: np.ndarray    # trigram of each such token
+    context: np.ndarray
+    ending: np.ndarray
+    counts: np.ndarray   # in the batch's training documents
+
+
 class Batch:
     """Tokenised documents: distinct words, word numbers in order, and each document's length."""
 
@@ -97,10 +128,21 @@ class Batch:
         before[1:] = tokens[:-1]
         before[np.cumsum(sizes) - sizes] = np.searchsorted(vocabulary, END)
         self.before = before
-        pairs = mix(vocabulary[before] * np.uint64(0x9E3779B97F4A7C15) + vocabulary[tokens])
-        self.bigrams, self.first, self.bigram = np.unique(pairs, return_index=True, return_inverse=True)
+        pairs = mix(vocabulary[before] * STRIDE + vocabulary[tokens])
+        self.bigrams, self.first, self.bigram = distinct(pairs)
         self.counted = np.repeat(training, sizes)
 
+    @cached_property
+    def trigrams(self) -> Trigrams:
+        # A document's first word has only its start before it.
+        place = np.ones(len(self.tokens), dtype=bool)
+        place[np.cumsum(self.sizes) - self.sizes] = False
+        place = np.flatnonzero(place).astype(np.int32)
+        keys = mix(self.bigrams[self.bigram[place - 1]] * STRIDE + self.vocabulary[self.tokens[place]])
+        keys, first, which = distinct(keys)
+        counts = np.bincount(which[self.counted[place]], minlength=len(keys)).astype(np.uint32)
+        return Trigrams(keys, place, which, self.bigram[place[first] - 1], self.bigram[place[first]], counts)
+
     @staticmethod
     def of(column: pa.Array, training: np.ndarray, ids: np.ndarray) -> Batch:
         hashes, sizes = [], []
@@ -111,27 +153,85 @@ class Batch:
             out[np.arange(len(starts)) + np.repeat(np.arange(len(n)), n - 1)] = word_hashes(data, starts, ends)
             hashes.append(out)
             sizes.append(n)
-        vocabulary, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
-        return Batch(vocabulary, tokens.astype(np.int32), np.concatenate(sizes), training, ids)
+        vocabulary, _, tokens = distinct(np.concatenate(hashes))
+        return Batch(vocabulary, tokens, np.concatenate(sizes), training, ids)
 
     def save(self) -> bytes:
-        out = io.BytesIO()
-        np.savez_compressed(out, vocabulary=self.vocabulary, tokens=self.tokens, sizes=self.sizes, training=self.training, ids=self.ids)
-        return out.getvalue()
+        parts = {name: getattr(self, name) for name in ("vocabulary", "tokens", "sizes", "training", "ids")}
+        return pickle.dumps({name: (packed(values), values.dtype.str) for name, values in parts.items()})
+
+    @staticmethod
+    def load(data: bytes) -> Batch:
+        return Batch(**{name: unpacked([values], dtype) for name, (values, dtype) in pickle.loads(data).items()})
+
 
+def packed(values: np.ndarray) -> bytes:
+    """Numbers by byte place, so that the places that hardly vary take no room."""
+    places = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T
+    return len(values).to_bytes(8, "little") + pa.compress(places.tobytes(), "zstd", asbytes=True)
 
-def ask(batch: str, keys: np.ndarray, values: dict[str, np.ndarray], parts: int) -> Iterator[pa.RecordBatch]:
+
+def unpacked(rows: list[bytes], dtype) -> np.ndarray:
+    """The numbers of all rows, one after the other."""
+    width, out = np.dtype(dtype).itemsize, [np.zeros(0, dtype)]
+    for row in rows:
+        n = int.from_bytes(row[:8], "little")
+        places = np.frombuffer(pa.decompress(row[8:], n * width, "zstd", asbytes=True), np.uint8).reshape(width, n)
+        out.append(np.ascontiguousarray(places.T).view(dtype)[:, 0])
+    return np.concatenate(out)
+
+
+def units(values: np.ndarray) -> np.ndarray:
+    return np.rint(values * UNIT).astype(np.int64)
+
+
+def request(kind: str, part: int, batch: str, keys=None, first=None, second=None, stats=None) -> pa.RecordBatch:
+    return pa.record_batch({
+        "kind": [kind], "part": [part], "batch": [batch], "keys": pa.array([keys], pa.binary()), "first": pa.array([first], pa.binary()),
+        "second": pa.array([second], pa.binary()), "stats": pa.array([stats], pa.list_(pa.int64()))})
+
+
+def ask(kind: str, batch: str, keys: np.ndarray, values: list[np.ndarray], parts: int) -> Iterator[pa.RecordBatch]:
     """Requests for sorted keys: one row for each partition that has some. ``parts`` is a power of two."""
     owner = (keys >> np.uint64(40)).astype(np.int64) * parts >> 24
     cuts = np.flatnonzero(np.diff(owner, prepend=-1))
     for a, b in zip(cuts, np.append(cuts[1:], len(keys))):
-        yield pa.record_batch({
-            "part": [int(owner[a])], "batch": [batch], "keys": pa.array([keys[a:b].tobytes()], pa.binary()),
-            **{name: pa.array([v[a:b].tobytes()], pa.binary()) for name, v in values.items()}})
-
-
-def joined(rows: pd.Series, dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(rows), dtype)
+        steps = np.diff(keys[a:b], prepend=np.uint64(0))
+        yield request(kind, int(owner[a]), batch, packed(steps), *[packed(v[a:b]) for v in values])
+
+
+def count_stats(totals: np.ndarray) -> list[int]:
+    """Distinct n-grams by count, all greater counts as one; those of the first such count, which Good-Turing needs; tokens."""
+    by_count = np.bincount(np.minimum(totals[totals > 0], DISCOUNTED + 1), minlength=DISCOUNTED + 2)
+    return [*by_count.tolist(), int((totals == DISCOUNTED + 1).sum()), int(totals.sum())]
+
+
+def answer_requests(rows: pd.DataFrame) -> pd.DataFrame:
+    """Totals over all batches for one kind and partition of keys, to each batch in the order of its keys."""
+    kind = rows["kind"].iloc[0]
+    out = rows[["kind", "part", "batch"]].assign(answer=None, stats=None)
+    if kind == "alone":
+        out = out.head(1)
+        out["stats"] = [np.sum(rows["stats"].tolist(), axis=0).tolist()]
+        return out
+    asked = [np.cumsum(unpacked([k], np.uint64), dtype=np.uint64) for k in rows["keys"]]
+    at = np.cumsum([0, *map(len, asked)])
+    keys, where = np.unique(np.concatenate(asked), return_inverse=True)
+    if kind.startswith("after"):
+        sums = [np.bincount(where, weights=unpacked(rows[c], np.int64), minlength=len(keys)).astype(np.int64)[where] for c in ("first", "second")]
+        out["answer"] = [packed(np.concatenate([x[a:b] for x in sums])) for a, b in zip(at[:-1], at[1:])]
+        return out
+    counts = unpacked(rows["first"], np.uint32)
+    totals = np.bincount(where, weights=counts, minlength=len(keys)).astype(np.int64)
+    # One batch that has the key in training owns it: it adds the key to its context's sums.
+    held = np.flatnonzero(counts)
+    owns = np.zeros(len(counts), dtype=np.int64)
+    owns[held[np.unique(where[held], return_index=True)[1]]] = 1
+    shared = np.bincount(where, minlength=len(keys)) > 1
+    answer = totals[where] * 4 + shared[where] * 2 + owns
+    out["answer"] = [packed(answer[a:b]) for a, b in zip(at[:-1], at[1:])]
+    out["stats"] = [count_stats(totals)] + [None] * (len(rows) - 1)
+    return out
 
 
 def score_texts(docs: DataFrame, training: Column) -> DataFrame:
@@ -160,7 +260,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             text = pa.concat_arrays(table["text"].cast(pa.large_string()).chunks)
             batch = Batch.of(text, table["training"].to_numpy(), table["doc_id"].to_numpy())
             # The name tells the content, so a repeated task replaces a file by its equal.
-            name = f"batches/{task.partitionId():06d}-{number:04d}.npz"
+            name = f"batches/{task.partitionId():06d}-{number:04d}"
             number += 1
             draft = f"{root}/{name}.{task.taskAttemptId()}"
             with files.open_output_stream(draft) as out:
@@ -169,8 +269,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             counts = np.bincount(batch.tokens[batch.counted], minlength=len(batch.vocabulary)).astype(np.uint32)
             pairs = np.bincount(batch.bigram[batch.counted], minlength=len(batch.bigrams)).astype(np.uint32)
             for kind, keys, values in (("word", batch.vocabulary, counts), ("bigram", batch.bigrams, pairs)):
-                for row in ask(name, keys, {"counts": values}, parts):
-                    yield row.append_column("kind", pa.array([kind]))
+                yield from ask(kind, name, keys, [values], parts)
 
         held, held_bytes = [], 0
         for rows in batches:
@@ -184,107 +283,121 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         if held:
             yield from done(held)
 
-    def total_counts(rows: pd.DataFrame) -> pd.DataFrame:
-        lengths = rows["keys"].map(len).to_numpy() // 8
-        keys, where = np.unique(joined(rows["keys"], np.uint64), return_inverse=True)
-        counts = joined(rows["counts"], np.uint32)
-        totals = np.bincount(where, weights=counts, minlength=len(keys)).astype(np.int64)
-        # One batch that has the key in training owns it: it adds the key to its context's sums.
-        held = np.flatnonzero(counts)
-        owns = np.zeros(len(counts), dtype=np.int64)
-        owns[held[np.unique(where[held], return_index=True)[1]]] = 1
-        answer, at = (totals[where] * 2 + owns).astype(np.int64), np.concatenate([[0], np.cumsum(lengths)])
-        by_count = np.bincount(np.minimum(totals[totals > 0], DISCOUNTED + 1), minlength=DISCOUNTED + 2)
-        # n-grams and tokens by count; the last entry takes all greater counts, whose exact successor Good-Turing needs.
-        next_count = int((totals == DISCOUNTED + 1).sum())
-        stats = [*by_count.tolist(), next_count, int(totals.sum())]
-        return pd.DataFrame({
-            "kind": rows["kind"], "part": rows["part"], "batch": rows["batch"],
-            "answer": [answer[a:b].tobytes() for a, b in zip(at[:-1], at[1:])],
-            "stats": [stats] + [None] * (len(rows) - 1)})
-
-    prepared = docs.select(F.col("doc_id").cast("long"), known_text("text").alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    prepared.mapInArrow(request_counts, "part long, batch string, keys binary, counts binary, kind string") \
-        .groupBy("kind", "part").applyInPandas(total_counts, "kind string, part long, batch string, answer binary, stats array<long>") \
-        .write.parquet(f"{folder}/counts")
-    counts = spark.read.parquet(f"{folder}/counts")
+    def answered(requests: DataFrame, name: str) -> DataFrame:
+        with short_lived_shuffles(spark):
+            requests.groupBy("kind", "part").applyInPandas(answer_requests, ANSWER).write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
 
-    width = DISCOUNTED + 4
-    stats = {r["kind"]: np.array(r[1:], dtype=np.int64) for r in counts.where("stats IS NOT NULL").groupBy("kind").agg(
-        *[F.sum(F.col("stats")[i]).alias(f"s{i}") for i in range(width)]).collect()}
-    word_stats, pair_stats = (stats.get(k, np.zeros(width, np.int64)) for k in ("word", "bigram"))
+    def stats_of(answers: DataFrame) -> dict[str, np.ndarray]:
+        """Sums of :func:`count_stats` by kind."""
+        sums = [F.sum(F.col("stats")[i]) for i in range(DISCOUNTED + 4)]
+        return {r[0]: np.array(r[1:], dtype=np.int64) for r in answers.where("stats IS NOT NULL").groupBy("kind").agg(*sums).collect()}
 
     def kept(found: np.ndarray) -> np.ndarray:
         return discounts(np.append(found[:DISCOUNTED + 1], found[DISCOUNTED + 2]))
 
+    none = np.zeros(DISCOUNTED + 4, np.int64)
+    prepared = docs.select(F.col("doc_id").cast("long"), known_text("text").alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    counts = answered(prepared.mapInArrow(request_counts, REQUEST), "counts")
+    stats = stats_of(counts)
+    word_stats = stats.get("word", none)
     total, distinct = int(word_stats[-1]), int(word_stats[1:DISCOUNTED + 2].sum())
-    word_kept, pair_kept = kept(word_stats), kept(pair_stats)
+    word_kept, pair_kept = kept(word_stats), kept(stats.get("bigram", none))
     freed = sum((1 - word_kept[r]) * r * word_stats[r] for r in range(1, DISCOUNTED + 1))
     level = WordLevel(total, distinct, word_kept, 1 - freed / total if total else 1.0)
 
     def open_batch(files, root: str, name: str) -> Batch:
         with files.open_input_file(f"{root}/{name}") as data:
-            return Batch(**np.load(io.BytesIO(data.read())))
+            return Batch.load(data.read())
+
+    def answers(rows: list[dict], kind: str) -> list[bytes]:
+        return [r["answer"] for r in sorted(rows, key=lambda r: r["part"]) if r["kind"] == kind]
 
-    def answers(rows: list[dict], kind: str, dtype) -> np.ndarray:
-        return np.frombuffer(b"".join(r["answer"] for r in sorted(rows, key=lambda r: r["part"]) if r["kind"] == kind), dtype)
+    def sums(rows: list[dict], kind: str) -> tuple[np.ndarray, np.ndarray]:
+        both = [np.split(unpacked([a], np.int64) / UNIT, 2) for a in answers(rows, kind)]
+        return tuple(np.concatenate([np.zeros(0), *(x[i] for x in both)]) for i in (0, 1))
 
-    def by_batch(work: Callable[[Batch, str, list[dict]], Iterator[pa.RecordBatch]]):
+    def by_batch(rows: DataFrame, work: Callable[[Batch, str, list[dict]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files, root = storage(folder)
             for rows in batches:
                 for name, found in zip(rows["batch"], rows["found"]):
                     yield from work(open_batch(files, root, name.as_py()), name.as_py(), found.as_py())
-        return run
 
-    def shares(batch: Batch, found: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Counts of the batch's words and bigrams, the bigrams' discounted shares, and which of them it owns."""
-        word, pair = answers(found, "word", np.int64) >> 1, answers(found, "bigram", np.int64)
-        owned, pair = (pair & 1).astype(bool), pair >> 1
-        context = word[batch.before[batch.first]]
-        return word, pair, pair_kept[np.minimum(pair, DISCOUNTED + 1)] * pair / np.maximum(context, 1), owned
+        return rows.where("answer IS NOT NULL").groupBy("batch").agg(F.collect_list(F.struct("kind", "part", "answer")).alias("found")) \
+            .mapInArrow(run, schema)
 
-    def request_contexts(batch: Batch, name: str, found: list[dict]) -> Iterator[pa.RecordBatch]:
-        word, _, share, owned = shares(batch, found)
-        context, follower = batch.before[batch.first], batch.tokens[batch.first]
+    def shares(batch: Batch, found: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Counts of the batch's words, answers on its bigrams, their counts and discounted shares."""
+        word, answer = unpacked(answers(found, "word"), np.int64) >> 2, unpacked(answers(found, "bigram"), np.int64)
+        pair = answer >> 2
+        return word, answer, pair, pair_kept[np.minimum(pair, DISCOUNTED + 1)] * pair / np.maximum(word[batch.before[batch.first]], 1)
+
+    def asked_trigrams(batch: Batch, answer: np.ndarray) -> np.ndarray:
+        """Which trigrams other batches can have: those whose bigrams both are elsewhere too."""
+        shared = (answer & 2) > 0
+        return shared[batch.trigrams.context] & shared[batch.trigrams.ending]
+
+    def request_trigrams(batch: Batch, name: str, found: list[dict]) -> Iterator[pa.RecordBatch]:
+        word, answer, _, share = shares(batch, found)
+        context, follower, owned = batch.before[batch.first], batch.tokens[batch.first], (answer & 1) > 0
         n = len(batch.vocabulary)
         used = np.flatnonzero((np.bincount(context, minlength=n) > 0) & (word > 0))
         seen = np.bincount(context[owned], weights=share[owned], minlength=n)[used]
         lower = np.bincount(context[owned], weights=level.probability(word[follower])[owned], minlength=n)[used]
-        yield from ask(name, batch.vocabulary[used], {"seen": seen, "lower": lower}, parts)
-
-    def total_contexts(rows: pd.DataFrame) -> pd.DataFrame:
-        at = np.concatenate([[0], np.cumsum(rows["keys"].map(len).to_numpy() // 8)])
-        keys, where = np.unique(joined(rows["keys"], np.uint64), return_inverse=True)
-        sums = np.stack([np.bincount(where, weights=joined(rows[c], np.float64), minlength=len(keys))[where] for c in ("seen", "lower")], 1)
-        return pd.DataFrame({"kind": "context", "part": rows["part"], "batch": rows["batch"],
-                             "answer": [sums[a:b].tobytes() for a, b in zip(at[:-1], at[1:])]})
-
-    def score(batch: Batch, name: str, found: list[dict]) -> Iterator[pa.RecordBatch]:
-        word, pair, share, _ = shares(batch, found)
+        yield from ask("after word", name, batch.vocabulary[used], [units(seen), units(lower)], parts)
+        asked, triples = asked_trigrams(batch, answer), batch.trigrams
+        yield from ask("trigram", name, triples.keys[asked], [triples.counts[asked]], parts)
+        yield request("alone", int(batch.vocabulary[0] % np.uint64(parts)), name, stats=count_stats(triples.counts[~asked].astype(np.int64)))
+
+    trigrams = answered(by_batch(counts, request_trigrams, REQUEST), "trigrams")
+    stats = stats_of(trigrams)
+    triple_kept = kept(stats.get("trigram", none) + stats.get("alone", none))
+
+    def chances(batch: Batch, found: list[dict]) -> tuple[np.ndarray, ...]:
+        """For the batch's words their counts; for bigrams their probabilities and counts; for trigrams their counts and
+        discounted shares; for two-word contexts what this batch adds to their sums, and which of them others add to."""
+        word, answer, pair, share = shares(batch, found)
         used = (np.bincount(batch.before, minlength=len(word)) > 0) & (word > 0)
         seen, lower = np.zeros(len(word)), np.zeros(len(word))
-        seen[used], lower[used] = answers(found, "context", np.float64).reshape(-1, 2).T
+        seen[used], lower[used] = sums(found, "after word")
         factor, backoff = context_level(word, seen, lower)
         context, follower = batch.before[batch.first], batch.tokens[batch.first]
         chance = np.where(pair > 0, factor[context] * share, backoff[context] * level.probability(word[follower]))
+
+        triples, asked = batch.trigrams, asked_trigrams(batch, answer)
+        triple, owned = triples.counts.astype(np.int64), triples.counts > 0
+        told = unpacked(answers(found, "trigram"), np.int64)
+        triple[asked], owned[asked] = told >> 2, (told & 1) > 0
+        share = triple_kept[np.minimum(triple, DISCOUNTED + 1)] * triple / np.maximum(pair[triples.context], 1)
+        seen = np.bincount(triples.context[owned], weights=share[owned], minlength=len(pair))
+        lower = np.bincount(triples.context[owned], weights=chance[triples.ending[owned]], minlength=len(pair))
+        elsewhere = (np.bincount(triples.context, minlength=len(pair)) > 0) & (pair > 0) & ((answer & 2) > 0)
+        return word, chance, pair, triple, share, seen, lower, elsewhere
+
+    def request_contexts(batch: Batch, name: str, found: list[dict]) -> Iterator[pa.RecordBatch]:
+        *_, seen, lower, elsewhere = chances(batch, found)
+        yield from ask("after bigram", name, batch.bigrams[elsewhere], [units(seen[elsewhere]), units(lower[elsewhere])], parts)
+
+    def score(batch: Batch, name: str, found: list[dict]) -> Iterator[pa.RecordBatch]:
+        word, chance, pair, triple, share, seen, lower, elsewhere = chances(batch, found)
+        seen[elsewhere], lower[elsewhere] = sums(found, "after bigram")
+        factor, backoff = context_level(pair, seen, lower)
+        triples = batch.trigrams
+        longest = np.where(triple > 0, factor[triples.context] * share, backoff[triples.context] * chance[triples.ending])
+        by_token = np.log10(chance)[batch.bigram]
+        by_token[triples.place] = np.log10(longest)[triples.which]
         at = np.cumsum(batch.sizes) - batch.sizes
         base = np.log10((word + 1) / (total + distinct + 1))
         yield pa.record_batch({
             "doc_id": pa.array(batch.ids, pa.int64(), from_pandas=True), "n_tokens": pa.array(batch.sizes, pa.int64()),
             "n_known": pa.array(np.add.reduceat((word > 0)[batch.tokens].astype(np.int64), at), pa.int64()),
             "base_score": np.add.reduceat(base[batch.tokens], at),
-            "score": np.add.reduceat(np.log10(chance)[batch.bigram], at)})
-
-    def grouped(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("batch").agg(F.collect_list(F.struct("kind", "part", "answer")).alias("found"))
+            "score": np.add.reduceat(by_token, at)})
 
-    plain = counts.select("kind", "part", "batch", "answer")
-    grouped(plain).mapInArrow(by_batch(request_contexts), "part long, batch string, keys binary, seen binary, lower binary") \
-        .groupBy("part").applyInPandas(total_contexts, "kind string, part long, batch string, answer binary") \
-        .write.parquet(f"{folder}/contexts")
-    scored = grouped(plain.unionByName(spark.read.parquet(f"{folder}/contexts"))).mapInArrow(
-        by_batch(score), "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    found = counts.unionByName(trigrams)
+    contexts = answered(by_batch(found, request_contexts, REQUEST), "contexts")
+    scored = by_batch(found.unionByName(contexts), score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 

@@ -9,6 +9,8 @@ reliable checkpoints in the folder the cluster names in
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -76,3 +78,15 @@ def lake_root(spark: SparkSession) -> str:
 def shared_scratch(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint location."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark drops the shuffle files of queries run inside as soon as each ends; for results that are written out."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)

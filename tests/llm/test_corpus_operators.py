@@ -162,6 +162,36 @@ def test_word_model_sums_to_one_and_scores(docs, no_docs):
     assert abs(factor[0] * share.sum() + backoff[0] * (words[[1, 2, 4, 5]].sum() + level.unknown) - 1) < 1e-12
 
 
+def test_word_model_backs_off_from_trigrams(spark):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{int(x)}" for x in rng.zipf(1.6, 40) % 30) for _ in range(60)] + ["w1 w2 never w1 w2", ""]
+    trained = [i % 4 != 1 for i in range(len(texts))]
+    sentences = [["<s>", *t.split(), "<s>"] for t in texts]
+    grams = [Counter(tuple(s[max(0, i - n):i + 1]) for s, t in zip(sentences, trained) if t for i in range(max(n, 1), len(s))) for n in range(3)]
+    kept = [katz_model.discounts(np.array([sum(c == r for c in g.values()) for r in range(7)])) for g in grams]
+    total = sum(grams[0].values())
+    level = katz_model.WordLevel(total, len(grams[0]), kept[0], sum(kept[0][min(c, 6)] * c for c in grams[0].values()) / total)
+
+    def chance(gram):
+        n = len(gram) - 1
+        if not n:
+            return float(level.probability(np.array([grams[0][gram]]))[0])
+        after = {g: c for g, c in grams[n].items() if g[:-1] == gram[:-1]}
+        if not after:
+            return chance(gram[1:])
+        count = sum(after.values())
+        share = {g: kept[n][min(c, 6)] * c / count for g, c in after.items()}
+        free = max(1 - sum(share.values()), 1 / (count + 1))
+        if gram in after:
+            return share[gram] * (1 - free) / sum(share.values())
+        return free * chance(gram[1:]) / (1 - sum(chance(g[1:]) for g in after))
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    for r in katz_model.score_texts(docs, F.col("doc_id") % 4 != 1).collect():
+        s = sentences[r.doc_id]
+        assert r.score == pytest.approx(sum(np.log10(chance(tuple(s[max(0, i - 2):i + 1]))) for i in range(1, len(s))), abs=1e-8)
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     x = np.round(rng.normal(size=(600, 16)), 1)
