@@ -39,14 +39,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents taken as often as their source's target asks, in training order."""
+    """Documents taken as often as their source's target asks, in training order, with their ``position`` in it."""
     mixed = mix_sources(docs.withColumn("size", word_count(F.col("text"))))
-    return by_position(mixed).select(docs.columns)
+    return by_position(mixed).select(*[c for c in docs.columns if c != "position"], "position")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' tokens in windows of 1024."""
-    return pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    """The documents' tokens in windows of 1024, numbered along the training order."""
+    # Files are read in any order, so the order they were written in is lost.
+    return pack_documents(docs.orderBy("position", "doc_id"), f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
 
 
 STAGES = [

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from aerolake.llm import katz_model, near_duplicates, nearest_vectors, quality_neighbours, source_mixing, token_counts, toxicity, web_archives, window_packing
 from aerolake.llm.quality_rules import apply_quality_rules
 
@@ -144,6 +145,16 @@ def test_mix_reaches_targets(spark, docs, no_docs):
     assert source_mixing.mix_sources(docs).count() == docs.count() and source_mixing.mix_sources(no_docs).count() == 0
 
 
+def test_packing_follows_the_training_order(spark, scratch):
+    rows = [(i, f"w{i} " * 1500, f"s{i % 3}") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    corpus_pipeline.mix(spark, docs, "").repartition(7).write.parquet(f"{scratch}/mixed")
+    mixed = spark.read.parquet(f"{scratch}/mixed")
+    order = [r.doc_id for r in mixed.orderBy("position", "doc_id").collect()]
+    pieces = corpus_pipeline.pack(spark, mixed, "").where("start = 0 AND length = 1024").orderBy("sequence_id")
+    assert [r.doc_id for r in pieces.collect()] == order
+
+
 def test_word_model_sums_to_one_and_scores(docs, no_docs):
     out = {r.doc_id: r for r in katz_model.score_texts(docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"]), F.col("doc_id") % 4 != 1).collect()}
     assert {i: r.n_tokens for i, r in out.items()} == {i: len(WORD.findall(t or "")) + 1 for i, t in enumerate(TEXTS)}
