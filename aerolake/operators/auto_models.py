@@ -40,7 +40,8 @@ def arima(series: DataFrame) -> DataFrame:
     """ARIMA(p, d, q) with a constant, each of p, d and q 0 or 1.
 
     Deviations before the first observation count as 0, and errors from the
-    second observation on are compared, which differenced series have too.
+    second observation on are compared, which differenced series have too. The
+    forecast's constant is then fitted to all observations.
     """
     def errors(values: Column) -> Column:
         start = F.struct(F.lit(0.0).alias("value"), F.lit(0.0).alias("error"), F.array().cast(NUMBERS).alias("all"))
@@ -59,8 +60,10 @@ def arima(series: DataFrame) -> DataFrame:
         .withColumn("ar", _grid(-19, 19)).withColumn("ma", _grid(-19, 19))
         .withColumn("raw", errors(F.col("w"))).withColumn("unit", errors(F.transform("w", lambda _: F.lit(1.0))))
         .withColumn("a", F.slice("raw", -counted, counted)).withColumn("b", F.slice("unit", -counted, counted))
-        .withColumn("c", _dot(F.col("a"), F.col("b")) / _dot(F.col("b"), F.col("b")))
-        .withColumn("e", F.zip_with("a", "b", lambda a, b: a - F.col("c") * b))
+        .withColumn("common", _dot(F.col("a"), F.col("b")) / _dot(F.col("b"), F.col("b")))
+        .withColumn("compared", F.zip_with("a", "b", lambda a, b: a - F.col("common") * b))
+        .withColumn("c", _dot(F.col("raw"), F.col("unit")) / _dot(F.col("unit"), F.col("unit")))
+        .withColumn("e", F.zip_with("raw", "unit", lambda a, b: a - F.col("c") * b))
     )
     p, q = (F.col("ar") != 0).cast("int"), (F.col("ma") != 0).cast("int")
     # The next value's distance from the constant, which then fades with the autoregression.
@@ -69,7 +72,8 @@ def arima(series: DataFrame) -> DataFrame:
     fade = F.when(level, F.col("ar") - 1).otherwise(F.col("ar"))
     return rows.withColumn("ahead", ahead).select(
         "unique_id", "y", F.format_string("ARIMA(%d,%d,%d)%s", p, "d", q, F.when(level, "").otherwise(" with drift")).alias("spec"),
-        (p + q + 2).alias("k"), counted.alias("n"), _dot(F.col("e"), F.col("e")).alias("sse"), F.col("ar").alias("damping"),
+        (p + q + 2).alias("k"), counted.alias("n"), _dot(F.col("compared"), F.col("compared")).alias("sse"),
+        F.size("e").alias("fit_n"), _dot(F.col("e"), F.col("e")).alias("fit_sse"), F.col("ar").alias("damping"),
         (F.when(level, F.col("c")).otherwise(F.element_at("y", -1)) + F.col("ahead")).alias("start"),
         F.when(level, 0.0).otherwise(F.col("c")).alias("drift"), (F.col("ahead") * fade).alias("bend"),
         (F.when(level, 0.0).otherwise(1.0) + both).alias("echo"), (both * fade).alias("echo_bend"))
@@ -152,8 +156,11 @@ def best_candidates(series: DataFrame, model: str) -> DataFrame:
     room = F.col("n") - F.col("k") - 1
     score = F.when((room > 0) & F.col("sse").isNotNull(), F.col("n") * F.log(F.greatest("sse", least) / F.col("n")) + 2 * F.col("k") * (1 + (F.col("k") + 1) / room)) \
         .otherwise(F.lit(float("inf")))
-    formula = ["spec", "n", "damping", "start", "drift", "bend", "echo", "echo_bend"]
-    judged = CANDIDATES[model](series).select("unique_id", F.struct(score.alias("score"), "k", "sse", *formula).alias("form"))
+    candidates = CANDIDATES[model](series)
+    # Bands rest on the errors of the final fit, where that isn't the one compared.
+    fit = [F.col(f"fit_{c}" if f"fit_{c}" in candidates.columns else c).alias(f"fit_{c}") for c in ("n", "sse")]
+    formula = ["spec", "n", "damping", "start", "drift", "bend", "echo", "echo_bend", *fit]
+    judged = candidates.select("unique_id", F.struct(score.alias("score"), "k", "sse", *formula).alias("form"))
     return judged.groupBy("unique_id").agg(F.min("form").alias("form")).select("unique_id", F.lit(model).alias("model"), "form.*")
 
 
@@ -168,7 +175,7 @@ def forecasts(best: DataFrame, dates: Column, z: float) -> DataFrame:
     h = F.col("place") + 1
     earlier = F.filter(F.sequence(F.lit(0), F.col("place")), lambda j: j > 0)
     spread = F.aggregate(earlier, F.lit(1.0), lambda total, j: total + echo(j) * echo(j))
-    variance = F.col("sse") / F.greatest(F.col("n") - F.col("k") + 1, F.lit(1))
+    variance = F.col("fit_sse") / F.greatest(F.col("fit_n") - F.col("k") + 1, F.lit(1))
     rows = best.select("*", F.posexplode(dates).alias("place", "ds")) \
         .withColumn("y_hat", F.col("start") + F.col("drift") * h + F.col("bend") * powers(F.col("place"))) \
         .withColumn("half", z * F.sqrt(variance * spread))

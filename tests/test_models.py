@@ -151,7 +151,7 @@ def test_noise_is_forecast_by_its_mean_in_every_unit(spark):
     means = [i for i in noise if first["arima", i]["spec"] == "ARIMA(0,0,0)"]
     assert len(means) >= 6
     for i in means:
-        assert first["arima", i]["y_hat"] == pytest.approx(np.mean(noise[i][1:]))
+        assert first["arima", i]["y_hat"] == pytest.approx(np.mean(noise[i]))
 
 
 def test_smoothing_is_the_best_of_its_grid(spark):
