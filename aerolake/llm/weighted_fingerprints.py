@@ -29,7 +29,7 @@ from aerolake.llm.text import mix, slices, word_hashes, words
 from aerolake.session import shared_scratch
 from aerolake.sources.tables import read_table
 
-RESULT = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+RESULT = "n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double"
 
 
 def uniforms(n: int, seed: int) -> np.ndarray:
@@ -123,8 +123,8 @@ def fingerprint_documents(docs: DataFrame, *, samples: int = 128) -> DataFrame:
         changed_prints = sampler.fingerprints(changed)
         return dict(zip(names, [
             ids, pa.array(map(len, texts), pa.int64()),
-            pa.array([hashlib.sha256(x.encode()).hexdigest() for x in changed], pa.string()),
-            pa.array([x.hex() for x in prints], pa.string()), pa.array([x.hex() for x in changed_prints], pa.string()),
+            pa.array([hashlib.sha256(x.encode()).digest() for x in changed], pa.binary()),
+            pa.array(prints, pa.binary()), pa.array(changed_prints, pa.binary()),
             pa.array(map(likeness, prints, changed_prints), pa.float64()), pa.array(map(likeness, prints, next_prints), pa.float64())]))
 
     def along(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +152,7 @@ def fingerprint_documents(docs: DataFrame, *, samples: int = 128) -> DataFrame:
             texts, following = batch["tail"].to_pylist(), batch["head"].to_pylist()
             yield pa.record_batch(compared(sampler, batch["doc_id"], texts, following, sampler.fingerprints(texts), sampler.fingerprints(following)))
 
-    kinds = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+    kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.float64(), pa.float64()]
     schema = f"doc_id {id_type.simpleString()}, {RESULT}"
     path = shared_scratch(spark, "fingerprints")
     docs.select("doc_id", "text").repartitionByRange("doc_id", F.xxhash64("text")).sortWithinPartitions("doc_id", F.xxhash64("text"), "text") \
@@ -165,7 +165,8 @@ def fingerprint_documents(docs: DataFrame, *, samples: int = 128) -> DataFrame:
     ends = found.where("part IS NOT NULL")
     met = ends.select("doc_id", "part", "tail").join(following, "part") \
         .join(ends.select(F.col("part").alias("next_part"), "head"), "next_part").select("doc_id", "tail", "head")
-    return found.where("part IS NULL").select(names).unionAll(met.mapInArrow(across, schema))
+    result = found.where("part IS NULL").select(names).unionAll(met.mapInArrow(across, schema))
+    return result.withColumns({c: F.lower(F.hex(c)) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")})
 
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
