@@ -37,6 +37,8 @@ from aerolake.sources.tables import read_table
 # Counts up to this are discounted.
 DISCOUNTED = 5
 BATCH_BYTES = 16 << 20
+# Stands for a NULL id in a batch.
+NO_ID = -2**63
 PARTITION_BYTES = 12 << 20
 # Sums over contexts travel as whole multiples of 1 / UNIT, in less room than doubles and the same in any order.
 UNIT = 2.0**36
@@ -258,7 +260,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
             nonlocal number
             table = pa.Table.from_batches(rows).combine_chunks()
             text = pa.concat_arrays(table["text"].cast(pa.large_string()).chunks)
-            batch = Batch.of(text, table["training"].to_numpy(), table["doc_id"].to_numpy())
+            batch = Batch.of(text, table["training"].to_numpy(), table["doc_id"].fill_null(NO_ID).to_numpy())
             # The name tells the content, so a repeated task replaces a file by its equal.
             name = f"batches/{task.partitionId():06d}-{number:04d}"
             number += 1
@@ -390,7 +392,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         at = np.cumsum(batch.sizes) - batch.sizes
         base = np.log10((word + 1) / (total + distinct + 1))
         yield pa.record_batch({
-            "doc_id": pa.array(batch.ids, pa.int64(), from_pandas=True), "n_tokens": pa.array(batch.sizes, pa.int64()),
+            "doc_id": pa.array(batch.ids, pa.int64(), mask=batch.ids == NO_ID), "n_tokens": pa.array(batch.sizes, pa.int64()),
             "n_known": pa.array(np.add.reduceat((word > 0)[batch.tokens].astype(np.int64), at), pa.int64()),
             "base_score": np.add.reduceat(base[batch.tokens], at),
             "score": np.add.reduceat(by_token, at)})

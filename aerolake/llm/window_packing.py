@@ -50,6 +50,26 @@ def byte_encoder(tokenizer_json: str):
     return tiktoken.Encoding("file", pat_str=PIECE_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+class TextEncoder:
+    """Token ids of whole texts, by the fast encoder wherever it can."""
+
+    def __init__(self, tokenizer_json: str):
+        self.spec, self.fast, self.slow = tokenizer_json, byte_encoder(tokenizer_json), None
+
+    def __call__(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # The fast one gives up on white space that runs on for about a million characters.
+            if not self.slow:
+                from tokenizers import Tokenizer
+
+                self.slow = Tokenizer.from_str(self.spec)
+                self.slow.no_truncation()
+                self.slow.no_padding()
+            return np.array(self.slow.encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 class OpenWindows:
     """Partly filled windows by fill level, and the rule that picks one."""
 
@@ -109,7 +129,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, *, window: int = 1024,
     names = [c.split()[0] for c in PIECES.split(", ")]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, still_open = byte_encoder(spec), OpenWindows(window)
+        encode, still_open = TextEncoder(spec), OpenWindows(window)
         next_id = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
 
@@ -130,7 +150,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, *, window: int = 1024,
         for batch in batches:
             for key, text in zip(batch["doc_id"], batch["text"]):
                 doc = key.as_py()
-                ids = np.append(encoder.encode_to_numpy(text.as_py() or "", allowed_special="all"), np.uint32(end_id))
+                ids = np.append(encode(text.as_py() or ""), np.uint32(end_id))
                 whole = len(ids) // window * window
                 for start in range(0, whole, window):
                     close([(doc, start, ids[start:start + window], len(ids))])

@@ -6,6 +6,7 @@ import base64
 import hashlib
 import itertools
 import os
+import random
 import re
 from collections import Counter
 
@@ -233,3 +234,81 @@ def test_archives_round_trip(spark, scratch):
     found = web_archives.find_captures(directory, scratch, "https://b.example/x?q=1")
     assert sorted(w["WARC-Record-ID"] for w, _, _ in found) == ["<urn:page:1>", "<urn:page:5>"]
     assert web_archives.find_captures(directory, scratch, "http://none.example/") == []
+
+
+def test_packing_takes_white_space_of_any_length(spark):
+    texts = ["a" + " " * 1_000_001 + "b", "\n" * 1_000_001]
+    whole = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    pieces = window_packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tokenizer("byte_bpe_50k.json")).toPandas()
+    for doc, parts in pieces.groupby("doc_id"):
+        ids = np.concatenate([np.frombuffer(x, "<u4") for x in parts.sort_values("start").ids])
+        assert ids.tolist() == whole.encode(texts[doc], add_special_tokens=False).ids + [0]
+
+
+@pytest.fixture(scope="module")
+def stored_docs(spark, tmp_path_factory):
+    """Prose, insults and odd rows made up for these tests, with columns named like the operators' results."""
+    rng = random.Random(8)
+    nouns = [a + b + c for a in ("ri", "mo", "tel", "san", "ber") for b in ("ver", "lan", "dor", "ti") for c in ("", "ge", "st", "ra")]
+    good = [" ".join(rng.choice(["the", "of", "and", "to", "was"]) if k % 3 else rng.choice(nouns) for k in range(120)) + "." for _ in range(30)]
+    bad = [f"{x} you vile scumbag, stupid vile scumbag" for x in good]
+    rows = [(i, t, "s1") for i, t in enumerate(good + bad)]
+    rows += [(None, good[3], None), (None, good[3], None), (None, " ".join(sorted(good[4].split())), "s2"), (5, good[5], "s1"), (None, None, None), (71, "", "s1")]
+    base = str(tmp_path_factory.mktemp("corpus"))
+    names = "doc_id long, text string, source string"
+    extra = ["toxicity", "kept", "measures", "size", "positions", "target", "training", "n_shingles"]
+    docs = spark.createDataFrame(rows, names)
+    for name in extra:
+        docs = docs.withColumn(name, F.concat(F.lit(name), F.coalesce(F.col("doc_id").cast("string"), F.lit("?"))))
+    docs.repartition(3).write.parquet(f"{base}/documents.parquet")
+    spark.createDataFrame([(i, 1, int(i >= 30)) for i in range(60)], "doc_id long, quality int, toxic int").write.parquet(f"{base}/labels.parquet")
+    return base, spark.read.parquet(f"{base}/documents.parquet")
+
+
+def untouched(out, docs):
+    assert out.columns[:len(docs.columns)] == docs.columns
+    for r in out.collect():
+        key = "?" if r.doc_id is None else str(r.doc_id)
+        assert (r.toxicity, r.kept, r["size"], r.positions) == ("toxicity" + key, "kept" + key, "size" + key, "positions" + key)
+
+
+def test_toxicity_stage_drops_insults_only(spark, stored_docs):
+    base, docs = stored_docs
+    out = corpus_pipeline.drop_toxic(spark, docs, base)
+    untouched(out, docs)
+    assert out.where("doc_id BETWEEN 30 AND 59").count() == 0 and out.where("doc_id < 30").count() == 31 and out.where("doc_id IS NULL").count() == 4
+
+
+def test_quality_stage_keeps_prose_and_every_column(spark, stored_docs):
+    base, docs = stored_docs
+    out = corpus_pipeline.drop_poor(spark, docs, base)
+    untouched(out, docs)
+    assert out.where("doc_id < 30").count() == 31 and out.where("coalesce(text, '') = ''").count() == 0
+
+
+def test_near_duplicate_stage_keeps_one_of_each_group(spark, stored_docs):
+    base, docs = stored_docs
+    docs = docs.where("coalesce(doc_id, 0) < 30")
+    out = corpus_pipeline.drop_near_duplicates(spark, docs, base)
+    untouched(out, docs)
+    rows = out.collect()
+    # All 30 texts, the sorted one and the one without text; no text twice, whatever its rows' ids.
+    assert len(rows) == len({r.text for r in rows}) == 32
+
+
+def test_mix_and_pack_stages_carry_every_taken_document(spark, stored_docs):
+    base, docs = stored_docs
+    mixed = corpus_pipeline.mix(spark, docs, base)
+    untouched(mixed, docs)
+    taken = mixed.where("doc_id IS NOT NULL").select("doc_id").distinct().count()
+    assert mixed.columns[-1] == "position" and taken > 30
+    assert corpus_pipeline.pack(spark, mixed, base).where("doc_id IS NOT NULL").select("doc_id").distinct().count() == taken
+
+
+def test_pipeline_runs_all_stages(spark, stored_docs):
+    assert corpus_pipeline.run(spark, stored_docs[0]).count() > 0
+
+
+def test_word_model_keeps_ids_that_have_none_or_many_digits(spark):
+    docs = spark.createDataFrame([(2**60 + 1, "a b"), (None, "a b c")], "doc_id long, text string").coalesce(1)
+    assert {(r.doc_id, r.n_tokens) for r in katz_model.score_texts(docs, F.lit(True)).collect()} == {(2**60 + 1, 3), (None, 4)}
