@@ -21,27 +21,54 @@ from aerolake.session import shared_scratch
 from aerolake.sources.tables import read_table
 
 
+def under_private_names(docs: DataFrame, *shown: str) -> DataFrame:
+    """``docs`` with all columns but the ``shown`` ones renamed, so that no operator takes them for its own."""
+    return docs.toDF(*[c if c in shown else f"_input_{i}" for i, c in enumerate(docs.columns)])
+
+
+def restored(rows: DataFrame, docs: DataFrame, *shown: str) -> DataFrame:
+    """Undo :func:`under_private_names`: just the columns of ``docs``, in their order."""
+    return rows.select(under_private_names(docs, *shown).columns).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that a model of all labels does not find toxic."""
-    scored = score_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return scored.where("toxicity < 0.3").select(docs.columns)
+    """Documents that a model of all labels does not find toxic.
+
+    Every row is judged by its text alone: NULL ids and repeated rows make no
+    difference, and NULL and empty texts stay. Other columns pass through.
+    """
+    scored = score_toxicity(under_private_names(docs, "doc_id", "text"), read_table(spark, sf_dir, "labels"))
+    return restored(scored.where("toxicity < 0.3"), docs, "doc_id", "text")
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that meet every quality rule."""
-    return apply_quality_rules(docs).where("kept").select(docs.columns)
+    """Documents that meet every quality rule; NULL and empty texts don't. Other columns pass through."""
+    return restored(apply_quality_rules(under_private_names(docs, "text")).where("kept"), docs, "text")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares at least 0.8 of its five-word shingles."""
-    groups = group_near_duplicates(docs, shingle_words=5, threshold=0.8)
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group that shares at least 0.8 of its five-word shingles.
+
+    Rows are told apart by their place in the stored table, not by their id.
+    So one of several equal rows stays, also if they share an id or have none.
+    Texts without words are like nothing and all stay.
+    """
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    groups = group_near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words=5, threshold=0.8)
+    return rows.join(groups.where("kept").select(F.col("doc_id").alias("_row")), "_row", "left_semi").drop("_row")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents taken as often as their source's target asks, in training order, with their ``position`` in it."""
-    mixed = mix_sources(docs.withColumn("size", word_count(F.col("text"))))
-    return by_position(mixed).select(*[c for c in docs.columns if c != "position"], "position")
+    """Documents taken as often as their source's target asks, in training order.
+
+    Their place in it is added as ``position``, replacing a column of
+    that name. Texts without words are never taken; rows with a NULL source
+    are a source of their own.
+    """
+    docs = docs.drop("position")
+    own = under_private_names(docs, "doc_id", "text", "source")
+    mixed = by_position(mix_sources(own.withColumn("size", word_count(F.col("text")))))
+    return mixed.select(*own.columns, "position").toDF(*docs.columns, "position")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
