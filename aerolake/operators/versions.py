@@ -62,6 +62,25 @@ def merge_latest(target: DataFrame, updates: DataFrame, keys: list[str] = FLIGHT
     return latest_versions(target.unionByName(updates), keys, order_col)
 
 
+def version_history(df: DataFrame, keys: list[str] = FLIGHT_IDENTITY, order_col: str = "received_at") -> DataFrame:
+    """Every version of each key with the time it was valid: ``version``, ``valid_from``, ``valid_to``, ``is_current``.
+
+    A record opens a version if it differs from the record before it in any
+    column but ``order_col``, so a version may return after another one.
+    Exact repeats collapse in each task before the shuffle, so a record that
+    was delivered very often costs one row. ``valid_to`` is NULL for the last
+    version. The other columns are those of the opening record.
+    """
+    others = [c for c in df.columns if c not in keys and c != order_col]
+    along = Window.partitionBy(*keys).orderBy(order_col, *others)
+    state = F.struct(*others) if others else F.lit(1)
+    opening = df.distinct().withColumn("_before", F.lag(state).over(along)).withColumn("_first", F.row_number().over(along) == 1) \
+        .where(F.col("_first") | ~state.eqNullSafe(F.col("_before"))).drop("_before", "_first")
+    return opening.select(
+        *keys, F.row_number().over(along).alias("version"), F.col(order_col).alias("valid_from"),
+        F.lead(order_col).over(along).alias("valid_to"), (F.lead(F.lit(True)).over(along).isNull()).alias("is_current"), *others)
+
+
 def with_dense_id(df: DataFrame, id_col: str = "flight_id", *, stable_input: bool = False) -> DataFrame:
     """Add ``id_col`` numbering the rows 1..n, each value used once.
 

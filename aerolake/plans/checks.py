@@ -125,6 +125,12 @@ def flights_dedup_latest(spark: SparkSession, base: str) -> DataFrame:
     return versions.latest_versions(read_flights(spark, base, with_received_at=True))
 
 
+def flight_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of each flight with its period, so that a past report can be made again."""
+    history = versions.version_history(read_flights(spark, base, with_received_at=True))
+    return history.select(*FLIGHT_IDENTITY, "version", "valid_from", "valid_to", "is_current", "cancelled", "departure_delay", "arrival_delay")
+
+
 def flights_surrogate_key(spark: SparkSession, base: str) -> DataFrame:
     """Every flight record numbered 1..n."""
     return versions.with_dense_id(read_flights(spark, base), stable_input=True)
@@ -172,6 +178,21 @@ QUALIFY row_number() OVER (
 """)
 
 
+_STATE = ", ".join(c for c in FLIGHT_NAMES if c not in FLIGHT_IDENTITY)
+
+FLIGHT_VERSION_HISTORY_SQL = with_clean(f"""
+WITH ordered AS (
+  SELECT *, row({_STATE}) AS state FROM (SELECT DISTINCT {', '.join(FLIGHT_NAMES)}, received_at FROM clean)),
+compared AS (
+  SELECT *, row_number() OVER w AS place, lag(state) OVER w AS before FROM ordered
+  WINDOW w AS (PARTITION BY {', '.join(FLIGHT_IDENTITY)} ORDER BY received_at, {_STATE}))
+SELECT {', '.join(FLIGHT_IDENTITY)}, row_number() OVER w::INTEGER AS version, received_at AS valid_from,
+       lead(received_at) OVER w AS valid_to, lead(place) OVER w IS NULL AS is_current, cancelled, departure_delay, arrival_delay
+FROM compared WHERE place = 1 OR state IS DISTINCT FROM before
+WINDOW w AS (PARTITION BY {', '.join(FLIGHT_IDENTITY)} ORDER BY place)
+""")
+
+
 MISSING_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, count(*)::BIGINT AS rows, "
     f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS nulls, "

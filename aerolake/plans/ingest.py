@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolake.plans import append
 from aerolake.schemas import BRONZE_DB, FLIGHT_NAMES
 from aerolake.session import lake_root
 from aerolake.sources import catalog, landing
@@ -36,8 +37,7 @@ def load_flights_csv(spark: SparkSession, root: str, table: str = f"{BRONZE_DB}.
         raise landing.DeliveryRejected(f"{bad.count()} deliveries failed the checks, e.g. {names}")
     lake = lake_root(spark)
     catalog.ensure_databases(spark, lake)
-    catalog.replace_table(landing.parse_flights(area).select(*FLIGHT_NAMES), table, lake, ["year", "month"])
-    return spark.table(table).select(*FLIGHT_NAMES)
+    return append.replace_flights(landing.parse_flights(area), lake, table)
 
 
 def read_flights_head(spark: SparkSession, root: str, n: int = 500_000) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from aerolake.functions.expressions import clean_floats
 from aerolake.functions.oracle import with_clean
+from aerolake.plans import append
 from aerolake.plans.checks import FLIGHTS_DEDUP_LATEST_SQL
 from aerolake.operators import joins, quality, silver, versions
 from aerolake.schemas import (
@@ -93,9 +94,11 @@ def load_bronze_dimensions(spark: SparkSession, airlines_csv: str, airports_csv:
 def load_bronze_flights(spark: SparkSession, flights: DataFrame, root: str | None = None) -> DataFrame:
     """Replace bronze ``flights`` with the given records, typed and NaN cleaned.
 
-    The table is partitioned by year and month, so date filters prune. The gate (rows present, six key columns without NULL) reads the same
-    typed rows as the write, so a value that cannot be typed fails here
-    rather than half-way through the overwrite. Returns the written table.
+    The table is partitioned by year and month, so date filters prune, and
+    takes appended files later (:mod:`aerolake.plans.append`). The gate (rows
+    present, six key columns without NULL) reads the same typed rows as the
+    write, so a value that cannot be typed fails here rather than half-way
+    through the overwrite. Returns the written table.
     """
     catalog.ensure_databases(spark, _root(spark, root))
     typed = typed_flights(flights)
@@ -104,8 +107,7 @@ def load_bronze_flights(spark: SparkSession, flights: DataFrame, root: str | Non
         "bronze flights",
         passed_col="passed",
     )
-    catalog.replace_table(typed, f"{BRONZE_DB}.flights", _root(spark, root), ["year", "month"])
-    return spark.table(f"{BRONZE_DB}.flights").select(*FLIGHT_NAMES)
+    return append.replace_flights(typed, _root(spark, root))
 
 
 def written_months(spark: SparkSession, table: str) -> set[tuple[int, int]]:
@@ -275,6 +277,12 @@ def build_gold(spark: SparkSession, flights: DataFrame, airlines: DataFrame, air
 
 # ---------------------------------------------------------------- full refresh
 
+LAKE_TABLES = [
+    *[("bronze", BRONZE_DB, t) for t in ("airlines", "airports", "flights")],
+    *[("silver", SILVER_DB, t) for t in SILVER_TABLES],
+    ("gold", GOLD_DB, GOLD_TABLE),
+]
+
 def refresh_lake(spark: SparkSession, airlines_csv: str, airports_csv: str, flights: DataFrame,
                  root: str | None = None) -> DataFrame:
     """Bronze dimensions, bronze flights, silver, then gold, stopping at a failure.
@@ -297,10 +305,8 @@ def refresh_lake(spark: SparkSession, airlines_csv: str, airports_csv: str, flig
         spark.table(f"{BRONZE_DB}.airports"),
         root,
     )
-    tables = [("bronze", BRONZE_DB, t) for t in ["airlines", "airports", "flights"]]
-    tables += [("silver", SILVER_DB, t) for t in SILVER_TABLES]
-    tables += [("gold", GOLD_DB, GOLD_TABLE)]
-    counts = [(layer, t, spark.table(f"{db}.{t}").count()) for layer, db, t in tables]
+    catalog.mark_refresh(spark, [f"{db}.{t}" for _, db, t in LAKE_TABLES])
+    counts = [(layer, t, spark.table(f"{db}.{t}").count()) for layer, db, t in LAKE_TABLES]
     return spark.createDataFrame(counts, "layer string, table_name string, row_count bigint")
 
 

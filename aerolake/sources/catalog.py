@@ -103,6 +103,40 @@ def table_location(spark: SparkSession, table: str) -> str:
     return rows[0]["data_type"]
 
 
+def fixed_table(spark: SparkSession, table: str) -> DataFrame:
+    """The table as its files are now.
+
+    ``spark.table`` looks partitions up in the catalog each time a query runs,
+    so it may show a later version than the one it was opened on. This lists
+    the files once. A replaced table gets files of its own, so these stay.
+    """
+    return spark.read.schema(spark.table(table).schema).parquet(table_location(spark, table))
+
+
+# Table property that names the refresh which wrote a table.
+REFRESH = "refresh_id"
+
+
+def mark_refresh(spark: SparkSession, tables: list[str]) -> None:
+    """Note that one refresh, now complete, wrote all these tables."""
+    refresh = uuid.uuid4().hex
+    for table in tables:
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{REFRESH}' = '{refresh}')")
+
+
+def tables_of_one_refresh(spark: SparkSession, tables: list[str]) -> dict[str, DataFrame]:
+    """The tables by name, each fixed to its present version, if one refresh wrote them all.
+
+    While a refresh is under way, its new tables bear no note yet and this
+    fails.
+    """
+    found = {t: fixed_table(spark, t) for t in tables}
+    marks = {t: {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {t}").collect()}.get(REFRESH) for t in tables}
+    if None in marks.values() or len(set(marks.values())) > 1:
+        raise RuntimeError(f"not written by one complete refresh: {sorted(t for t in tables if marks[t] != marks[tables[0]] or not marks[t])}")
+    return found
+
+
 def register_parquet_table(spark: SparkSession, table: str, location: str,
                            schema_ddl: str, partition_by: list[str]) -> None:
     """Register existing Parquet files as a table and discover its partitions, if it has some.
