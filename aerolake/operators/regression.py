@@ -12,10 +12,11 @@ coefficients as literals, all inside generated code.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolake.functions import stats
@@ -27,7 +28,6 @@ from aerolake.functions.stats import (
     solve_normal_equations,
     t_quantile,
 )
-from aerolake.operators.versions import with_dense_id
 from aerolake.schemas import REGRESSION_FEATURES, REGRESSION_LABEL
 from aerolake.session import checkpoint_dir, ship_by_value
 
@@ -163,38 +163,70 @@ def residuals(rows: DataFrame, model: OlsFit) -> DataFrame:
     )
 
 
-def exact_quantiles(values: DataFrame, column: str, probs: list[float]) -> dict[float, float]:
-    """Exact quantiles with linear interpolation at position 1 + p(n - 1).
-
-    The values are range-partitioned (ties split by a random key, so a
-    value repeated on a third of the rows still spreads over many tasks) and
-    sorted within partitions, numbered
-    by position with per-partition offsets, checkpointed so both passes see
-    the same order, and only the rows at the two positions around each
-    requested one are collected — at most two per probability. No task
-    holds more than one range partition.
+# Cells of the histograms that find ranks, over all spans together.
+HISTOGRAM_CELLS = 8192
+
+
+def _cell(value: Column, spans: list[tuple[float, float]], cells: int, first: int = 0) -> Column:
+    """The cell of ``value``, counted on over the sorted spans; NULL outside them. Halves the spans at each step."""
+    if len(spans) == 1:
+        low, high = spans[0]
+        scale = 1.0 if math.isfinite(high - low) else 0.5
+        share = (value * scale - F.lit(low * scale)) / F.lit(high * scale - low * scale)
+        place = F.when(value == F.lit(high), F.lit(cells - 1)).otherwise(F.least(F.floor(share * cells), F.lit(cells - 1)))
+        return F.when(value.between(low, high), place + first * cells)
+    half = len(spans) // 2
+    return F.when(value < F.lit(spans[half][0]), _cell(value, spans[:half], cells, first)) \
+        .otherwise(_cell(value, spans[half:], cells, first + half))
+
+
+def values_at_ranks(values: DataFrame, column: str, ranks: list[int]) -> dict[int, float]:
+    """The values that stand at the given places (from 1) in ascending order.
+
+    Every pass counts the values in a histogram and keeps its count, least
+    and greatest value per cell. Only the cells that hold a wanted rank are
+    divided further, all in the same next pass, until each holds one value.
+    So values are neither sorted nor moved, however often one repeats, and a
+    few thousand numbers a pass reach the driver. NULL, NaN and infinite
+    values take no place.
     """
-    spark = values.sparkSession
-    checkpoint_dir(spark)
-    # The seeded tie-break spreads equal values (copies of one row) over range
-    # partitions; the order by value is unchanged.
-    v = values.select(F.col(column).alias("v"), F.rand(17).alias("_tie"))
-    n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = (
-        v.repartitionByRange(n_parts, "v", "_tie").sortWithinPartitions("v", "_tie")
-        .select("v").checkpoint(eager=True)
-    )
-    numbered = with_dense_id(ordered, "pos", stable_input=True)
-    n = ordered.count()
+    v = F.col(column).cast("double")
+    known = values.where(F.abs(v) <= F.lit(sys.float_info.max))
+    low, high, n = known.agg(F.min(v), F.max(v), F.count(v)).first()
+    found: dict[int, float] = {}
+    # Spans still open: their bounds, how many values lie below, how many within, and the ranks sought there.
+    spans = [(low, high, 0, n, sorted({r for r in ranks if 1 <= r <= n}))] if n else []
+    while spans:
+        wanted = []
+        for low, high, below, within, sought in spans:
+            # The first and the last value of a span are its bounds.
+            found |= {r: low for r in sought if low == high or r == below + 1} | {r: high for r in sought if r == below + within}
+            if left := [r for r in sought if r not in found]:
+                wanted.append((low, high, below, left))
+        if not wanted:
+            break
+        cells = max(2, HISTOGRAM_CELLS // len(wanted))
+        cell = _cell(v, [w[:2] for w in wanted], cells)
+        counted = known.select(v.alias("v"), cell.alias("cell")).where("cell IS NOT NULL") \
+            .groupBy("cell").agg(F.count("v"), F.min("v"), F.max("v")).collect()
+        spans, passed = [], {}
+        for number, count, low, high in sorted(counted):
+            of = number // cells
+            below = wanted[of][2] + passed.get(of, 0)
+            passed[of] = passed.get(of, 0) + count
+            if sought := [r for r in wanted[of][3] if below < r <= below + count]:
+                spans.append((low, high, below, count, sought))
+    return found
+
+
+def exact_quantiles(values: DataFrame, column: str, probs: list[float]) -> dict[float, float]:
+    """Exact quantiles with linear interpolation at position 1 + p(n - 1); None without values."""
+    n = values.where(F.abs(F.col(column).cast("double")) <= F.lit(sys.float_info.max)).count()
     if n == 0:
         return {p: None for p in probs}
-    wanted = {}
-    for p in probs:
-        h = 1.0 + p * (n - 1)
-        wanted[p] = (h, math.floor(h), math.ceil(h))
-    positions = sorted({k for _, lo, hi in wanted.values() for k in (lo, hi)})
-    got = {r["pos"]: r["v"] for r in numbered.where(F.col("pos").isin(positions)).collect()}
-    return {p: got[lo] + (h - lo) * (got[hi] - got[lo]) for p, (h, lo, hi) in wanted.items()}
+    places = {p: 1.0 + p * (n - 1) for p in probs}
+    got = values_at_ranks(values, column, [r for h in places.values() for r in (math.floor(h), math.ceil(h))])
+    return {p: got[math.floor(h)] + (h - math.floor(h)) * (got[math.ceil(h)] - got[math.floor(h)]) for p, h in places.items()}
 
 
 def residual_qq(spark, rows: DataFrame, model: OlsFit, points: int = 99) -> DataFrame:
@@ -236,30 +268,34 @@ def fit_by_group(rows: DataFrame, group: str, features: list[str] = REGRESSION_F
 def uniform_sample(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """Exactly min(n, N) rows drawn uniformly without replacement.
 
-    Every row gets a seeded uniform key; the sample is the n smallest keys.
-    A threshold a few standard deviations above n/N keeps about n candidate
-    rows (checkpointed, so every later pass sees the same keys), and the few
-    surplus candidates with the largest keys are dropped with a small top-k.
-    Nothing of size N is sorted or gathered in one task.
+    A row's key is a hash of its content, the seed and, if the row repeats, a
+    number for each copy. The sample is the n smallest keys, so it depends on
+    the rows and the seed alone, not on files, partitions or order. Only two
+    hashes a row are shuffled to count copies, combined within each task
+    first. A threshold a few standard deviations above n/N keeps about n
+    keys, and the surplus is dropped with a small top-k.
     """
     total = df.count()
     if total <= n:
         return df
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    keyed = df.select("*", F.rand(seed).alias("_k"), F.monotonically_increasing_id().alias("_rid"))
+    checkpoint_dir(df.sparkSession)
+    keyed = df.select("*", F.xxhash64(F.lit(1), *df.columns).alias("_h1"), F.xxhash64(F.lit(2), *df.columns).alias("_h2"))
+    copies = keyed.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+    # Copies are numbered by thousands and units, which keeps the arrays short.
+    each = copies.withColumn("_k", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / 1000)))) \
+        .withColumn("_u", F.explode(F.sequence(F.lit(0).cast("bigint"), F.least(F.lit(999), F.col("_n") - 1 - F.col("_k") * 1000)))) \
+        .select("_h1", "_h2", F.xxhash64("_h1", "_h2", "_k", "_u", F.lit(seed)).alias("_key"), "_k", "_u")
     frac = n / total
-    margin = 6.0 * math.sqrt(frac * (1 - frac) * total) / total + 1.0 / total
+    margin = 6.0 * math.sqrt(frac * (1 - frac) / total) + 1.0 / total
     while True:
-        t = min(1.0, frac + margin)
-        cand = keyed.where(F.col("_k") <= t).checkpoint(eager=True)
-        c = cand.count()
-        if c >= n:
+        bound = min(2**63 - 1, int(-(2**63) + (frac + margin) * 2.0**64))
+        drawn = each.where(F.col("_key") <= bound).checkpoint()
+        surplus = drawn.count() - n
+        if surplus >= 0:
             break
         margin *= 2.0
-    surplus = c - n
-    if surplus:
-        drop = cand.orderBy(F.desc("_k"), F.desc("_rid")).limit(surplus).select("_rid")
-        cand = cand.join(F.broadcast(drop), "_rid", "left_anti")
-    return cand.drop("_k", "_rid")
-
+    last = drawn.orderBy(F.desc("_key"), "_h1", "_h2", "_k", "_u").limit(surplus)
+    taken = drawn.join(last, ["_h1", "_h2", "_k", "_u"], "left_anti").groupBy("_h1", "_h2").agg(F.count(F.lit(1)).cast("int").alias("_taken"))
+    # Equal rows can't be told apart: one of them stands for as many as were drawn.
+    return keyed.join(taken, ["_h1", "_h2"]).dropDuplicates(["_h1", "_h2"]) \
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_taken")))).select(*df.columns)

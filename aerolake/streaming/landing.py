@@ -2,15 +2,16 @@
 
 New delivery files under a landing root (see :mod:`aerolake.sources.landing`)
 are read as a file stream, whole files per micro-batch. Each batch is
-audited per delivery; passing deliveries are parsed and appended to the
-ingested-flights table, failing ones are listed in a quarantine table. A
+audited per delivery; passing deliveries are parsed and appended to bronze
+flights, failing ones are listed in a quarantine table. A
 processed-files log makes a file name count once: a later delivery of a
 name already processed (loaded or quarantined) is skipped, so a re-sent
 file loads once.
 
-All three tables carry the batch id and every batch replaces only its own
-batch partition, so replaying a batch after a restart rewrites the same
-rows instead of adding them again.
+All three tables carry the batch and every batch replaces only its own
+partitions, so replaying a batch after a restart rewrites the same rows
+instead of adding them again. Batches are entered in the ledger of bronze
+flights, so a later append (:mod:`aerolake.plans.append`) knows their files.
 """
 
 from __future__ import annotations
@@ -20,16 +21,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerolake.operators.joins import broadcast_if_small
+from aerolake.plans import append
 from aerolake.schemas import FLIGHT_NAMES
 from aerolake.session import lake_root
 from aerolake.sources import catalog, landing
 
 
 class IngestTables:
-    """Names of the ingested-flights, quarantine and processed-files tables of one ingest."""
+    """Names of one ingest's quarantine and processed-files tables, and what its batches in bronze flights begin with."""
 
     def __init__(self, name: str = "csv_ingest", db: str = catalog.WORK_DB):
-        self.ingested = f"{db}.{name}_flights"
+        self.batches = f"{name}-"
         self.quarantine = f"{db}.{name}_quarantine"
         self.processed = f"{db}.{name}_processed_files"
 
@@ -80,12 +82,12 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str
             F.when(F.col("passed"), "loaded").otherwise("quarantined").alias("status"), "batch_id",
         )
         quarantined = fresh.where(~F.col("passed")).select("file_name", "landed_at", "batch_id")
-        loaded = fresh.where("passed").select(*landing.DELIVERY)
+        loaded = fresh.where("passed").select(*landing.DELIVERY, F.col("data_lines").alias("rows"), F.lit(f"{tables.batches}{batch_id}").alias("batch"))
         chosen = landing.Landing(
-            area.lines.join(broadcast_if_small(loaded), landing.DELIVERY, "left_semi"), area.headers
+            area.lines.join(broadcast_if_small(loaded.drop("rows")), landing.DELIVERY), area.headers
         )
-        rows = landing.parse_flights(chosen).withColumn("batch_id", F.lit(batch_id))
-        catalog.replace_partitions(rows, tables.ingested, root, ["batch_id"])
+        catalog.replace_partitions(landing.parse_flights(chosen, keep=["batch"]), append.FLIGHTS, root, append.PARTITIONS)
+        append.note(loaded, "loaded", root)
         catalog.replace_partitions(quarantined, tables.quarantine, root, ["batch_id"])
         catalog.replace_partitions(log, tables.processed, root, ["batch_id"])
         fresh.unpersist()
@@ -111,12 +113,13 @@ def ingest_deliveries(spark: SparkSession, landing_root: str, checkpoint: str,
     query = writer.start()
     if wait:
         query.awaitTermination()
-        for t in (tables.ingested, tables.quarantine, tables.processed):
+        for t in (append.FLIGHTS, tables.quarantine, tables.processed):
             if spark.catalog.tableExists(t):
                 spark.catalog.refreshTable(t)
     return query
 
 
 def ingested_flights(spark: SparkSession, tables: IngestTables | None = None) -> DataFrame:
-    """The 31 flight columns of every loaded delivery."""
-    return spark.table((tables or IngestTables()).ingested).select(*FLIGHT_NAMES)
+    """The 31 flight columns of every delivery that this ingest added to bronze flights."""
+    own = F.col("batch").startswith((tables or IngestTables()).batches)
+    return catalog.fixed_table(spark, append.FLIGHTS).where(own).select(*FLIGHT_NAMES)

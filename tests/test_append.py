@@ -50,7 +50,7 @@ def test_append_takes_each_file_name_once(spark, scratch, bronze):
 @pytest.mark.parametrize("stop_at", ["planned", "data", "loaded"])
 def test_a_stop_neither_loses_nor_repeats_rows(spark, scratch, bronze, monkeypatch, stop_at):
     root = land(spark, scratch, "landing", FIRST)
-    write, note = catalog.replace_partitions, append._note
+    write, note = catalog.replace_partitions, append.note
 
     def stopping_write(rows, table, *rest):
         if table == append.FLIGHTS and stop_at == "data":
@@ -65,7 +65,7 @@ def test_a_stop_neither_loses_nor_repeats_rows(spark, scratch, bronze, monkeypat
 
     with monkeypatch.context() as patch:
         patch.setattr(catalog, "replace_partitions", stopping_write)
-        patch.setattr(append, "_note", stopping_note)
+        patch.setattr(append, "note", stopping_note)
         with pytest.raises(KeyboardInterrupt):
             append.append_flights(spark, root, scratch)
     assert append.loaded_flights(spark).count() == bronze

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from aerolake.operators import silver, versions
+from aerolake.plans import append, lake
 from aerolake.sources.tables import read_flights, read_raw_flights
 from aerolake.streaming import flights as streams
 from aerolake.streaming import landing as csv_stream
@@ -86,3 +87,15 @@ def test_csv_stream_loads_each_name_once(spark, scratch):
     assert quarantined == [("b.csv",)]
     log = {(r["file_name"], r["status"]) for r in spark.table(tables.processed).collect()}
     assert log == {("a.csv", "loaded"), ("b.csv", "quarantined"), ("c.csv", "loaded")}
+
+
+def test_csv_stream_fills_bronze_and_its_ledger(spark, scratch):
+    t0, t1 = dt.datetime(2015, 5, 1, 10), dt.datetime(2015, 5, 2, 10)
+    good = [HEADER, line(record()), line(record(flight_number="13"))]
+    lake.load_bronze_flights(spark, read_flights(spark, data_dir("sf0.001")).limit(20), scratch)
+    root = write_landing(lines_df(spark, [("a.csv", t0, good)]), os.path.join(scratch, "landing"))
+    csv_stream.ingest_deliveries(spark, root, os.path.join(scratch, "ckpt"), csv_stream.IngestTables("test_bronze"), root=scratch)
+    assert append.loaded_flights(spark).count() == 22
+    both = write_landing(lines_df(spark, [("a.csv", t0, good), ("b.csv", t1, good)]), os.path.join(scratch, "later"))
+    out = {r.file_name: (r.status, r.table_rows) for r in append.append_flights(spark, both, scratch).collect()}
+    assert out == {"a.csv": ("repeated", 22), "b.csv": ("appended", 24)}
