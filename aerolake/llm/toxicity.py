@@ -79,6 +79,14 @@ def top_words(scores: np.ndarray, first: np.ndarray, end: np.ndarray, most: np.n
     return first[0] + order[np.arange(int(take.sum())) + np.repeat(start - at, take)], at, take
 
 
+def summed(values: np.ndarray, taken: np.ndarray, into: np.ndarray, size: int, step: int = 1 << 20) -> np.ndarray:
+    """``values[taken]`` summed by ``into``, some at a time to save memory."""
+    out = np.zeros(size)
+    for at in range(0, len(taken), step):
+        out += np.bincount(into[at:at + step], weights=values[taken[at:at + step]], minlength=size)
+    return out
+
+
 def train(texts: pa.Array, toxic: np.ndarray, *, dims: int = 8, epochs: int = 50, rate: float = 0.5,
           decay: float = 1e-4, seed: int = 5) -> ToxicityModel:
     """Fit n-gram vectors and the softmax together by full-batch adaptive gradient steps.
@@ -100,6 +108,8 @@ def train(texts: pa.Array, toxic: np.ndarray, *, dims: int = 8, epochs: int = 50
         return empty
     # Words that repeat are kept once: their n-grams, and the places where they stand.
     known, word = np.unique(np.concatenate(hashes), return_inverse=True)
+    word = word.astype(np.int32)
+    del hashes
     seen = np.zeros(len(known), dtype=bool)
     grams, owner = [], []
     for found, data, starts, ends in parts:
@@ -113,9 +123,17 @@ def train(texts: pa.Array, toxic: np.ndarray, *, dims: int = 8, epochs: int = 50
         for buckets, valid in ngram_buckets(spaced, at):
             grams.append(buckets[valid])
             owner.append(of[valid])
-    used, gram = np.unique(np.concatenate(grams), return_inverse=True)
-    gram, owner = gram.astype(np.int32), np.concatenate(owner)
-    del parts, grams
+    del parts
+    # Numbering the buckets through a table takes less memory than sorting all n-grams.
+    number = np.zeros(1 << BUCKET_BITS, np.int32)
+    for part in grams:
+        number[part] = 1
+    used = np.flatnonzero(number)
+    number[used] = np.arange(len(used))
+    for part in grams:
+        part[:] = number[part]
+    gram, owner = np.concatenate(grams), np.concatenate(owner)
+    del grams
     per_word = np.maximum(np.bincount(owner, minlength=len(known)), 1)
 
     docs = np.flatnonzero(n_words)
@@ -129,13 +147,13 @@ def train(texts: pa.Array, toxic: np.ndarray, *, dims: int = 8, epochs: int = 50
     bias, steps_v, steps_c, step_b = 0.0, np.zeros((len(used), 1), np.float32), np.full(dims, 1e-8), 1e-8
     for epoch in range(epochs):
         turn = classes[1] - classes[0]
-        by_word = np.bincount(owner, weights=(vectors @ turn)[gram], minlength=len(known)) / per_word
+        by_word = summed(vectors @ turn, gram, owner, len(known)) / per_word
         left = max(0.0, 1 - 1.5 * epoch / epochs) ** 3
         top, at, count = top_words(by_word[word], first, end, np.maximum(fewest, (left * (end - first)).astype(int)))
         pooled = np.add.reduceat(by_word[word[top]], at) / count
         error = weight * (1 / (1 + np.exp(-np.clip(pooled + bias, -30, 30))) - y)
         to_word = np.bincount(word[top], weights=np.repeat(error / count, count), minlength=len(known)) / per_word
-        slope = np.bincount(gram, weights=to_word[owner], minlength=len(used)).astype(np.float32)[:, None]
+        slope = summed(to_word, owner, gram, len(used)).astype(np.float32)[:, None]
         if not epoch:
             # Only n-grams with about as clear a slope as the clearest learn fast; rare ones would learn texts by heart.
             steps_v += np.quantile(np.abs(slope), 0.9995) ** 2 + 1e-12
