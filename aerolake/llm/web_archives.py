@@ -4,8 +4,8 @@ Pages are written as gzipped WARC records, one member each; a page whose
 payload is stored already becomes a revisit record. The index sorts captures
 by URL with the host reversed, so a site's pages stand together, and stores
 them in compressed blocks. A sparse directory holds only each block's first
-key. A lookup finds the block there by binary search, reads that block alone,
-and then just the record's bytes.
+key. A lookup finds the blocks there by binary search, reads those alone, and
+then just the records' bytes.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ import hashlib
 import uuid
 import zlib
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
+from itertools import batched, groupby
+from operator import itemgetter
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -112,108 +114,139 @@ def write_archives(pages: DataFrame, folder: str, captured: str = "2000-01-01T00
 
 
 def write_index(captures: DataFrame, folder: str, block_lines: int = BLOCK_LINES) -> DataFrame:
-    """Sort captures by key into compressed blocks; returns the directory with each block's first key and place."""
+    """Sort captures by key into files of compressed blocks, each file ending with a directory of its blocks.
+
+    Returns one row per index file: its first key, where its directory lies,
+    and the bytes of the records that it lists.
+    """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = storage(folder)
         files.create_dir(f"{root}/index")
         name = f"index/{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.gz"
-        lines: list[str] = []
+        lines = (line for batch in batches for line in zip(*(batch[c].to_pylist() for c in ("key", "file", "position", "length"))))
+        directory: list[tuple] = []
+        position = listed = 0
         with files.open_output_stream(f"{root}/{name}", compression=None) as out:
-            position = 0
-
-            def block(part: list[str]) -> pa.RecordBatch:
-                nonlocal position
-                data = gzip.compress("\n".join(part).encode(), 6, mtime=0)
+            def add(entries: Iterable[tuple]) -> int:
+                data = gzip.compress("\n".join(" ".join(map(str, entry)) for entry in entries).encode(), 6, mtime=0)
                 out.write(data)
-                position += len(data)
-                return pa.record_batch({"first_key": [part[0].split(" ", 1)[0]], "file": [name],
-                                        "position": [position - len(data)], "length": [len(data)]})
+                return len(data)
 
-            for batch in batches:
-                lines += [" ".join(map(str, line)) for line in zip(*(batch[c].to_pylist() for c in ("key", "file", "position", "length")))]
-                while len(lines) >= block_lines:
-                    yield block(lines[:block_lines])
-                    del lines[:block_lines]
-            if lines:
-                yield block(lines)
+            for block in batched(lines, block_lines):
+                size = add(block)
+                directory.append((block[0][0], position, size))
+                position += size
+                listed += sum(line[3] for line in block)
+            if directory:
+                yield pa.record_batch({"first_key": [directory[0][0]], "file": [name], "position": [position],
+                                       "length": [add(directory)], "listed_bytes": [listed]})
 
     captures.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id") \
-        .mapInArrow(write, "first_key string, file string, position long, length long").write.parquet(f"{folder}/directory")
+        .mapInArrow(write, "first_key string, file string, position long, length long, listed_bytes long").write.parquet(f"{folder}/directory")
     return captures.sparkSession.read.parquet(f"{folder}/directory")
 
 
 class Archives:
-    """Reads single records and index blocks by their place in the files."""
+    """Reads single records, index blocks and directories by their place in the files."""
 
     def __init__(self, folder: str):
         self.files, self.root = storage(folder)
 
-    def read(self, file: str, places: list[tuple[int, int]]) -> Iterator[bytes]:
+    def read(self, file: str, places: Iterable[tuple[int, int]]) -> Iterator[bytes]:
         with self.files.open_input_file(f"{self.root}/{file}") as data:
             for position, length in places:
                 yield zlib.decompress(data.read_at(length, position), wbits=31)
 
-    def block(self, file: str, position: int, length: int) -> list[list[str]]:
-        """The captures of an index block: key, archive file, position and length."""
+    def lines(self, file: str, position: int, length: int) -> list[list[str]]:
+        """The sorted lines of an index block or directory, each beginning with a key."""
         return [line.split(" ") for line in next(self.read(file, [(position, length)])).decode().split("\n")]
 
 
-def find_captures(directory: DataFrame, folder: str, url: str) -> list[tuple[dict[str, str], dict[str, str], bytes]]:
-    """All records of a URL. The directory, one row per block, is searched on the driver."""
-    archives, key = Archives(folder), url_key(url)
-    blocks = [tuple(b) for b in directory.orderBy("first_key", "file", "position").collect()]
-    # The key's first capture may end the block before the first one that begins with it.
-    first = max(bisect_left(blocks, key, key=lambda b: b[0]) - 1, 0)
-    found = []
-    for _, file, position, length in blocks[first:bisect_right(blocks, key, key=lambda b: b[0])]:
-        lines = archives.block(file, position, length)
-        same = lines[bisect_left(lines, key, key=lambda x: x[0]):bisect_right(lines, key, key=lambda x: x[0])]
-        found += [parse_record(data) for _, name, at, size in same for data in archives.read(name, [(int(at), int(size))])]
-    return found
+FIRST = itemgetter(0)
 
 
-def read_archives(directory: DataFrame, folder: str) -> DataFrame:
-    """Read every record that the index lists, block by block.
+def able_to_hold(key: str, parts: Sequence[Sequence]) -> Sequence[Sequence]:
+    """Of sorted parts that each begin with their first key, those in which ``key`` can stand, by binary search."""
+    # Its first line may end the part before the first one that begins with it.
+    return parts[max(bisect_left(parts, key, key=FIRST) - 1, 0):bisect_right(parts, key, key=FIRST)]
 
-    Returns ``page_id``, ``url``, ``payload`` (NULL for revisits),
-    ``payload_bytes`` and ``payload_digest`` of the full payload,
-    ``record_type`` and ``refers_to``.
-    """
+
+def record_fields(data: bytes) -> tuple:
+    """A record as a row of :func:`find_captures`; damaged payloads raise an error."""
     def number(urn: str | None) -> int | None:
         name = (urn or "").removeprefix("<urn:page:").removesuffix(">")
         return int(name) if name.removeprefix("-").isdigit() else None
 
+    warc, http, payload = parse_record(data)
+    digest, full = warc["WARC-Payload-Digest"].removeprefix("sha1:"), warc["WARC-Type"] == "response"
+    if full and digest != base64.b32encode(hashlib.sha1(payload).digest()).decode():
+        raise OSError(f"damaged record: {warc['WARC-Record-ID']}")
+    return (number(warc["WARC-Record-ID"]), warc["WARC-Target-URI"], payload if full else None,
+            len(payload) if full else int(http["Content-Length"]), digest, warc["WARC-Type"], number(warc.get("WARC-Refers-To")))
+
+
+def find_captures(index: DataFrame, folder: str, urls: DataFrame, task_bytes: int = 32 << 20) -> DataFrame:
+    """Every record of the given ``urls`` (column ``url``), found through the index.
+
+    The table of index files, one row each, goes to all tasks. A key is sought
+    in it, then in the directory of the file found, which gives the blocks that
+    can hold it. These are dealt out to tasks, so a URL with very many captures
+    is read by many of them. Only such blocks are opened, and of the archives
+    only the records' bytes are read.
+
+    URLs asked for more than once count once, and those never captured give no
+    rows. A NULL URL finds the records without one. Returns ``page_id``,
+    ``url``, ``payload`` (NULL for revisits), ``payload_bytes`` and
+    ``payload_digest`` of the full payload, ``record_type`` and ``refers_to``.
+    """
+    found = sorted(tuple(row) for row in index.select("first_key", "file", "position", "length", "listed_bytes").collect())
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, sum(row[4] for row in found) // task_bytes)
+    index_files = index.sparkSession.sparkContext.broadcast(found)
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"key": pa.array(map(url_key, batch["url"].to_pylist()), pa.string())})
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Keys come in order, so the directory read last serves most of them.
+        directory = lru_cache(2)(Archives(folder).lines)
+        places = ((file, int(at), int(size), key) for batch in batches for key in batch["key"].to_pylist()
+                  for _, file, position, length, _ in able_to_hold(key, index_files.value)
+                  for _, at, size in able_to_hold(key, directory(file, position, length)))
+        yield from as_batches(places, 10_000, {"file": pa.string(), "position": pa.int64(), "length": pa.int64(), "key": pa.string()})
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         archives = Archives(folder)
-        types = (pa.int64(), pa.string(), pa.binary(), pa.int64(), pa.string(), pa.string(), pa.int64())
-        names = ["page_id", "url", "payload", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-        for batch in batches:
-            for block in batch.to_pylist():
+
+        def records() -> Iterator[tuple]:
+            asked = (row for batch in batches for row in zip(*(batch[c].to_pylist() for c in ("file", "position", "length", "key"))))
+            for block, rows in groupby(asked, key=itemgetter(0, 1, 2)):
+                lines = archives.lines(*block)
+                same = [(file, int(at), int(size)) for *_, key in rows for _, file, at, size in
+                        lines[bisect_left(lines, key, key=FIRST):bisect_right(lines, key, key=FIRST)]]
                 # In the order of the files, each of them opened once.
-                lines = sorted((f, int(at), int(size)) for _, f, at, size in archives.block(block["file"], block["position"], block["length"]))
-                rows: list[tuple] = []
-                for file, places in groupby(lines, key=lambda x: x[0]):
-                    for data in archives.read(file, [x[1:] for x in places]):
-                        warc, http, payload = parse_record(data)
-                        full = warc["WARC-Type"] == "response"
-                        digest = "sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode()
-                        if full and digest != warc["WARC-Payload-Digest"]:
-                            raise OSError(f"damaged record in {file}: {warc['WARC-Record-ID']}")
-                        rows.append((number(warc["WARC-Record-ID"]), warc["WARC-Target-URI"], payload if full else None,
-                                     len(payload) if full else int(http["Content-Length"]),
-                                     warc["WARC-Payload-Digest"].removeprefix("sha1:"), warc["WARC-Type"], number(warc.get("WARC-Refers-To"))))
-                        if len(rows) >= 500:
-                            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-                            rows = []
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-
-    return directory.repartition("file", "position").mapInArrow(
-        read, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long")
+                for file, places in groupby(sorted(same), key=FIRST):
+                    yield from map(record_fields, archives.read(file, (place[1:] for place in places)))
+
+        yield from as_batches(records(), 500, {
+            "page_id": pa.int64(), "url": pa.string(), "payload": pa.binary(), "payload_bytes": pa.int64(),
+            "payload_digest": pa.string(), "record_type": pa.string(), "refers_to": pa.int64()})
+
+    return urls.select("url").mapInArrow(keys, "key string").distinct() \
+        .repartitionByRange("key").sortWithinPartitions("key") \
+        .mapInArrow(locate, "file string, position long, length long, key string") \
+        .repartition(tasks, "file", "position").sortWithinPartitions("file", "position", "key") \
+        .mapInArrow(read, "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long")
+
+
+def as_batches(rows: Iterable[tuple], size: int, columns: dict[str, pa.DataType]) -> Iterator[pa.RecordBatch]:
+    for part in batched(rows, size):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*part), columns.values())], list(columns))
 
 
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:
-    """Write all ``pages`` to archives, index them, and read every record back through the index."""
+    """Write all ``pages`` to archives, index them, and read the records of all their URLs back through the index."""
     folder = shared_scratch(spark, "web-archives")
-    directory = write_index(write_archives(read_table(spark, base, "pages"), folder), folder)
-    return read_archives(directory, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    pages = read_table(spark, base, "pages")
+    index = write_index(write_archives(pages, folder), folder)
+    return find_captures(index, folder, pages).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from aerolake.llm import katz_model, near_duplicates, nearest_vectors, quality_neighbours, source_mixing, token_counts, toxicity, web_archives, window_packing
+from aerolake.llm.files import storage
 from aerolake.llm.quality_rules import apply_quality_rules
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -224,16 +225,36 @@ def test_archives_round_trip(spark, scratch):
     pages = [(1, "http://www.b.example/x?q=1", "<p>é</p>"), (2, "http://a.example/", "<p>é</p>"), (3, None, None), (4, "not a url \n", ""),
              (5, "http://b.example/x?q=1", "other"), (None, "http://c.example:99/", "last")]
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
-    directory = web_archives.write_index(web_archives.write_archives(table, scratch), scratch, block_lines=2)
-    got = {r.page_id: r for r in web_archives.read_archives(directory, scratch).collect()}
+    index = web_archives.write_index(web_archives.write_archives(table, scratch), scratch, block_lines=2)
+    rows = web_archives.find_captures(index, scratch, table).collect()
+    got = {r.page_id: r for r in rows}
+    assert len(rows) == len(pages)
     assert {i: (r.record_type, r.refers_to) for i, r in got.items()} == {
         1: ("revisit", 2), 2: ("response", None), 3: ("revisit", 4), 4: ("response", None), 5: ("response", None), None: ("response", None)}
     for i, _, html in pages:
         data = (html or "").encode()
         assert (got[i].payload_bytes, got[i].payload_digest) == (len(data), base64.b32encode(hashlib.sha1(data).digest()).decode())
-    found = web_archives.find_captures(directory, scratch, "https://b.example/x?q=1")
-    assert sorted(w["WARC-Record-ID"] for w, _, _ in found) == ["<urn:page:1>", "<urn:page:5>"]
-    assert web_archives.find_captures(directory, scratch, "http://none.example/") == []
+    asked = spark.createDataFrame([("https://b.example/x?q=1",), ("http://b.example/x?q=1",), ("http://none.example/",)], "url string")
+    assert sorted((r.page_id, r.payload) for r in web_archives.find_captures(index, scratch, asked).collect()) == [(1, None), (5, b"other")]
+
+
+def test_captures_of_one_url_are_found_in_all_their_blocks(spark, scratch):
+    pages = spark.range(300).selectExpr("id AS page_id", "if(id % 3 = 0, 'http://m.example/', concat('http://', id % 7, '.example/', id)) AS url",
+                                        "cast(id % 50 AS string) AS html")
+    index = web_archives.write_index(web_archives.write_archives(pages, scratch), scratch, block_lines=4)
+    hot = web_archives.find_captures(index, scratch, spark.createDataFrame([("http://m.example/",)], "url string"))
+    assert sorted(r.page_id for r in hot.collect()) == list(range(0, 300, 3))
+    assert sorted(r.page_id for r in web_archives.find_captures(index, scratch, pages).collect()) == list(range(300))
+    assert web_archives.find_captures(index, scratch, pages.limit(0)).count() == 0
+
+
+def test_files_are_opened_by_hadoop_names_too(tmp_path):
+    (tmp_path / "a b").mkdir()
+    for folder in (str(tmp_path), f"file:{tmp_path}", f"file://{tmp_path}"):
+        files, root = storage(folder)
+        assert root == str(tmp_path) and files.get_file_info(f"{root}/a b").is_file is False
+    files, root = storage("s3a://bucket/checkpoints?region=eu-central-1")
+    assert (files.type_name, root) == ("s3", "bucket/checkpoints")
 
 
 def test_packing_takes_white_space_of_any_length(spark):
