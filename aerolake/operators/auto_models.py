@@ -1,123 +1,53 @@
-"""Automatic ARIMA, exponential smoothing and Theta models for many series.
-
-Every series meets a grid of candidate parameters, one row each. Array
-functions run a candidate over the series and sum its squared one-step errors.
-What is linear in the errors (a constant, starting level and slope) is solved
-by least squares, so a grid is needed for the dimensionless parameters only
-and the choice doesn't depend on the unit of the series. The candidate with
-the least corrected Akaike criterion wins, within one model always judged on
-the same observations.
-
-All winners forecast by one formula. With R(k) = 1 + d + ... + d^(k-1) for a
-damping d, the h-th forecast is ``start + drift * h + bend * R(h - 1)``, and an
-error's effect j steps later is ``echo + echo_bend * R(j - 1)``.
+"""Automatic ARIMA, exponential smoothing and Theta forecasts of many series.
+
+Series are spread over tasks, one row each. ARIMA and smoothing forms are
+fitted there, series by series (:mod:`aerolake.functions.series_models`).
+Theta has two parameters only: array functions run each series through a grid
+of them, and the pair with the least squared one-step errors wins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-STEP = 0.05
-DAMPINGS = (0.0, 0.8, 0.9, 0.98, 1.0)  # of a trend; 0 is no trend, 1 a lasting one
-NUMBERS = "array<double>"
-
+from aerolake.functions import series_models
+from aerolake.session import ship_by_value
 
-def _dot(a: Column, b: Column) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+# The fits run in Python tasks; send their NumPy helpers with them.
+ship_by_value(series_models)
 
+FITS = {"arima": series_models.arima, "ets": series_models.ets}
+FITTED = "unique_id string, model string, spec string, y_hat array<double>, deviation array<double>"
 
-def _grid(first: int, last: int | Column, step: float = STEP) -> Column:
-    last = F.lit(last) if isinstance(last, int) else last
-    return F.explode(F.transform(F.sequence(F.lit(first), last), lambda i: i * F.lit(step)))
 
+def fitted(series: DataFrame, models: Sequence[str], steps: int) -> DataFrame:
+    """Forecasts of ``models``, keys of :data:`FITS`, with their standard errors and chosen forms."""
+    chosen = {model: FITS[model] for model in models}
 
-def _constant(value: float) -> Column:
-    return F.transform("y", lambda _: F.lit(value))
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [(name, model, fit(np.array(y, float), steps)) for name, y in zip(batch["unique_id"], batch["y"]) for model, fit in chosen.items()]
+            yield pd.DataFrame([(name, model, f.spec, f.forecast, f.deviation) for name, model, f in found],
+                               columns=["unique_id", "model", "spec", "y_hat", "deviation"])
 
+    return series.select("unique_id", "y").mapInPandas(fit, FITTED)
 
-def arima(series: DataFrame) -> DataFrame:
-    """ARIMA(p, d, q) with a constant, each of p, d and q 0 or 1.
 
-    Deviations before the first observation count as 0, and errors from the
-    second observation on are compared, which differenced series have too. The
-    forecast's constant is then fitted to all observations.
-    """
-    def errors(values: Column) -> Column:
-        start = F.struct(F.lit(0.0).alias("value"), F.lit(0.0).alias("error"), F.array().cast(NUMBERS).alias("all"))
+def _dot(a: Column, b: Column) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
 
-        def step(before: Column, value: Column) -> Column:
-            error = value - F.col("ar") * before["value"] - F.col("ma") * before["error"]
-            return F.struct(value.alias("value"), error.alias("error"), F.concat(before["all"], F.array(error)).alias("all"))
 
-        return F.aggregate(values, start, step, lambda done: done["all"])
+def theta(series: DataFrame, steps: int) -> DataFrame:
+    """Theta method: the trend line, and the smoothed series with its distance from that line stretched by theta.
 
-    changes = F.zip_with(F.slice("y", F.lit(2), F.size("y") - 1), F.slice("y", F.lit(1), F.size("y") - 1), lambda a, b: a - b)
-    counted = F.size("y") - 1
-    rows = (
-        series.withColumn("d", F.explode(F.array(F.lit(0), F.lit(1))))
-        .withColumn("w", F.when(F.col("d") == 0, F.col("y")).otherwise(changes))
-        .withColumn("ar", _grid(-19, 19)).withColumn("ma", _grid(-19, 19))
-        .withColumn("raw", errors(F.col("w"))).withColumn("unit", errors(F.transform("w", lambda _: F.lit(1.0))))
-        .withColumn("a", F.slice("raw", -counted, counted)).withColumn("b", F.slice("unit", -counted, counted))
-        .withColumn("common", _dot(F.col("a"), F.col("b")) / _dot(F.col("b"), F.col("b")))
-        .withColumn("compared", F.zip_with("a", "b", lambda a, b: a - F.col("common") * b))
-        .withColumn("c", _dot(F.col("raw"), F.col("unit")) / _dot(F.col("unit"), F.col("unit")))
-        .withColumn("e", F.zip_with("raw", "unit", lambda a, b: a - F.col("c") * b))
-    )
-    p, q = (F.col("ar") != 0).cast("int"), (F.col("ma") != 0).cast("int")
-    # The next value's distance from the constant, which then fades with the autoregression.
-    ahead = F.col("ar") * (F.element_at("w", -1) - F.col("c")) + F.col("ma") * F.element_at("e", -1)
-    both, level = F.col("ar") + F.col("ma"), F.col("d") == 0
-    fade = F.when(level, F.col("ar") - 1).otherwise(F.col("ar"))
-    return rows.withColumn("ahead", ahead).select(
-        "unique_id", "y", F.format_string("ARIMA(%d,%d,%d)%s", p, "d", q, F.when(level, "").otherwise(" with drift")).alias("spec"),
-        (p + q + 2).alias("k"), counted.alias("n"), _dot(F.col("compared"), F.col("compared")).alias("sse"),
-        F.size("e").alias("fit_n"), _dot(F.col("e"), F.col("e")).alias("fit_sse"), F.col("ar").alias("damping"),
-        (F.when(level, F.col("c")).otherwise(F.element_at("y", -1)) + F.col("ahead")).alias("start"),
-        F.when(level, 0.0).otherwise(F.col("c")).alias("drift"), (F.col("ahead") * fade).alias("bend"),
-        (F.when(level, 0.0).otherwise(1.0) + both).alias("echo"), (both * fade).alias("echo_bend"))
-
-
-def smoothing(series: DataFrame) -> DataFrame:
-    """Exponential smoothing with additive errors: no trend, a lasting or a damped one."""
-    def run(values: Column, level: Column, slope: Column) -> Column:
-        start = F.struct(level.alias("level"), slope.alias("slope"), F.array().cast(NUMBERS).alias("errors"))
-
-        def step(before: Column, value: Column) -> Column:
-            expected = before["level"] + F.col("damping") * before["slope"]
-            error = value - expected
-            return F.struct((expected + F.col("alpha") * error).alias("level"),
-                            (F.col("damping") * before["slope"] + F.col("beta") * error).alias("slope"),
-                            F.concat(before["errors"], F.array(error)).alias("errors"))
-
-        return F.aggregate(values, start, step)
-
-    zero, one = F.lit(0.0), F.lit(1.0)
-    trend = F.col("damping") > 0
-    steps = F.when(trend, F.round(F.col("alpha") / STEP).cast("int")).otherwise(0)
-    rows = (
-        series.withColumn("damping", F.explode(F.array(*map(F.lit, DAMPINGS))))
-        .withColumn("alpha", _grid(0, 19)).withColumn("beta", _grid(0, steps))
-        .withColumn("e", run(F.col("y"), zero, zero)["errors"])
-        .withColumn("g", run(_constant(0.0), one, zero)["errors"]).withColumn("h", run(_constant(0.0), zero, one)["errors"])
-        .withColumns({a + b: _dot(F.col(a), F.col(b)) for a, b in ("gg", "gh", "hh", "ge", "he")})
-        # Errors are e + level * g + slope * h; these two make their squares least.
-        .withColumn("slope0", F.when(trend, F.expr("(gh * ge - gg * he) / nullif(gg * hh - gh * gh, 0)")).otherwise(0.0))
-        .withColumn("level0", F.expr("-(ge + slope0 * gh) / gg"))
-        .withColumn("last", run(F.col("y"), F.col("level0"), F.col("slope0")))
-    )
-    bend, echo_bend = F.col("damping") * F.col("last.slope"), F.col("beta") * F.col("damping")
-    return rows.select(
-        "unique_id", "y", F.when(~trend, "ETS(A,N,N)").when(F.col("damping") < 1, "ETS(A,Ad,N)").otherwise("ETS(A,A,N)").alias("spec"),
-        F.when(~trend, 3).when(F.col("damping") < 1, 6).otherwise(5).alias("k"), F.size("y").alias("n"),
-        _dot(F.col("last.errors"), F.col("last.errors")).alias("sse"), "damping",
-        (F.col("last.level") + bend).alias("start"), zero.alias("drift"), (bend * F.col("damping")).alias("bend"),
-        (F.col("alpha") + echo_bend).alias("echo"), (echo_bend * F.col("damping")).alias("echo_bend"))
-
-
-def theta(series: DataFrame) -> DataFrame:
-    """Theta method: the trend line, and the smoothed series with its distance from that line stretched by theta."""
+    Of equally good pairs the least stretched and smoothed wins. Columns as
+    those of :func:`fitted`.
+    """
     def smoothed(values: Column) -> Column:
         start = F.struct(F.element_at(values, 1).alias("level"), F.lit(0.0).alias("sse"))
         return F.aggregate(values, start, lambda before, value: F.struct(
@@ -125,59 +55,23 @@ def theta(series: DataFrame) -> DataFrame:
             (before["sse"] + (value - before["level"]) * (value - before["level"])).alias("sse")))
 
     n, places = F.size("y"), F.transform("y", lambda _, i: (i + 1).cast("double"))
-    middle, mean = (n + 1) / 2, _dot(F.col("y"), _constant(1.0)) / n
+    middle, mean = (n + 1) / 2, _dot(F.col("y"), F.transform("y", lambda _: F.lit(1.0))) / n
     rows = (
         series.withColumn("b", (_dot(F.col("y"), places) - n * middle * mean) / (n * (n * n - 1) / 12))
         .withColumn("a", mean - F.col("b") * middle)
-        .withColumn("theta", F.explode(F.transform(F.sequence(F.lit(4), F.lit(40)), lambda i: i / 4))).withColumn("alpha", _grid(1, 19))
+        .withColumn("theta", F.explode(F.transform(F.sequence(F.lit(4), F.lit(40)), lambda i: i / 4)))
+        .withColumn("alpha", F.explode(F.transform(F.sequence(F.lit(1), F.lit(19)), lambda i: i / 20)))
         .withColumn("z", F.transform("y", lambda y, i: F.col("theta") * y + (1 - F.col("theta")) * (F.col("a") + F.col("b") * (i + 1))))
         .withColumn("last", smoothed(F.col("z")))
     )
+    # A perfect fit counts as a tiny error, relative to the series.
+    error = F.greatest(F.col("last.sse") / (F.col("theta") * F.col("theta")), _dot(F.col("y"), F.col("y")) * 1e-16)
     share = 1 - 1 / F.col("theta")
-    return rows.select(
-        "unique_id", "y", F.format_string("Theta(theta=%.2f)", "theta").alias("spec"), F.lit(3).alias("k"), (n - 1).alias("n"),
-        (F.col("last.sse") / (F.col("theta") * F.col("theta"))).alias("sse"), F.lit(0.0).alias("damping"),
-        (share * (F.col("a") + F.col("b") * n) + F.col("last.level") / F.col("theta")).alias("start"),
-        (share * F.col("b")).alias("drift"), F.lit(0.0).alias("bend"), F.col("alpha").alias("echo"), F.lit(0.0).alias("echo_bend"))
-
-
-CANDIDATES = {"arima": arima, "ets": smoothing, "theta": theta}
-
-
-def best_candidates(series: DataFrame, model: str) -> DataFrame:
-    """The winning form of ``model`` for each series (``unique_id``, ``y`` in order), with its forecast formula.
-
-    A perfect fit counts as a tiny error, relative to the series, so that the
-    form with the fewest parameters wins. Series too short for the criterion
-    take that form as well. Forms whose starting values can't be solved have
-    no error sum and never win.
-    """
-    least = _dot(F.col("y"), F.col("y")) * 1e-16 + 1e-200
-    room = F.col("n") - F.col("k") - 1
-    score = F.when((room > 0) & F.col("sse").isNotNull(), F.col("n") * F.log(F.greatest("sse", least) / F.col("n")) + 2 * F.col("k") * (1 + (F.col("k") + 1) / room)) \
-        .otherwise(F.lit(float("inf")))
-    candidates = CANDIDATES[model](series)
-    # Bands rest on the errors of the final fit, where that isn't the one compared.
-    fit = [F.col(f"fit_{c}" if f"fit_{c}" in candidates.columns else c).alias(f"fit_{c}") for c in ("n", "sse")]
-    formula = ["spec", "n", "damping", "start", "drift", "bend", "echo", "echo_bend", *fit]
-    judged = candidates.select("unique_id", F.struct(score.alias("score"), "k", "sse", *formula).alias("form"))
-    return judged.groupBy("unique_id").agg(F.min("form").alias("form")).select("unique_id", F.lit(model).alias("model"), "form.*")
-
-
-def forecasts(best: DataFrame, dates: Column, z: float) -> DataFrame:
-    """Point forecasts for ``dates``, an array, with bands of ``z`` standard errors."""
-    def powers(k: Column) -> Column:
-        return F.when(F.col("damping") == 1, k.cast("double")).otherwise((1 - F.pow("damping", k)) / (1 - F.col("damping")))
-
-    def echo(j: Column) -> Column:
-        return F.col("echo") + F.col("echo_bend") * powers(j - 1)
-
-    h = F.col("place") + 1
-    earlier = F.filter(F.sequence(F.lit(0), F.col("place")), lambda j: j > 0)
-    spread = F.aggregate(earlier, F.lit(1.0), lambda total, j: total + echo(j) * echo(j))
-    variance = F.col("fit_sse") / F.greatest(F.col("fit_n") - F.col("k") + 1, F.lit(1))
-    rows = best.select("*", F.posexplode(dates).alias("place", "ds")) \
-        .withColumn("y_hat", F.col("start") + F.col("drift") * h + F.col("bend") * powers(F.col("place"))) \
-        .withColumn("half", z * F.sqrt(variance * spread))
-    return rows.select("unique_id", "model", "spec", "ds", "y_hat", (F.col("y_hat") - F.col("half")).alias("lo_90"),
-                       (F.col("y_hat") + F.col("half")).alias("hi_90"))
+    form = F.struct(error.alias("sse"), "theta", "alpha", (share * F.col("b")).alias("drift"), n.alias("n"),
+                    (share * (F.col("a") + F.col("b") * n) + F.col("last.level") / F.col("theta")).alias("start"))
+    ahead = F.sequence(F.lit(1), F.lit(steps))
+    variance = F.col("sse") / F.greatest(F.col("n") - 3, F.lit(1))
+    return rows.groupBy("unique_id").agg(F.min(form).alias("form")).select("unique_id", "form.*").select(
+        "unique_id", F.lit("theta").alias("model"), F.format_string("Theta(theta=%.2f)", "theta").alias("spec"),
+        F.transform(ahead, lambda h: F.col("start") + F.col("drift") * h).alias("y_hat"),
+        F.transform(ahead, lambda h: F.sqrt(variance * (1 + (h - 1) * F.col("alpha") * F.col("alpha")))).alias("deviation"))

@@ -3,8 +3,8 @@
 Series are built from the monthly silver aggregate (overall and per carrier)
 and are tiny: one row per series and month. Closed-form models (the
 training mean, smoothing with a fixed weight) are plain Spark aggregations
-and higher-order functions. Automatic models compare candidate parameters as
-rows (:mod:`aerolake.operators.auto_models`).
+and higher-order functions. Automatic models are fitted series by series
+(:mod:`aerolake.operators.auto_models`).
 """
 
 from __future__ import annotations
@@ -153,9 +153,15 @@ def fitted_forecasts(split: DataFrame, models: Sequence[str] = ("arima", "ets",
     """
     series = _train_arrays(split).groupBy("unique_id").agg(F.array_sort(F.collect_list(F.struct("ds", "y"))).alias("points")) \
         .select("unique_id", F.col("points.y").alias("y")).where(F.size("y") >= 3)
-    best = reduce(DataFrame.unionByName, [auto_models.best_candidates(series, model) for model in models])
-    dates = F.sequence(F.lit(HORIZON_START), F.lit(HORIZON_END), F.expr("INTERVAL 1 MONTH"))
-    return auto_models.forecasts(best, dates, z)
+    dates = [day.date() for day in pd.date_range(HORIZON_START, HORIZON_END, freq="MS")]
+    fits = [m for m in models if m in auto_models.FITS]
+    found = [auto_models.fitted(series, fits, len(dates))] if fits else []
+    if "theta" in models:
+        found.append(auto_models.theta(series, len(dates)))
+    rows = reduce(DataFrame.unionByName, found).select(
+        "unique_id", "model", "spec", F.inline(F.arrays_zip(F.array(*map(F.lit, dates)).alias("ds"), "y_hat", "deviation")))
+    half = z * F.col("deviation")
+    return rows.select("unique_id", "model", "spec", "ds", "y_hat", (F.col("y_hat") - half).alias("lo_90"), (F.col("y_hat") + half).alias("hi_90"))
 
 
 def test_mae(split: DataFrame, forecasts: DataFrame) -> DataFrame:

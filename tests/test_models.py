@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aerolake.functions import smoothing, stats
-from aerolake.operators import auto_models, forecast, regression
+from aerolake.functions import series_models, smoothing, stats
+from aerolake.operators import forecast, regression
 from aerolake.plans import models
 from conftest import data_dir
 
@@ -154,10 +154,9 @@ def test_noise_is_forecast_by_its_mean_in_every_unit(spark):
         assert first["arima", i]["y_hat"] == pytest.approx(np.mean(noise[i]))
 
 
-def test_smoothing_is_the_best_of_its_grid(spark):
+def test_smoothing_beats_a_grid_of_parameters():
     y = np.array([20, 23, 19, 25, 24, 28, 27, 26, 31], float)
-    series = spark.createDataFrame([("s", y.tolist())], "unique_id string, y array<double>")
-    found = {r["spec"]: r["sse"] for r in auto_models.smoothing(series).groupBy("spec").agg(F.min("sse").alias("sse")).collect()}
+    found = {f.spec: f.criterion for f in series_models.smoothing_forms(y, 3)}
 
     def errors(alpha, beta, damping, values, level, slope):
         out = []
@@ -168,16 +167,67 @@ def test_smoothing_is_the_best_of_its_grid(spark):
         return np.array(out)
 
     best = {}
-    for damping in auto_models.DAMPINGS:
-        spec = "ETS(A,N,N)" if not damping else "ETS(A,A,N)" if damping == 1 else "ETS(A,Ad,N)"
+    for damping in (0.0, 0.8, 0.9, 0.98, 1.0):
+        spec, k = ("ETS(A,N,N)", 3) if not damping else ("ETS(A,A,N)", 5) if damping == 1 else ("ETS(A,Ad,N)", 6)
         for i in range(20):
             for j in range(i + 1 if damping else 1):
                 how = i / 20, j / 20, damping
                 starts = np.stack([errors(*how, 0 * y, 1, 0), errors(*how, 0 * y, 0, 1)], 1)
                 plain = errors(*how, y, 0, 0)
                 left = plain - starts @ np.linalg.lstsq(starts, plain, rcond=None)[0]
-                best[spec] = min(best.get(spec, np.inf), left @ left)
-    assert found == pytest.approx(best)
+                criterion = 9 * np.log(left @ left / 9) + 2 * k * (1 + (k + 1) / (9 - k - 1))
+                best[spec] = min(best.get(spec, np.inf), criterion)
+    for spec, criterion in best.items():
+        assert found[spec] <= criterion + 1e-6
+    assert set(found) == {f"ETS({error},{trend},N)" for error in "AM" for trend in ("N", "A", "Ad")}
+
+
+def test_errors_that_grow_with_the_level_are_relative():
+    rng = np.random.default_rng(2)
+    level, y = 10.0, []
+    for _ in range(120):
+        noise = rng.normal(0, 0.15)
+        y.append(level * (1 + noise))
+        level *= 1 + 0.6 * noise
+    assert series_models.ets(np.array(y), 3).spec.startswith("ETS(M")
+    assert all(f.spec.startswith("ETS(A") for f in series_models.smoothing_forms(np.array(y) - 30, 3))
+
+
+def test_kalman_likelihood_is_that_of_the_covariance_matrix():
+    ar, ma, n = np.array([[0.5, 0.3]]), np.array([[0.4]]), 12
+    effects = np.zeros(2000)  # of one shock, ever later
+    for j in range(2000):
+        effects[j] = (j == 0) + (j == 1) * 0.4 + sum(c * effects[j - i] for i, c in enumerate(ar[0], 1) if j >= i)
+    shared = [effects[:len(effects) - lag] @ effects[lag:] for lag in range(n)]
+    covariance = np.array([[shared[abs(i - j)] for j in range(n)] for i in range(n)])
+    y = np.random.default_rng(1).normal(size=n)
+    found = series_models.kalman(np.stack([y, np.ones(n)], 1), ar, ma)
+    assert (found.errors[:, 0, 0] ** 2).sum() == pytest.approx(y @ np.linalg.solve(covariance, y))
+    assert np.log(found.variances).sum() == pytest.approx(np.linalg.slogdet(covariance)[1])
+    ones = np.ones(n)
+    assert series_models.constant(found.errors)[0][0] == pytest.approx(
+        (ones @ np.linalg.solve(covariance, y)) / (ones @ np.linalg.solve(covariance, ones)))
+
+
+def test_arima_finds_a_simulated_process():
+    rng = np.random.default_rng(4)
+    y = np.zeros(260)
+    for i in range(2, len(y)):
+        y[i] = 0.3 * y[i - 1] + 0.6 * y[i - 2] + rng.normal()
+    y = y[60:] + 50
+    fit = series_models.arima(y, 2)
+    first = 50 + 0.3 * (y[-1] - 50) + 0.6 * (y[-2] - 50)
+    assert int(fit.spec[6]) + int(fit.spec[10]) >= 2
+    assert fit.forecast == pytest.approx([first, 50 + 0.3 * (first - 50) + 0.6 * (y[-1] - 50)], abs=0.4)
+    assert fit.deviation == pytest.approx([1, math.sqrt(1 + 0.3 ** 2)], rel=0.1)
+
+
+def test_short_and_flat_series_take_the_simplest_forms():
+    for y in ([1, 2, 3], [5, 5, 5], [0] * 9):
+        for fit, spec in ((series_models.arima, "ARIMA(0,0,0)"), (series_models.ets, "ETS(A,N,N)")):
+            found = fit(np.array(y, float), 4)
+            assert found.spec == spec and np.isfinite([*found.forecast, *found.deviation]).all()
+            assert found.forecast[0] == pytest.approx(np.mean(y))
 
 
 def test_mae_ranks(spark):
