@@ -42,7 +42,7 @@ def load_flights_csv(spark: SparkSession, root: str, table: str = f"{BRONZE_DB}.
 
 def read_flights_head(spark: SparkSession, root: str, n: int = 500_000) -> DataFrame:
     """The first ``n`` flight rows of passing deliveries in file order, numbered."""
-    return landing.head_rows(landing.read_landing(spark, root), n)
+    return landing.head_rows(spark, root, n)
 
 
 def _audit_sql() -> str:

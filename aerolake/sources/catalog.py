@@ -141,14 +141,30 @@ def register_parquet_table(spark: SparkSession, table: str, location: str,
                            schema_ddl: str, partition_by: list[str]) -> None:
     """Register existing Parquet files as a table and discover its partitions, if it has some.
 
-    Any previous registration is dropped first; the tables here are
-    external, so dropping one leaves its files in place.
+    The new entry is completed under a name of its own. Only then does it take
+    the place of the old one, which comes back if that fails, also if the job
+    was stopped in between and runs again. The tables here are external, so
+    dropping an entry leaves its files in place.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    new, old = f"{table}__new", f"{table}__old"
+    if spark.catalog.tableExists(old) and not spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {old} RENAME TO {table}")
+    for left in (new, old):
+        spark.sql(f"DROP TABLE IF EXISTS {left}")
     parts = f"PARTITIONED BY ({', '.join(partition_by)}) " if partition_by else ""
-    spark.sql(f"CREATE TABLE {table} ({schema_ddl}) USING parquet {parts}LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE {new} ({schema_ddl}) USING parquet {parts}LOCATION '{location}'")
     if partition_by:
-        spark.catalog.recoverPartitions(table)
+        spark.catalog.recoverPartitions(new)
+    replaces = spark.catalog.tableExists(table)
+    if replaces:
+        spark.sql(f"ALTER TABLE {table} RENAME TO {old}")
+    try:
+        spark.sql(f"ALTER TABLE {new} RENAME TO {table}")
+    except Exception:
+        if replaces:
+            spark.sql(f"ALTER TABLE {old} RENAME TO {table}")
+        raise
+    spark.sql(f"DROP TABLE IF EXISTS {old}")
 
 
 def list_layer_tables(spark: SparkSession, databases: list[str] | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ column by header name, case-insensitively, in any order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolake.operators.joins import broadcast_if_small
@@ -63,13 +63,30 @@ class Landing:
         self.headers = headers
 
 
-def scan_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Every line under ``root`` with its delivery and scan coordinates."""
+def last_delivery_within(spark: SparkSession, root: str, size: int) -> tuple[Row | None, bool]:
+    """The delivery in which the first ``size`` bytes under ``root`` end, and whether it is the last of all.
+
+    Deliveries count in order of file name and landing time. Files are listed, not opened.
+    """
+    before = Window.orderBy(*DELIVERY).rowsBetween(Window.unboundedPreceding, -1)
+    listed = (
+        spark.read.schema("path string, modificationTime timestamp, length long, content binary, landed_at string, file_name string")
+        .format("binaryFile").option("basePath", root).load(root)
+        .groupBy(*DELIVERY).agg(F.sum("length").alias("size"))
+        .select(F.struct(*DELIVERY).alias("delivery"), F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    )
+    found = listed.agg(F.max(F.when(F.col("start") < size, F.col("delivery"))).alias("reached"), F.max("delivery").alias("end")).first()
+    return found["reached"], found["reached"] == found["end"]
+
+
+def scan_landing(spark: SparkSession, root: str, last: Row | None = None) -> DataFrame:
+    """Every line under ``root`` with its delivery and scan coordinates, up to the delivery ``last`` if given."""
+    files = spark.read.schema("value string, landed_at string, file_name string").option("basePath", root).text(root)
+    if last:
+        name, landed = last
+        files = files.where((F.col("file_name") < name) | ((F.col("file_name") == name) & (F.col("landed_at") <= landed)))
     return (
-        spark.read.schema("value string, landed_at string, file_name string")
-        .option("basePath", root)
-        .text(root)
-        .select(
+        files.select(
             "file_name",
             parse_landed_at(F.col("landed_at")).alias("landed_at"),
             F.col("_metadata.file_path").alias("_path"),
@@ -109,9 +126,9 @@ def landing_from_scan(raw: DataFrame) -> Landing:
     return Landing(lines, header_table(firsts))
 
 
-def read_landing(spark: SparkSession, root: str) -> Landing:
-    """Numbered lines and delivery headers of the landing area at ``root``."""
-    return landing_from_scan(scan_landing(spark, root))
+def read_landing(spark: SparkSession, root: str, last: Row | None = None) -> Landing:
+    """Numbered lines and delivery headers of the landing area at ``root``, up to the delivery ``last`` if given."""
+    return landing_from_scan(scan_landing(spark, root, last))
 
 
 def read_landed_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -258,20 +275,29 @@ class DeliveryRejected(RuntimeError):
     """At least one delivery failed the ingest checks; nothing was written."""
 
 
-def head_rows(landing: Landing, n: int = 500_000) -> DataFrame:
+# About what a flight's line takes; only sets how many files are tried first.
+LINE_BYTES = 120
+
+
+def head_rows(spark: SparkSession, root: str, n: int = 500_000) -> DataFrame:
     """The first ``n`` data lines of passing deliveries, ordered by file, landing, line.
 
-    Positions come from per-delivery line counts and a running total over
-    deliveries (one row each), not from sorting lines; lines beyond ``n``
-    are dropped by a filter on the position.
+    Reads as many deliveries, from the first on, as should hold ``n`` lines by
+    their size, and four times as much for as long as too few lines pass. Later
+    files are listed, but not opened. Positions come from the deliveries' line
+    counts and their running total, not from sorting lines.
     """
-    audit = audit_deliveries(landing).where("passed")
     order = Window.orderBy(*DELIVERY).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = audit.select(
-        *DELIVERY, F.coalesce(F.sum("data_lines").over(order), F.lit(0)).alias("_offset")
-    )
-    bound = bound_lines(landing).join(broadcast_if_small(offsets.cache()), DELIVERY)
+    size = n * LINE_BYTES
+    while True:
+        last, complete = last_delivery_within(spark, root, size)
+        landing = read_landing(spark, root, last)
+        offsets = audit_deliveries(landing).where("passed").select(
+            *DELIVERY, "data_lines", F.coalesce(F.sum("data_lines").over(order), F.lit(0)).alias("_offset")).cache()
+        if complete or (offsets.agg(F.sum("data_lines")).first()[0] or 0) >= n:
+            break
+        offsets.unpersist()
+        size *= 4
+    bound = bound_lines(landing).join(broadcast_if_small(offsets.drop("data_lines").where(F.col("_offset") < n)), DELIVERY)
     pos = (F.col("_offset") + F.col("line_no") - 1).cast("bigint")
-    return bound.select(pos.alias("row_position"), *parsed_columns()).where(
-        F.col("row_position") <= n
-    )
+    return bound.select(pos.alias("row_position"), *parsed_columns()).where(F.col("row_position") <= n)

@@ -142,3 +142,21 @@ def test_line_numbers_survive_file_splits(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
         spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_head_opens_only_the_files_that_hold_it(spark, scratch):
+    good, bad = [HEADER] + [line(record())] * 40, [HEADER] + [line(record(month=""))] * 40
+    root = landed(spark, scratch, [("a.csv", T0, good), ("b.csv", T0, bad), *((f"c{i:02}.csv", T0, good) for i in range(12))])
+    folder = f"{root}/landed_at=2015-01-01 00%3A00%3A00.000000/file_name=z.csv"
+    os.makedirs(folder)
+    with open(f"{folder}/part.csv.gz", "wb") as f:
+        f.write(b"made up for this test: no archive, so reading it fails")
+    assert [r["row_position"] for r in ingest.read_flights_head(spark, root, 30).orderBy("row_position").collect()] == list(range(1, 31))
+    # The second file fails its checks, so more are tried.
+    assert ingest.read_flights_head(spark, root, 50).count() == 50
+    with pytest.raises(Exception):
+        ingest.read_flights_head(spark, root, 1000).count()
+    last, complete = landing.last_delivery_within(spark, root, 1)
+    assert last["file_name"] == "a.csv" and not complete
+    plan = landing.scan_landing(spark, root, last)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [(" in plan and "a.csv" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]

@@ -184,3 +184,30 @@ def test_relational_round_trip(spark):
         spark, flights.withColumn("airline", F.lit("ZZ")), airlines, airports, url)
     assert {r["rule"]: r["violations"] for r in refused.collect()}["foreign_key"] == 50
     assert jdbc.read_query(spark, url, "SELECT COUNT(*) AS n FROM flights").first()["n"] == 50
+
+
+@pytest.mark.parametrize("partition_by", [[], ["k"]])
+def test_a_failed_switch_leaves_the_old_table(spark, lake_root, monkeypatch, partition_by):
+    catalog.ensure_databases(spark, lake_root)
+    table = f"{catalog.WORK_DB}.switched_{len(partition_by)}"
+    catalog.replace_table(spark.range(10).selectExpr("id", "id % 3 AS k"), table, lake_root, partition_by)
+    run = type(spark).sql
+
+    def failing(at):
+        def sql(session, text, *args, **kwargs):
+            if text.startswith(at):
+                raise OSError("made up for this test: the catalog is away")
+            return run(session, text, *args, **kwargs)
+        return sql
+
+    for at in (f"CREATE TABLE {table}", f"ALTER TABLE {table} RENAME", f"ALTER TABLE {table}__new"):
+        monkeypatch.setattr(type(spark), "sql", failing(at))
+        with pytest.raises(OSError):
+            catalog.replace_table(spark.range(5).selectExpr("id", "id AS k"), table, lake_root, partition_by)
+        monkeypatch.undo()
+        assert spark.table(table).count() == 10
+    # A job that stopped between the two renames left the old table under its other name.
+    spark.sql(f"ALTER TABLE {table} RENAME TO {table}__old")
+    catalog.replace_table(spark.range(5).selectExpr("id", "'x' AS k"), table, lake_root, partition_by)
+    assert spark.table(table).where("k = 'x'").count() == 5
+    assert not spark.catalog.tableExists(f"{table}__old") and not spark.catalog.tableExists(f"{table}__new")
