@@ -33,6 +33,9 @@ _SPLIT[[*b".,;:!?\n\x0b\x0c\r"]] = _PIECE_END
 TEXT_BYTES = 4 << 20
 TILE = 1024
 PAIRS_AT_ONCE = 4 << 20
+# Stored ids come in short rows: readers hold thousands of rows at a time, whatever their length.
+ROW_IDS = 512
+ROWS_AT_ONCE = 1 << 16
 # Ids from here on are hashes of phrases without a number.
 HASHED = 1 << 62
 
@@ -87,6 +90,20 @@ def count_pairs(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[np.ndarra
         yield left[first], right[first], np.diff(first, append=len(left))
 
 
+def in_rows(ids: np.ndarray) -> pa.Array:
+    """The ids as rows of about ROW_IDS, each beginning with the -1 before a run, so that no run is torn."""
+    opens = np.flatnonzero(ids == -1)
+    first = opens[np.flatnonzero(np.diff(opens // ROW_IDS, prepend=-1))]
+    at = np.append(first, len(ids)).astype(np.int32) * 8
+    return pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(at), pa.py_buffer(ids)])
+
+
+def from_rows(column: pa.Array) -> Iterator[np.ndarray]:
+    """The ids of consecutive rows, about TEXT_BYTES at a time."""
+    for _, _, data, _ in slices(column, TEXT_BYTES, lower=False):
+        yield data.view(np.int64)
+
+
 def text_at(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
     """The text between each start and end."""
     lengths = ends - starts
@@ -180,7 +197,7 @@ def mine_phrases(docs: DataFrame, *, least: int = 100, longest: int = 5, top: in
                 opens = ~follows[kept]
                 out = np.full(len(kept) + int(opens.sum()), -1)
                 out[np.arange(len(kept)) + np.cumsum(opens)] = ids[kept]
-                yield pa.record_batch({"ids": pa.array([out.tobytes()], pa.binary())})
+                yield pa.record_batch({"ids": in_rows(out)})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pairs of phrases that begin at neighbouring words, of the greatest length that has numbers."""
@@ -188,12 +205,13 @@ def mine_phrases(docs: DataFrame, *, least: int = 100, longest: int = 5, top: in
             ids = np.concatenate(waiting)
             both = np.flatnonzero((ids[:-1] >= 0) & (ids[1:] >= 0))
             for left, right, n in count_pairs(ids[both], ids[both + 1]):
-                yield pa.record_batch({"left": left, "right": right, "n": n})
+                found = pa.record_batch({"left": left, "right": right, "n": n})
+                for first in range(0, len(n), ROWS_AT_ONCE):
+                    yield found.slice(first, ROWS_AT_ONCE)
 
         waiting, lengths = [np.full(1, -1)], [Numbers(**x.value) for x in known[1:]]
         for batch in batches:
-            for row in batch["ids"]:
-                ids = np.frombuffer(row.as_py(), np.int64)
+            for ids in from_rows(batch["ids"]):
                 for numbers in lengths:
                     ids = numbers.longer(ids)
                 waiting.append(ids)

@@ -12,7 +12,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from aerolake.llm.phrase_mining import count_pairs, mine_phrases
+from aerolake.llm.phrase_mining import ROW_IDS, count_pairs, from_rows, in_rows, mine_phrases
 from aerolake.llm.target_resampling import CrcShifts, resample_towards
 from aerolake.llm.weighted_fingerprints import WeightedSampler, fingerprint_documents, likeness
 
@@ -105,6 +105,16 @@ def test_phrases_equal_a_count_of_everything(docs, rows, options):
     assert got == phrases_of(rows, **options) and len(got) > 10
 
 
+def test_ids_are_stored_in_short_rows_that_tear_no_run():
+    runs = [np.r_[-1, np.arange(n)] for n in np.random.default_rng(3).integers(2, 60, 5000)]
+    ids = np.concatenate(runs)
+    rows = in_rows(ids)
+    sizes = [len(r.as_py()) // 8 for r in rows]
+    assert max(sizes) < ROW_IDS + 120 and all(np.frombuffer(r.as_py(), np.int64)[0] == -1 for r in rows)
+    assert (np.concatenate([*from_rows(rows[:7]), *from_rows(rows[7:])]) == ids).all()
+    assert len(in_rows(ids[:0])) == 0
+
+
 def test_no_phrases(docs):
     assert mine_phrases(docs.where("false")).count() == 0
     assert mine_phrases(docs, least=10**6).count() == 0
