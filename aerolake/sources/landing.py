@@ -146,31 +146,33 @@ def _unquote(c: Column) -> Column:
 
 def split_fields(lines: DataFrame) -> DataFrame:
     """Lines with ``fields``: the line without a trailing CR, split on commas, unquoted."""
+    fields = F.split(_strip_cr(F.col("line")), ",", -1)
     return lines.withColumn(
-        "fields", F.transform(F.split(_strip_cr(F.col("line")), ",", -1), _unquote)
+        "fields", F.when(F.contains("line", F.lit('"')), F.transform(fields, _unquote)).otherwise(fields)
     )
 
 
 def header_table(first_lines: DataFrame) -> DataFrame:
-    """One row per delivery: its header fields in lower case and whether they are valid.
+    """One row per delivery: its header fields in lower case, where each flight column stands and whether they are valid.
 
     ``first_lines`` holds (file_name, landed_at, line) with the first line of
     every delivery. The header is valid when it holds exactly the 31 flight
-    column names, case-insensitive, in any order.
+    column names, case-insensitive, in any order. ``positions`` are 1-based,
+    in the order of the flight columns; 0 stands for a column that is missing.
     """
     names = F.array(*[F.lit(n) for n in sorted(FLIGHT_NAMES)])
     lowered = F.transform(F.col("fields"), F.lower)
     return split_fields(first_lines).select(
         *DELIVERY,
         lowered.alias("header"),
+        F.array(*[F.array_position(lowered, F.lit(n)).cast("int") for n in FLIGHT_NAMES]).alias("positions"),
         (F.array_sort(lowered) == names).alias("header_ok"),
     ).cache()
 
 
 def _field(name: str) -> Column:
-    """The raw text of column ``name`` on a line, found by header position."""
-    pos = F.array_position(F.col("header"), F.lit(name))
-    return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
+    """The raw text of column ``name`` on a bound line."""
+    return F.col("texts")[FLIGHT_NAMES.index(name)]
 
 
 # What counts as an integer: digits, with a sign or a zero fraction at most.
@@ -185,14 +187,15 @@ def _integer_ok(raw: Column, type_name: str) -> Column:
 
 
 def bound_lines(landing: Landing) -> DataFrame:
-    """Data lines joined with their delivery's header and split into fields.
+    """Data lines split into ``fields``, and ``texts``: those of the 31 flight columns, found by their header positions.
 
     The header table has one row per delivery; it is broadcast after a size
     check, so lines are never shuffled to meet their header and one very
     large file cannot skew a join.
     """
     data = split_fields(landing.lines.where(F.col("line_no") > 1))
-    return data.join(broadcast_if_small(landing.headers), DELIVERY, "left")
+    texts = F.transform("positions", lambda p: F.when(p > 0, F.try_element_at(F.col("fields"), p)))
+    return data.join(broadcast_if_small(landing.headers), DELIVERY, "left").withColumn("texts", texts)
 
 
 def line_failures(bound: DataFrame) -> Column:

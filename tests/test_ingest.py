@@ -160,3 +160,10 @@ def test_head_opens_only_the_files_that_hold_it(spark, scratch):
     assert last["file_name"] == "a.csv" and not complete
     plan = landing.scan_landing(spark, root, last)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [(" in plan and "a.csv" in plan.split("PartitionFilters")[1].split("PushedFilters")[0]
+
+
+def test_a_line_is_taken_apart_once_for_all_columns(spark, scratch):
+    root = landed(spark, scratch, [("a.csv", T0, [HEADER, line(record())])])
+    plan = landing.parse_flights(landing.read_landing(spark, root))._jdf.queryExecution().optimizedPlan().toString()
+    of_lines = plan.split("InMemoryRelation")[0]  # what follows is worked out once a delivery
+    assert "split(" in of_lines and "array_position(" not in of_lines
